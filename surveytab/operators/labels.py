@@ -28,40 +28,65 @@ def map_literal(mapping: Mapping[str, str]) -> Column:
                              F.array(*[F.lit(v) for _, v in items]))
 
 
-def labelled_text(df: DataFrame, column: str, maps: Mapping[str, Mapping[str, str]]) -> Column:
+class RowLabels:
+    """Labels carried by each row in a ``map<string, map<string,string>>`` column.
+
+    Used when every source file brings its own codebook: the per-file label
+    maps are joined to the rows by file name, and each answer is looked up in
+    the map of its own file.
+    """
+
+    def __init__(self, column: str = "_labels"):
+        self.column = column
+
+    def block(self, column: str) -> Column:
+        return F.try_element_at(F.col(self.column), F.lit(column))
+
+
+LabelSource = Mapping[str, Mapping[str, str]] | RowLabels
+
+
+def labelled_text(df: DataFrame, column: str, maps: LabelSource) -> Column:
     """The labelled answer of one column as text; unlabelled columns give their stub text."""
     raw = stub_text(col_of(column), df.schema[column].dataType)
+    if isinstance(maps, RowLabels):
+        return F.coalesce(F.try_element_at(maps.block(column), raw), raw)
     mapping = maps.get(column)
     if not mapping:
         return raw
     return F.coalesce(F.try_element_at(map_literal(mapping), raw), raw)
 
 
-def label_hit(df: DataFrame, column: str, maps: Mapping[str, Mapping[str, str]]) -> Column:
+def label_hit(df: DataFrame, column: str, maps: LabelSource) -> Column:
     """True when the answer of ``column`` was replaced by a label."""
+    raw = stub_text(col_of(column), df.schema[column].dataType)
+    if isinstance(maps, RowLabels):
+        return F.coalesce(F.try_element_at(maps.block(column), raw).isNotNull(), F.lit(False))
     mapping = maps.get(column)
     if not mapping:
         return F.lit(False)
-    raw = stub_text(col_of(column), df.schema[column].dataType)
     return F.coalesce(raw.isin(*mapping.keys()), F.lit(False))
 
 
-def apply_value_labels(df: DataFrame, maps: Mapping[str, Mapping[str, str]],
+def apply_value_labels(df: DataFrame, maps: LabelSource,
                        columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Labelled copy of ``columns`` as strings, with ``keep`` columns passed through."""
-    columns = list(columns) if columns is not None else [c for c in maps if c in df.columns]
+    if columns is None:
+        columns = [c for c in maps if c in df.columns] if not isinstance(maps, RowLabels) else []
     exprs = [col_of(k) for k in keep]
     exprs += [labelled_text(df, c, maps).alias(c) for c in columns]
     return df.select(*exprs)
 
 
-def equals_labelled(df: DataFrame, column: str, value: str,
-                    maps: Mapping[str, Mapping[str, str]]) -> Column:
+def equals_labelled(df: DataFrame, column: str, value: str, maps: LabelSource) -> Column:
     """Does the labelled answer of ``column`` equal ``value`` exactly? NULL never matches.
 
-    Folded on the driver: the answer matches when its code carries that label,
-    or when it is an unlabelled answer whose text is the value itself.
+    With a driver-side codebook this is folded before running: the answer
+    matches when its code carries that label, or when it is an unlabelled
+    answer whose text is the value itself.
     """
+    if isinstance(maps, RowLabels):
+        return F.coalesce(labelled_text(df, column, maps) == F.lit(value), F.lit(False))
     raw = stub_text(col_of(column), df.schema[column].dataType)
     mapping = maps.get(column) or {}
     codes = [code for code, label in mapping.items() if label == value]

@@ -1,0 +1,219 @@
+"""Streaming jobs: keep tabulations current while interviews and deliveries arrive.
+
+Each job reads its table as a file stream, keeps running aggregates in Spark's
+checkpointed state store and writes every micro-batch's changed rows to an
+output folder keyed by the batch id. A batch that is replayed after a restart
+overwrites its own folder, so output is exactly-once; the current table is the
+latest row per key. Rows count whatever their date: there is no event-time
+cut-off, so late interviews are never dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
+from surveytab.operators.answers import answer_histogram, dk_flag, long_answers, question_columns
+from surveytab.operators.answers import numeric_questions
+from surveytab.operators.banners import collect_cuts, membership_ids, valid_banners
+from surveytab.operators.codebook import label_maps, prepare_codebook
+from surveytab.operators.answers import labelled_long
+from surveytab.operators.ratings import rating_metrics
+from surveytab.plans.ratings import METRICS, detected
+from surveytab.plans.study import BANNER_QUESTIONS
+from surveytab.session import new_work_dir
+from surveytab.sources import csv_lines as C
+from surveytab.sources.tables import read_table, table_path
+
+# The declared layout of the tracker CSV files.
+TRACKER_SCHEMA = T.StructType([
+    T.StructField("record", T.LongType()),
+    T.StructField("uuid", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("gender", T.DoubleType()),
+    T.StructField("age", T.LongType()),
+    T.StructField("sat", T.DoubleType()),
+    T.StructField("nps", T.LongType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("comment", T.StringType()),
+])
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """A file stream over a Parquet table, files taken in name order, a few per batch.
+
+    A table stored as a single file is streamed from its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if not _is_directory(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        path = parent
+    return reader.parquet(path)
+
+
+def _epoch_writer(out: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
+    return write
+
+
+def run_to_end(stream: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
+    """Run a streaming query until the input present now is consumed, then stop.
+
+    Restarting with the same ``checkpoint`` resumes where it stopped.
+    """
+    query = (stream.writeStream.outputMode(mode).foreachBatch(_epoch_writer(out))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def latest(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current table: for each key, the row of the latest batch that updated it."""
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    try:
+        updates = spark.read.schema(full).parquet(out)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    return (updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .select(*[f.name for f in schema.fields]))
+
+
+class StreamRun:
+    """Folders of one streaming job run: output and checkpoint under the shared work root."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+        base = root or new_work_dir(spark, name)
+        self.out = f"{base}/output"
+        self.checkpoint = f"{base}/checkpoint"
+
+
+def counts_stream(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame],
+                  name: str, keys: Sequence[str], root: str | None = None,
+                  source: str | None = None) -> DataFrame:
+    """Run ``build`` (a streaming aggregation) over the response stream and return the current counts."""
+    path = source or table_path(data_dir, "responses")
+    schema = spark.read.parquet(path).schema
+    agg = build(table_stream(spark, path, schema))
+    run = StreamRun(spark, name, root)
+    run_to_end(agg, run.out, run.checkpoint)
+    return latest(spark, run.out, keys, agg.schema)
+
+
+def streaming_banner_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                            source: str | None = None,
+                            questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
+    """Crosstab counts kept current over the response stream; codebook and banner read once."""
+    codebook = prepare_codebook(read_table(spark, data_dir, "codebook_rows"))
+    path = source or table_path(data_dir, "responses")
+    columns = spark.read.parquet(path).columns
+    maps = label_maps(codebook, columns)
+    cuts = collect_cuts(valid_banners(read_table(spark, data_dir, "banner_rows"), columns))
+
+    def build(stream: DataFrame) -> DataFrame:
+        member = membership_ids(stream, cuts, maps).alias("_member")
+        long = labelled_long(stream, list(questions), maps, extra=[member]).where(F.col("stub").isNotNull())
+        return (long.select("question", "stub", F.explode("_member").alias("banner_id"))
+                .groupBy("question", "stub", "banner_id").agg(F.count(F.lit(1)).alias("n")))
+
+    counts = counts_stream(spark, data_dir, build, "streaming-banner-counts",
+                           ["question", "stub", "banner_id"], root, source)
+    return counts.select("question", "stub", F.col("banner_id").cast("int").alias("banner_id"),
+                         F.col("n").cast("long").alias("n"))
+
+
+def streaming_frequency_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                              source: str | None = None) -> DataFrame:
+    """Frequency counts kept current over the response stream, with bases and percentages."""
+
+    def build(stream: DataFrame) -> DataFrame:
+        long = long_answers(stream, question_columns(stream))
+        return (long.where(~dk_flag(DEFAULT_DK_CODES)).groupBy("question", "stub")
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    counts = counts_stream(spark, data_dir, build, "streaming-frequency", ["question", "stub"], root, source)
+    bases = counts.groupBy("question").agg(F.sum("n").alias("base"))
+    return (counts.join(F.broadcast(bases), "question")
+            .select("question", "stub", F.col("n").cast("long").alias("n"), F.col("base").cast("long").alias("base"),
+                    round_half_even(percent(F.col("n"), F.col("base")), 1).alias("pct")))
+
+
+def streaming_rating_summary(spark: SparkSession, data_dir: str, root: str | None = None,
+                             source: str | None = None) -> DataFrame:
+    """Rating metrics kept current over the response stream.
+
+    The state is a histogram of numeric answers; detection and metrics are
+    recomputed from it, so the final result equals the batch summary.
+    """
+
+    def build(stream: DataFrame) -> DataFrame:
+        candidates = numeric_questions(stream, question_columns(stream))
+        long = long_answers(stream, candidates)
+        return long.groupBy("question", "num").agg(F.count(F.lit(1)).alias("n"))
+
+    hist = counts_stream(spark, data_dir, build, "streaming-ratings", ["question", "num"], root, source)
+    metrics = rating_metrics(hist, ["question"])
+    return metrics.join(F.broadcast(detected(hist)), "question", "left_semi").select("question", *METRICS)
+
+
+def _ingest_writer(out: str, quarantine: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
+    names = [f.name for f in schema.fields]
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        parsed = C.parse_lines(C.data_lines(batch), len(names))
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+        good = C.cast_columns(C.typed_fields(parsed.where(F.col("reason").isNull()), names),
+                              {f.name: f.dataType for f in schema.fields})
+        good.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch:012d}")
+
+    return write
+
+
+def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
+                    source: str | None = None, schema: T.StructType = TRACKER_SCHEMA) -> DataFrame:
+    """Stream tracker CSV lines into a responses table; malformed lines go to a quarantine.
+
+    Lines of files that are not CSV are skipped. Each (file_name, line_no) is
+    appended at most once: duplicates are dropped with checkpointed state, and
+    a replayed batch overwrites its own output folder.
+    """
+    path = source or table_path(data_dir, "upload_lines")
+    lines_schema = spark.read.parquet(path).schema
+    stream = table_stream(spark, path, lines_schema)
+    unique = (stream.where(C.is_csv_name(F.col("file_name")))
+              .dropDuplicates(["file_name", "line_no"]))
+    base = root or new_work_dir(spark, "csv-wave-ingest")
+    out, quarantine, checkpoint = f"{base}/responses", f"{base}/quarantine", f"{base}/checkpoint"
+    query = (unique.writeStream.foreachBatch(_ingest_writer(out, quarantine, schema))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    full = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                         *schema.fields])
+    try:
+        return spark.read.schema(full).parquet(out).select(*full.names)
+    except Exception:
+        return spark.createDataFrame([], full)
+
+
+def streaming_answer_histogram(stream: DataFrame) -> DataFrame:
+    """The answer histogram of a stream (question, stub, num, n), for custom live views."""
+    return answer_histogram(stream, question_columns(stream))

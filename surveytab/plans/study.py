@@ -23,12 +23,20 @@ BANNER_QUESTIONS = ("sat", "nps", "aware", "region", "brand", "member")
 class Study:
     """Lazy access to the tables of one study folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, responses: DataFrame | None = None,
-                 with_position: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str | None, responses: DataFrame | None = None,
+                 with_position: bool = False, question_texts: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self._responses = responses
         self._with_position = with_position
+        self._question_texts = question_texts
+
+    @classmethod
+    def of(cls, responses: DataFrame) -> "Study":
+        """A study of an in-memory response table with no sheets: titles are the column names."""
+        spark = responses.sparkSession
+        return cls(spark, None, responses=responses,
+                   question_texts=spark.createDataFrame([], "variable string, text string"))
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -56,6 +64,8 @@ class Study:
 
     @cached_property
     def question_texts(self) -> DataFrame:
+        if self._question_texts is not None:
+            return self._question_texts
         return read_table(self.spark, self.data_dir, "question_texts")
 
     @cached_property
