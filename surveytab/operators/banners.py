@@ -52,10 +52,9 @@ def valid_banners(banner_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def collect_cuts(valid: DataFrame) -> list[Cut]:
     """Valid cuts on the driver, in banner_id order, after checking their number."""
-    n = valid.count()
-    if n > MAX_CUTS:
-        raise ValueError(f"banner has {n} cuts; at most {MAX_CUTS} are supported")
-    rows = valid.orderBy("banner_id").collect()
+    rows = valid.orderBy("banner_id").limit(MAX_CUTS + 1).collect()
+    if len(rows) > MAX_CUTS:
+        raise ValueError(f"banner has more than {MAX_CUTS} cuts")
     return [Cut(int(r["banner_id"]), r["variable"], r["value"]) for r in rows]
 
 

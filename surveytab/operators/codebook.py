@@ -67,11 +67,11 @@ def label_maps(prepared: DataFrame, columns: Sequence[str]) -> dict[str, dict[st
     usable = (prepared.where(F.col("variable").isin(*columns) & F.col("label").isNotNull()
                              & (F.col("label") != ""))
               .select("variable", "code", "label"))
-    count = usable.count()
-    if count > MAX_INLINE_LABELS:
-        raise LabelSetTooLarge(count)
+    rows = usable.limit(MAX_INLINE_LABELS + 1).collect()
+    if len(rows) > MAX_INLINE_LABELS:
+        raise LabelSetTooLarge(len(rows))
     maps: dict[str, dict[str, str]] = {}
-    for row in usable.collect():
+    for row in rows:
         maps.setdefault(row["variable"], {})[row["code"]] = row["label"]
     return maps
 

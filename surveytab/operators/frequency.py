@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, percent_text, round_half_even
 from surveytab.operators.answers import dk_flag
-from surveytab.operators.ordering import rank_in_groups
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+from surveytab.operators.ordering import rank_by_position
 
 
 def with_bases(rows: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
@@ -37,7 +33,7 @@ def with_bases(rows: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
 
 
 def frequency_rows(hist: DataFrame, dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1,
-                   group: Sequence[str] = (), ordered: bool = True) -> DataFrame:
+                   group: Sequence[str] = (), ordered: bool = True, keep_first_key: bool = False) -> DataFrame:
     """Frequency table rows from an answer histogram.
 
     Output: group..., question, [stub_no], stub, n, base, pct. DK answers leave
@@ -50,8 +46,10 @@ def frequency_rows(hist: DataFrame, dk_codes: Iterable[float] = DEFAULT_DK_CODES
     cols = [*group, "question", "stub", F.col("n").cast("long").alias("n"),
             F.col("base").cast("long").alias("base"), "pct"]
     if ordered:
-        rows = rank_in_groups(rows, [*group, "question"], [F.col("first_key")], "stub_no")
+        rows = rank_by_position(rows, [*group, "question"], "first_key", "stub_no")
         cols = [*group, "question", "stub_no", *cols[len(group) + 1:]]
+        if keep_first_key:
+            cols.append("first_key")
     return rows.select(*cols)
 
 

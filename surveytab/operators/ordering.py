@@ -2,22 +2,33 @@
 
 A window ``row_number() OVER (PARTITION BY question ORDER BY ...)`` sends every
 stub of a question to one task. For coded questions that is a handful of rows,
-but a free-text or id column has about as many stubs as respondents. Here the
-rows are range-partitioned on (group, order) instead, so each task holds an
-equal slice of the global order; each task numbers its slice locally and a
-tiny table of per-slice counts supplies the offsets.
+but a free-text or id column has about as many stubs as respondents. Both
+helpers here split a group into ordered buckets of bounded size, number rows
+inside each bucket, and add the counts of the earlier buckets:
+
+* :func:`rank_by_position` orders by a packed stored position; its buckets are
+  fixed ranges of positions, so no sampling is needed;
+* :func:`rank_in_groups` orders by any key; its buckets are the slices of a
+  range partitioning, sampled from an input that is persisted first so the
+  sampling pass does not compute it twice (a lost block is recomputed from
+  its lineage).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
+# Positions per bucket in rank_by_position: a bucket never holds more rows.
+BUCKET_BITS = 20
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,6 +43,7 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     keys = [*(F.col(g).asc_nulls_first() for g in group), *(_as_col(o) for o in order)]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -50,6 +62,28 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     return joined.select(*[F.col(f"_r.{c}") for c in df.columns], rank.alias(out_col))
 
 
+def rank_by_position(df: DataFrame, group: Sequence[str], pos_col: str, out_col: str,
+                     bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Add ``out_col``: the 1-based rank of each row within its group by a unique position.
+
+    Buckets are fixed ranges of 2**bucket_bits positions, so each window
+    partition holds at most that many rows and each group at most
+    rows / 2**bucket_bits buckets. Group keys may be NULL.
+    """
+    keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits))
+    local = keyed.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*group, "_bucket").orderBy(pos_col)))
+    sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    o = offsets.alias("_o")
+    r = local.alias("_r")
+    cond = [F.col(f"_r.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group]
+    cond.append(F.col("_r._bucket") == F.col("_o._bucket"))
+    rank = (F.col("_o._offset") + F.col("_r._local")).cast("int")
+    return r.join(o, cond, "inner").select(*[F.col(f"_r.{c}") for c in df.columns], rank.alias(out_col))
+
+
 def stub_sort_keys(numeric: Column, num: Column, stub: Column) -> list[Column]:
     """Crosstab stub order: numeric stubs first by value, then text by code point."""
     return [F.when(numeric, F.lit(0)).otherwise(F.lit(1)).asc(),

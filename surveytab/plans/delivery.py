@@ -26,7 +26,7 @@ from surveytab.plans.tables import SUMMARY_TABLE, contents, frequency_report
 from surveytab.sources import csv_lines as C
 from surveytab.sources import workbook as W
 from surveytab.sources.sinks import write_and_read
-from surveytab.sources.tables import read_table
+from surveytab.sources.tables import read_table, with_position_key
 
 # The declared layout of the 'Raw Data' sheet of wave workbooks.
 WAVE_SCHEMA = T.StructType([
@@ -72,11 +72,15 @@ def scan_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV lines
 
 def parsed_csv(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
-    """The tracker CSV files parsed into typed rows; malformed lines are quarantined."""
+    """The tracker CSV files parsed into a written table of typed rows; malformed lines are quarantined.
+
+    The parsed table is written once, so the reports built on it read typed
+    rows instead of parsing the lines again for every step.
+    """
     rows, quarantine = C.scan_csv_lines(read_table(spark, data_dir, "upload_lines"))
     if write_quarantine:
         write_and_read(quarantine, "csv-quarantine", partition_by=None)
-    return rows
+    return write_and_read(rows, "csv-rows", partition_by=None)
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,8 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _positioned(rows: DataFrame, file_col: str, row_col: str) -> DataFrame:
     """Rows with their delivery order as the stored position (file, then line or row)."""
     data = [c for c in rows.columns if c not in (file_col, row_col)]
-    return rows.select(F.col(file_col).alias("_file"), F.col(row_col).alias("_row"), *data)
+    renamed = rows.select(F.col(file_col).alias("_file"), F.col(row_col).alias("_row"), *data)
+    return with_position_key(renamed)
 
 
 def _total_report(rows: DataFrame, purpose: str, write: bool = True) -> DataFrame:
@@ -99,8 +104,8 @@ def _total_report(rows: DataFrame, purpose: str, write: bool = True) -> DataFram
     if not write:
         return freq
     out = write_and_read(freq, f"{purpose}-frequencies")
-    summary = write_and_read(summary_rows(Study.of(rows)).withColumn("table_name", F.lit(SUMMARY_TABLE)),
-                             f"{purpose}-summary")
+    summary = write_and_read(summary_rows(Study.of(rows), answer_hist=hist)
+                             .withColumn("table_name", F.lit(SUMMARY_TABLE)), f"{purpose}-summary")
     has_summary = len(summary.take(1)) > 0
     write_and_read(contents(s, questions, has_summary), f"{purpose}-contents", partition_by=None)
     return out

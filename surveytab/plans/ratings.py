@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from surveytab.functions import DEFAULT_DK_CODES, clean_title
 from surveytab.operators import ratings as R
 from surveytab.operators.answers import long_answers, numeric_questions, question_columns
-from surveytab.operators.banners import TOTAL_ID, membership_ids
+from surveytab.operators.banners import TOTAL_ID, cut_conditions, membership_ids
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
 
@@ -54,12 +54,24 @@ def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[st
     return metrics.join(F.broadcast(ratings), "question", "left_semi")
 
 
-def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
-    """The rating summary: (col_no, question, title, base, mean, sd, top2_pct, bottom2_pct, nps)."""
+def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
+                 answer_hist: DataFrame | None = None) -> DataFrame:
+    """The rating summary: (col_no, question, title, base, mean, sd, top2_pct, bottom2_pct, nps).
+
+    ``answer_hist`` is an answer histogram (question, stub, num, n) already
+    computed for the same table, such as the one behind its frequency tables;
+    given one, the summary needs no further pass over the data.
+    """
     df = s.responses
     questions = s.questions
     candidates = numeric_questions(df, questions)
-    metrics = grouped_metrics(df, candidates, dk_codes=dk_codes)
+    if answer_hist is not None:
+        hist = (answer_hist.where(F.col("question").isin(*candidates))
+                .groupBy("question", "num").agg(F.sum("n").alias("n")))
+        metrics = R.rating_metrics(hist, ["question"], dk_codes).join(
+            F.broadcast(detected(hist)), "question", "left_semi")
+    else:
+        metrics = grouped_metrics(df, candidates, dk_codes=dk_codes)
     titles = with_question_texts(s, questions).select(
         "col_no", "question", clean_title(F.col("raw_title")).alias("title"))
     return (metrics.join(F.broadcast(titles), "question")
@@ -132,17 +144,30 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating metrics within Total and every valid cut; cuts compare labelled values, metrics use codes."""
+    """Rating metrics within Total and every valid cut; cuts compare labelled values, metrics use codes.
+
+    One pass: each (question, value) row of the histogram carries the Total
+    count and one ``count_if`` per cut side by side, so no respondent row is
+    duplicated per cut before aggregation.
+    """
     s = Study(spark, data_dir)
     df = s.responses
     candidates = numeric_questions(df, s.questions)
-    member = membership_ids(df, s.cuts, s.maps)
-    metrics = grouped_metrics(df, candidates, group=["banner_id"], explode_group=member)
-    # Every (cut, rating) pair keeps a row, even for a cut nobody belongs to.
-    ids = [TOTAL_ID] + [c.banner_id for c in s.cuts]
-    ratings = metrics.select("question").distinct()
-    pairs = ratings.select(F.explode(F.array(*[F.lit(i) for i in ids])).alias("banner_id"), "question")
-    return (pairs.join(metrics, ["banner_id", "question"], "left")
+    conds = cut_conditions(df, s.cuts, s.maps)
+    flags = [cond.alias(f"_cut{c.banner_id}") for c, cond in zip(s.cuts, conds)]
+    long = long_answers(df, candidates, extra=flags)
+    aggs = [F.count(F.lit(1)).alias("_n0")]
+    aggs += [F.count_if(F.col(f"_cut{c.banner_id}")).alias(f"_cut{c.banner_id}") for c in s.cuts]
+    wide = long.groupBy("question", "num").agg(*aggs)
+    cells = [F.struct(F.lit(TOTAL_ID).alias("banner_id"), F.col("_n0").alias("n"))]
+    cells += [F.struct(F.lit(c.banner_id).alias("banner_id"), F.col(f"_cut{c.banner_id}").alias("n"))
+              for c in s.cuts]
+    hist = wide.select("question", "num", F.inline(F.array(*cells)))
+    ratings = detected(hist.where(F.col("banner_id") == TOTAL_ID).drop("banner_id"))
+    # Every (cut, rating) pair keeps a row, even for a cut nobody belongs to: a
+    # cut with no members has n = 0 everywhere and so a NULL base.
+    metrics = R.rating_metrics(hist, ["banner_id", "question"])
+    return (metrics.join(F.broadcast(ratings), "question", "left_semi")
             .select(F.col("banner_id").cast("int").alias("banner_id"), "question", *METRICS))
 
 

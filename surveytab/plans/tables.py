@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -83,15 +84,20 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
     s = positioned(spark, data_dir)
     questions = s.questions
     hist = answer_histogram(s.responses, questions, with_first_seen=True)
-    freq = frequency_report(s, questions, hist, dk_codes, decimals)
     if not write:
-        return freq
-    out = write_and_read(freq, "total-report-frequencies")
-    summary = summary_rows(Study(spark, data_dir), dk_codes)
-    summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)),
-                             "total-report-summary").drop("table_name")
-    has_summary = len(summary.take(1)) > 0
-    write_and_read(contents(s, questions, has_summary), "total-report-contents", partition_by=None)
+        return frequency_report(s, questions, hist, dk_codes, decimals)
+    # The histogram feeds the frequencies and the summary: keep it for both writes.
+    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        freq = frequency_report(s, questions, hist, dk_codes, decimals)
+        out = write_and_read(freq, "total-report-frequencies")
+        summary = summary_rows(s, dk_codes, answer_hist=hist)
+        summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)),
+                                 "total-report-summary").drop("table_name")
+        has_summary = len(summary.take(1)) > 0
+        write_and_read(contents(s, questions, has_summary), "total-report-contents", partition_by=None)
+    finally:
+        hist.unpersist()
     return out
 
 
@@ -170,14 +176,10 @@ def stub_order_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """(question, stub, first_row, stub_no): frequency stubs in order of first appearance."""
     s = positioned(spark, data_dir)
     hist = answer_histogram(s.responses, s.questions, with_first_seen=True)
-    freq = frequency_rows(hist)
-    keyed = hist.where(~dk_flag()).select("question", "stub", F.col("first_key")["f"].alias("_file"),
-                                           F.col("first_key")["r"].alias("_row"))
-    offsets = file_offsets(s.responses)
-    pos = with_global_position(keyed, offsets, out_col="first_row")
-    return (freq.join(pos, [freq["question"] == pos["question"], freq["stub"].eqNullSafe(pos["stub"])])
-            .select(freq["question"], freq["stub"], F.col("first_row").cast("long").alias("first_row"),
-                    F.col("stub_no").cast("int").alias("stub_no")))
+    freq = frequency_rows(hist, keep_first_key=True)
+    pos = with_global_position(freq, file_offsets(s.responses))
+    return pos.select("question", "stub", F.col("first_row").cast("long").alias("first_row"),
+                      F.col("stub_no").cast("int").alias("stub_no"))
 
 
 def dk_share(spark: SparkSession, data_dir: str, dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
@@ -223,8 +225,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
     df = read_table(spark, data_dir, "responses", with_position=True)
     # A top-n over the stored order: each task keeps its first n rows, the
     # driver merges at most n per task, and only n rows are numbered.
-    top = df.orderBy("_file", "_row").limit(n)
-    numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy("_file", "_row")))
+    top = df.orderBy("_pos").limit(n)
+    numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy("_pos")))
     return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *columns)
 
 

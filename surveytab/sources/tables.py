@@ -8,7 +8,7 @@ hidden ``_metadata`` columns, so no pass over the data is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,40 +29,83 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     return df
 
 
+# A stored position is one long: the file's ordinal in name order in the high
+# bits, the row index inside the file in the low ROW_BITS bits. Comparing two
+# positions compares (file name, row) without a struct, so first-seen
+# aggregates stay hash aggregates.
+ROW_BITS = 40
+
+# Most files a table may have for its file list to be broadcast to every task.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def _path_key(path: Column) -> Column:
+    """A file path without its scheme and authority, so listings and row metadata compare equal."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def with_stored_position(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_row``: the source file and the 0-based row index inside it.
+    """Add ``_file``, ``_row`` and ``_pos`` to a freshly read Parquet table.
 
-    Sorting by (``_file``, ``_row``) gives the stored row order: files by name,
-    then position.
+    ``_file`` is the source file and ``_row`` the 0-based row index inside it,
+    both from Parquet's hidden metadata. ``_pos`` packs them into one sortable
+    long. File ordinals come from the file listing the driver already holds,
+    so no pass over the data is needed; the listing is broadcast after its
+    size is checked.
+    """
+    spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    ordinals = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_path string, _ordinal long")
+    ordinals = ordinals.select(_path_key(F.col("_path")).alias("_key"), "_ordinal")
+    if len(files) <= MAX_BROADCAST_FILES:
+        ordinals = F.broadcast(ordinals)
+    with_meta = df.select("*", F.col("_metadata.file_path").alias(FILE_COL),
+                          F.col("_metadata.row_index").alias(ROW_COL))
+    joined = with_meta.join(ordinals, _path_key(F.col(FILE_COL)) == F.col("_key"), "left")
+    return joined.withColumn(POS_COL, pack_position(F.col("_ordinal"), F.col(ROW_COL))).drop("_key", "_ordinal")
+
+
+def with_position_key(df: DataFrame, file_col: str = FILE_COL, row_col: str = ROW_COL) -> DataFrame:
+    """Add ``_pos`` for rows that name their source file and row in ordinary columns.
+
+    File ordinals come from the distinct file names (one row per file), numbered
+    in name order.
     """
-    return df.select("*", F.col("_metadata.file_path").alias(FILE_COL),
-                     F.col("_metadata.row_index").alias(ROW_COL))
+    files = df.select(file_col).distinct()
+    ordinals = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).alias("_ordinal"))
+    return (df.join(ordinals, file_col, "left")
+            .withColumn(POS_COL, pack_position(F.col("_ordinal"), F.col(row_col))).drop("_ordinal"))
+
+
+def pack_position(ordinal: Column, row: Column) -> Column:
+    return F.shiftleft(ordinal.cast("long"), ROW_BITS) + row.cast("long")
 
 
-def position_key():
+def position_key() -> Column:
     """Sortable stored-order key of a row, usable inside min() aggregates."""
-    return F.struct(F.col(FILE_COL).alias("f"), F.col(ROW_COL).alias("r"))
+    return F.col(POS_COL)
 
 
 def file_offsets(df: DataFrame) -> DataFrame:
-    """Rows stored before each file: (``_file``, ``_offset``), one row per input file.
+    """Rows stored before each file: (``_ordinal``, ``_offset``), one row per input file.
 
     Counting rows per file reads no data columns, and the running sum runs over
     one row per file, so this stays small however large the table grows.
     """
-    counts = df.groupBy(FILE_COL).count()
-    before = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(FILE_COL, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    counts = df.groupBy(F.shiftright(F.col(POS_COL), ROW_BITS).alias("_ordinal")).count()
+    before = Window.orderBy("_ordinal").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("_ordinal", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
 
 
-def with_global_position(df: DataFrame, offsets: DataFrame, file_col: str = FILE_COL,
-                         row_col: str = ROW_COL, out_col: str = POS_COL) -> DataFrame:
-    """Add the 1-based position over the whole table of a (file, row) pair.
+def with_global_position(df: DataFrame, offsets: DataFrame, pos_col: str = "first_key",
+                         out_col: str = "first_row") -> DataFrame:
+    """Turn a packed position into the 1-based row number over the whole table.
 
-    ``offsets`` comes from :func:`file_offsets`; it has one row per input file,
-    a size the driver knows from the file listing, so it is broadcast.
+    ``offsets`` comes from :func:`file_offsets`: one row per input file, a
+    size the driver knows from the file listing, so it is broadcast.
     """
-    off = offsets.withColumnRenamed(FILE_COL, file_col)
-    return (df.join(F.broadcast(off), file_col, "left")
-            .withColumn(out_col, F.col("_offset") + F.col(row_col) + F.lit(1))
-            .drop("_offset"))
+    keyed = df.withColumn("_ordinal", F.shiftright(F.col(pos_col), ROW_BITS))
+    row = F.col(pos_col) - F.shiftleft(F.col("_ordinal"), ROW_BITS)
+    return (keyed.join(F.broadcast(offsets), "_ordinal", "left")
+            .withColumn(out_col, F.col("_offset") + row + F.lit(1))
+            .drop("_offset", "_ordinal"))
