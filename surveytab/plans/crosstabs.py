@@ -17,14 +17,16 @@ from surveytab.operators import banners as B
 from surveytab.operators import crosstab as X
 from surveytab.operators.answers import question_columns
 from surveytab.operators.labels import apply_value_labels, label_hit
-from surveytab.plans.study import BANNER_QUESTIONS, Study
+from surveytab.plans.study import BANNER_QUESTIONS, LABELLED_EXPORT_ORDER, Study
 from surveytab.sources.sinks import write_and_read
 
 
 def labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with coded answers replaced by their labels (record plus labelled columns)."""
     s = Study(spark, data_dir)
-    return apply_value_labels(s.responses, s.maps, s.labelled_columns, keep=["record"])
+    listed = [c for c in LABELLED_EXPORT_ORDER if c in s.labelled_columns]
+    columns = listed + [c for c in s.labelled_columns if c not in listed]
+    return apply_value_labels(s.responses, s.maps, columns, keep=["record"])
 
 
 def valid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

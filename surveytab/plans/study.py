@@ -19,6 +19,11 @@ from surveytab.sources.tables import read_table
 # The questions the standard banner report crosses with the banner, in order.
 BANNER_QUESTIONS = ("sat", "nps", "aware", "region", "brand", "member")
 
+# Report order of the coded columns in the labelled-answers export; labelled
+# columns not listed here follow in column order.
+LABELLED_EXPORT_ORDER = ("gender", "region", "aware", "income", "sat", "ease", "value_rating", "brand",
+                         "member", "q12_r1")
+
 
 class Study:
     """Lazy access to the tables of one study folder."""
