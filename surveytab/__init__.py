@@ -1,0 +1 @@
+"""Survey tabulation on Spark: banner crosstabs, total reports and rating summaries."""

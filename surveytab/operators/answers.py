@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,18 @@ def answer_histogram(df: DataFrame, questions: Sequence[str], with_first_seen: b
     return long.groupBy(*group, "question", "stub").agg(*aggs)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Keep an aggregate that several branches of one plan read.
+
+    Branches that need different columns of the same aggregate are pruned
+    differently, so Spark cannot reuse the exchange between them and would
+    scan and aggregate the input once per branch. Aggregates are small next
+    to the input, so they are kept in memory (spilling to disk); a lost block
+    is recomputed from its lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def numeric_questions(df: DataFrame, questions: Sequence[str]) -> list[str]:
     """The questions whose column type is numeric (not boolean, not text)."""
     return [q for q in questions if is_numeric_type(df.schema[q].dataType)]

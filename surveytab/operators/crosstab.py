@@ -23,7 +23,7 @@ from surveytab.functions import (
     sheet_name,
     unique_sheet_name,
 )
-from surveytab.operators.answers import labelled_long
+from surveytab.operators.answers import labelled_long, shared
 from surveytab.operators.banners import TOTAL_ID, TOTAL_NAME, Cut, cut_conditions
 from surveytab.operators.ordering import rank_in_groups, stub_sort_keys
 
@@ -43,7 +43,7 @@ def wide_counts(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
     long = labelled_long(df, questions, maps, extra=flags).where(F.col("stub").isNotNull())
     aggs = [F.count(F.lit(1)).alias("_n0"), F.max("labelled").alias("labelled")]
     aggs += [F.count_if(F.col(_cut_col(c))).alias(_cut_col(c)) for c in cuts]
-    return long.groupBy("question", "stub").agg(*aggs)
+    return shared(long.groupBy("question", "stub").agg(*aggs))
 
 
 def grid_from_wide(wide: DataFrame, cuts: Sequence[Cut], keep: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, percent_text, round_half_even
-from surveytab.operators.answers import dk_flag
+from surveytab.operators.answers import dk_flag, shared
 from surveytab.operators.ordering import rank_by_position
 
 
@@ -40,7 +40,7 @@ def frequency_rows(hist: DataFrame, dk_codes: Iterable[float] = DEFAULT_DK_CODES
     the base; NULL answers stay as their own stub. ``stub_no`` numbers stubs by
     first appearance in stored order and needs ``first_key`` in the histogram.
     """
-    kept = hist.where(~dk_flag(dk_codes))
+    kept = shared(hist.where(~dk_flag(dk_codes)))
     rows = with_bases(kept, [*group, "question"], small=not group)
     rows = rows.withColumn("pct", round_half_even(percent(F.col("n"), F.col("base")), decimals))
     cols = [*group, "question", "stub", F.col("n").cast("long").alias("n"),

@@ -70,7 +70,8 @@ def rank_by_position(df: DataFrame, group: Sequence[str], pos_col: str, out_col:
     partition holds at most that many rows and each group at most
     rows / 2**bucket_bits buckets. Group keys may be NULL.
     """
-    keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits))
+    keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     local = keyed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group, "_bucket").orderBy(pos_col)))
     sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, clean_title
 from surveytab.operators import ratings as R
-from surveytab.operators.answers import long_answers, numeric_questions, question_columns
+from surveytab.operators.answers import long_answers, numeric_questions, question_columns, shared
 from surveytab.operators.banners import TOTAL_ID, cut_conditions, membership_ids
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
@@ -45,6 +45,7 @@ def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[st
         hist = R.value_histogram(base, candidates, group=group)
     else:
         hist = R.value_histogram(df, candidates, group=group, extra=extra)
+    hist = shared(hist)
     if explode_group is not None:
         whole = hist.where(F.col(group[0]) == TOTAL_ID)
         ratings = detected(whole.drop(group[0]))
@@ -66,8 +67,8 @@ def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
     questions = s.questions
     candidates = numeric_questions(df, questions)
     if answer_hist is not None:
-        hist = (answer_hist.where(F.col("question").isin(*candidates))
-                .groupBy("question", "num").agg(F.sum("n").alias("n")))
+        hist = shared(answer_hist.where(F.col("question").isin(*candidates))
+                      .groupBy("question", "num").agg(F.sum("n").alias("n")))
         metrics = R.rating_metrics(hist, ["question"], dk_codes).join(
             F.broadcast(detected(hist)), "question", "left_semi")
     else:
@@ -162,7 +163,7 @@ def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [F.struct(F.lit(TOTAL_ID).alias("banner_id"), F.col("_n0").alias("n"))]
     cells += [F.struct(F.lit(c.banner_id).alias("banner_id"), F.col(f"_cut{c.banner_id}").alias("n"))
               for c in s.cuts]
-    hist = wide.select("question", "num", F.inline(F.array(*cells)))
+    hist = shared(wide.select("question", "num", F.inline(F.array(*cells))))
     ratings = detected(hist.where(F.col("banner_id") == TOTAL_ID).drop("banner_id"))
     # Every (cut, rating) pair keeps a row, even for a cut nobody belongs to: a
     # cut with no members has n = 0 everywhere and so a NULL base.
@@ -191,7 +192,7 @@ def by_outlet(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("s
     # One histogram keyed by outlet, rows without an outlet included: summed over
     # outlets it detects the ratings over the whole table; without the NULL
     # outlet it gives the per-outlet metrics.
-    hist = R.value_histogram(s.responses, list(questions), group=["outlet_id"])
+    hist = shared(R.value_histogram(s.responses, list(questions), group=["outlet_id"]))
     ratings = detected(hist, ["outlet_id"])
     metrics = R.rating_metrics(hist.where(F.col("outlet_id").isNotNull()), ["outlet_id", "question"])
     return (metrics.join(F.broadcast(ratings), "question", "left_semi")

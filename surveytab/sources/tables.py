@@ -21,12 +21,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False) -> DataFrame:
+# Inputs below this estimated size may be spread over all cores after the scan.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False,
+               spread: bool = True) -> DataFrame:
     """Read one Parquet table of a data folder, optionally with its stored position."""
     df = spark.read.parquet(table_path(data_dir, name))
     if with_position:
         df = with_stored_position(df)
-    return df
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a small table that arrives in fewer splits than the session has cores.
+
+    A Parquet file is split by row group, so a small table stored as one file
+    is read by one task. When Catalyst estimates the input below
+    SMALL_INPUT_BYTES and the scan yields fewer partitions than the default
+    parallelism, the rows are spread by a hash of all their columns (stable
+    under task retries, unlike round-robin, and without the sort round-robin
+    needs for that) so the per-row work (unpivot, labelling, partial
+    aggregation) uses every core. Large inputs already have many splits and
+    are returned unchanged, so they never pay this shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
 
 
 # A stored position is one long: the file's ordinal in name order in the high

@@ -1,0 +1 @@
+"""Streaming jobs that keep tabulations current while interviews and deliveries arrive."""

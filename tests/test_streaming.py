@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from surveytab.plans import crosstabs, ratings, streams, tables
+from surveytab.plans import crosstabs, ratings, tables
+from surveytab.streaming import jobs as streams
 
 
 def _sorted(df, cols):
