@@ -17,7 +17,7 @@ from surveytab.functions import normalize_code
 
 # Largest codebook that is turned into in-plan lookup maps. A value-label sheet
 # is written by people, so real ones are far smaller; beyond this the labels
-# are applied by join instead (see surveytab.operators.labels).
+# are applied by joins instead (surveytab.operators.labels.join_labels).
 MAX_INLINE_LABELS = 100_000
 
 

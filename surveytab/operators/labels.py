@@ -43,7 +43,35 @@ class RowLabels:
         return F.try_element_at(F.col(self.column), F.lit(column))
 
 
-LabelSource = Mapping[str, Mapping[str, str]] | RowLabels
+class JoinedLabels:
+    """Labels joined onto the rows as one ``_label_<column>`` column per labelled column.
+
+    The path for codebooks too large to inline as map literals: each labelled
+    column gets a left join with its codes. Spark picks a broadcast or a
+    shuffle join from the size of the codes, and adaptive execution splits
+    answer keys that hold a large share of the rows.
+    """
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns = set(columns)
+
+    @staticmethod
+    def column(name: str) -> str:
+        return f"_label_{name}"
+
+
+def join_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, JoinedLabels]:
+    """Join each column's non-empty labels onto ``df`` by the answer's stub text."""
+    usable = codebook.where(F.col("label").isNotNull() & (F.col("label") != ""))
+    for c in columns:
+        codes = usable.where(F.col("variable") == c).select(F.col("code").alias("_code"),
+                                                          F.col("label").alias(JoinedLabels.column(c)))
+        key = stub_text(col_of(c), df.schema[c].dataType)
+        df = df.join(codes, key == F.col("_code"), "left").drop("_code")
+    return df, JoinedLabels(columns)
+
+
+LabelSource = Mapping[str, Mapping[str, str]] | RowLabels | JoinedLabels
 
 
 def labelled_text(df: DataFrame, column: str, maps: LabelSource) -> Column:
@@ -51,6 +79,8 @@ def labelled_text(df: DataFrame, column: str, maps: LabelSource) -> Column:
     raw = stub_text(col_of(column), df.schema[column].dataType)
     if isinstance(maps, RowLabels):
         return F.coalesce(F.try_element_at(maps.block(column), raw), raw)
+    if isinstance(maps, JoinedLabels):
+        return F.coalesce(F.col(maps.column(column)), raw) if column in maps.columns else raw
     mapping = maps.get(column)
     if not mapping:
         return raw
@@ -62,6 +92,8 @@ def label_hit(df: DataFrame, column: str, maps: LabelSource) -> Column:
     raw = stub_text(col_of(column), df.schema[column].dataType)
     if isinstance(maps, RowLabels):
         return F.coalesce(F.try_element_at(maps.block(column), raw).isNotNull(), F.lit(False))
+    if isinstance(maps, JoinedLabels):
+        return F.col(maps.column(column)).isNotNull() if column in maps.columns else F.lit(False)
     mapping = maps.get(column)
     if not mapping:
         return F.lit(False)
@@ -72,7 +104,7 @@ def apply_value_labels(df: DataFrame, maps: LabelSource,
                        columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Labelled copy of ``columns`` as strings, with ``keep`` columns passed through."""
     if columns is None:
-        columns = [c for c in maps if c in df.columns] if not isinstance(maps, RowLabels) else []
+        columns = [c for c in maps if c in df.columns] if isinstance(maps, Mapping) else []
     exprs = [col_of(k) for k in keep]
     exprs += [labelled_text(df, c, maps).alias(c) for c in columns]
     return df.select(*exprs)
@@ -85,7 +117,7 @@ def equals_labelled(df: DataFrame, column: str, value: str, maps: LabelSource) -
     matches when its code carries that label, or when it is an unlabelled
     answer whose text is the value itself.
     """
-    if isinstance(maps, RowLabels):
+    if isinstance(maps, (RowLabels, JoinedLabels)):
         return F.coalesce(labelled_text(df, column, maps) == F.lit(value), F.lit(False))
     raw = stub_text(col_of(column), df.schema[column].dataType)
     mapping = maps.get(column) or {}

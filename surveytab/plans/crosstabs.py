@@ -26,7 +26,7 @@ def labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     listed = [c for c in LABELLED_EXPORT_ORDER if c in s.labelled_columns]
     columns = listed + [c for c in s.labelled_columns if c not in listed]
-    return apply_value_labels(s.responses, s.maps, columns, keep=["record"])
+    return apply_value_labels(s.labelled_responses, s.maps, columns, keep=["record"])
 
 
 def valid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def valid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record, banner_id) for Total and every valid cut each response row belongs to."""
     s = Study(spark, data_dir)
-    return B.banner_membership(s.responses, s.cuts, s.maps, keep=["record"])
+    return B.banner_membership(s.labelled_responses, s.cuts, s.maps, keep=["record"])
 
 
 def subgroup(spark: SparkSession, data_dir: str, variable: str = "segment", value: str = "Retail") -> DataFrame:
@@ -48,7 +48,7 @@ def subgroup(spark: SparkSession, data_dir: str, variable: str = "segment", valu
 
 
 def _grid(s: Study, questions: Sequence[str]) -> DataFrame:
-    return X.banner_grid(s.responses, X.select_questions(s.responses, questions), s.cuts, s.maps)
+    return X.banner_grid(s.labelled_responses, X.select_questions(s.labelled_responses, questions), s.cuts, s.maps)
 
 
 def grid(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
@@ -64,7 +64,7 @@ def counts(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER
 def total_counts(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Labelled answer counts over all respondents; missing answers out, DK codes in."""
     s = Study(spark, data_dir)
-    wide = X.wide_counts(s.responses, X.select_questions(s.responses, questions), [], s.maps)
+    wide = X.wide_counts(s.labelled_responses, X.select_questions(s.labelled_responses, questions), [], s.maps)
     return wide.select("question", "stub", F.col("_n0").cast("long").alias("n"))
 
 
@@ -77,7 +77,7 @@ def bases(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_
 def percentages(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Column percentages of the grid, unrounded, NULL for empty columns."""
     s = Study(spark, data_dir)
-    qs = X.select_questions(s.responses, questions)
+    qs = X.select_questions(s.labelled_responses, questions)
     g = X.with_grid_bases(_grid(s, qs), qs, s.cuts)
     return X.percent_of_base(g).select("question", "stub", F.col("banner_id").cast("int").alias("banner_id"),
                                        "n", "base", "pct")
@@ -86,7 +86,7 @@ def percentages(spark: SparkSession, data_dir: str, questions: Sequence[str] = B
 def cells(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Formatted crosstab cells 'n (p.p%)'."""
     s = Study(spark, data_dir)
-    qs = X.select_questions(s.responses, questions)
+    qs = X.select_questions(s.labelled_responses, questions)
     g = X.with_grid_bases(_grid(s, qs), qs, s.cuts)
     return X.banner_cells(g).select("question", "stub", F.col("banner_id").cast("int").alias("banner_id"), "cell")
 
@@ -94,8 +94,8 @@ def cells(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_
 def stub_order(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Crosstab stub order: unlabelled numbers first by value, then text by code point."""
     s = Study(spark, data_dir)
-    qs = X.select_questions(s.responses, questions)
-    wide = X.with_stub_order(X.wide_counts(s.responses, qs, [], s.maps), s.responses, qs)
+    qs = X.select_questions(s.labelled_responses, questions)
+    wide = X.with_stub_order(X.wide_counts(s.labelled_responses, qs, [], s.maps), s.labelled_responses, qs)
     return wide.select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"))
 
 
@@ -107,21 +107,21 @@ def report(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER
     under the shared work folder and returned as read back.
     """
     s = Study(spark, data_dir)
-    qs = X.select_questions(s.responses, questions)
-    rows = X.banner_report_rows(s.responses, qs, s.cuts, s.maps)
+    qs = X.select_questions(s.labelled_responses, questions)
+    rows = X.banner_report_rows(s.labelled_responses, qs, s.cuts, s.maps)
     return write_and_read(rows, "banner-report") if write else rows
 
 
 def report_all_questions(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """The banner report at full width: every non-system column against every cut."""
     s = Study(spark, data_dir)
-    return report(spark, data_dir, question_columns(s.responses), write)
+    return report(spark, data_dir, question_columns(s.labelled_responses), write)
 
 
 def invalid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banner rows that are skipped or select nobody, with the first reason that applies."""
     s = Study(spark, data_dir)
-    df = s.responses
+    df = s.labelled_responses
     conds = B.cut_conditions(df, s.cuts, s.maps)
     if s.cuts:
         wide = df.agg(*[F.count_if(c).alias(f"_m{cut.banner_id}") for cut, c in zip(s.cuts, conds)])
@@ -137,7 +137,7 @@ def invalid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlabelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of labelled columns that have no non-empty label, with their counts."""
     s = Study(spark, data_dir)
-    df = s.responses
+    df = s.labelled_responses
     structs = F.array(*[
         F.struct(F.lit(c).alias("question"), stub_text(col_of(c), df.schema[c].dataType).alias("stub"),
                  label_hit(df, c, s.maps).alias("hit"))

@@ -152,7 +152,7 @@ def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicated per cut before aggregation.
     """
     s = Study(spark, data_dir)
-    df = s.responses
+    df = s.labelled_responses
     candidates = numeric_questions(df, s.questions)
     conds = cut_conditions(df, s.cuts, s.maps)
     flags = [cond.alias(f"_cut{c.banner_id}") for c, cond in zip(s.cuts, conds)]

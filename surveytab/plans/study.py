@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from surveytab.operators.answers import question_columns
 from surveytab.operators.banners import Cut, collect_cuts, valid_banners
-from surveytab.operators.codebook import label_maps, prepare_codebook
+from surveytab.operators.codebook import LabelSetTooLarge, label_maps, prepare_codebook
+from surveytab.operators.labels import JoinedLabels, LabelSource, join_labels
 from surveytab.sources.tables import read_table
 
 # The questions the standard banner report crosses with the banner, in order.
@@ -85,8 +86,20 @@ class Study:
         return [c for c in self.columns if c in names]
 
     @cached_property
-    def maps(self) -> dict[str, dict[str, str]]:
-        return label_maps(self.codebook, self.columns)
+    def maps(self) -> LabelSource:
+        """Label lookups: in-plan maps for a codebook of checked size, else joined label columns."""
+        try:
+            return label_maps(self.codebook, self.columns)
+        except LabelSetTooLarge:
+            return JoinedLabels(self.labelled_columns)
+
+    @cached_property
+    def labelled_responses(self) -> DataFrame:
+        """The responses ready for labelling with :attr:`maps` (label columns joined when needed)."""
+        maps = self.maps
+        if isinstance(maps, JoinedLabels):
+            return join_labels(self.responses, self.codebook, sorted(maps.columns))[0]
+        return self.responses
 
     @cached_property
     def valid_banners(self) -> DataFrame:

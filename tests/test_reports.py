@@ -162,3 +162,15 @@ def test_labelled_total_report_keeps_codes_apart(spark, tmp_path):
     out = labelled.labelled_total_report(spark, folder)
     assert rows_of(out, "stub_no", "stub", "n") == [(1, "Same", 1), (2, "Same", 1), (3, None, 1)]
     assert {r["title"] for r in out.collect()} == {"Pick"}
+
+
+def test_large_codebooks_are_joined_not_inlined(spark, tiny, monkeypatch):
+    inline = crosstabs.report(spark, tiny, questions=["sat", "aware"], write=False)
+    want = rows_of(inline, "question", "stub", "stub_no", "banner_id", "n", "cell")
+    from surveytab.operators import codebook
+    monkeypatch.setattr(codebook, "MAX_INLINE_LABELS", 2)
+    joined = crosstabs.report(spark, tiny, questions=["sat", "aware"], write=False)
+    assert rows_of(joined, "question", "stub", "stub_no", "banner_id", "n", "cell") == want
+    labels = rows_of(crosstabs.labelled_responses(spark, tiny), "record", "gender", "sat")
+    monkeypatch.setattr(codebook, "MAX_INLINE_LABELS", 100_000)
+    assert labels == rows_of(crosstabs.labelled_responses(spark, tiny), "record", "gender", "sat")
