@@ -85,15 +85,19 @@ def answer_histogram(df: DataFrame, questions: Sequence[str], with_first_seen: b
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """Keep an aggregate that several branches of one plan read.
+    """Compute once an aggregate that several branches of one plan read.
 
     Branches that need different columns of the same aggregate are pruned
-    differently, so Spark cannot reuse the exchange between them and would
-    scan and aggregate the input once per branch. Aggregates are small next
-    to the input, so they are kept in memory (spilling to disk); a lost block
-    is recomputed from its lineage.
+    differently, so Spark cannot reuse the exchange between them, and
+    adaptive execution starts independent stages at the same time; either way
+    the input would be scanned and aggregated once per branch. Aggregates are
+    small next to the input, so the result is persisted (memory, spilling to
+    disk) and filled by one counting pass before any branch reads it. A lost
+    block is recomputed from its lineage.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def numeric_questions(df: DataFrame, questions: Sequence[str]) -> list[str]:

@@ -9,20 +9,21 @@ inside each bucket, and add the counts of the earlier buckets:
 * :func:`rank_by_position` orders by a packed stored position; its buckets are
   fixed ranges of positions, so no sampling is needed;
 * :func:`rank_in_groups` orders by any key; its buckets are the slices of a
-  range partitioning, sampled from an input that is persisted first so the
-  sampling pass does not compute it twice (a lost block is recomputed from
-  its lineage).
+  range partitioning, sampled from an input that is computed once and
+  persisted first so the sampling pass does not compute it again (a lost
+  block is recomputed from its lineage).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from surveytab.operators.answers import shared
+
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -43,7 +44,7 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = shared(df)
     keys = [*(F.col(g).asc_nulls_first() for g in group), *(_as_col(o) for o in order)]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -70,8 +71,7 @@ def rank_by_position(df: DataFrame, group: Sequence[str], pos_col: str, out_col:
     partition holds at most that many rows and each group at most
     rows / 2**bucket_bits buckets. Group keys may be NULL.
     """
-    keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    keyed = shared(df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits)))
     local = keyed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group, "_bucket").orderBy(pos_col)))
     sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,7 +22,7 @@ from surveytab.functions import (
     round_half_even,
     stub_text,
 )
-from surveytab.operators.answers import answer_histogram, dk_flag, long_answers
+from surveytab.operators.answers import answer_histogram, dk_flag, long_answers, shared
 from surveytab.operators.crosstab import table_names
 from surveytab.operators.frequency import frequency_rows, frequency_text
 from surveytab.plans.study import Study, with_question_texts
@@ -86,8 +85,8 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
     hist = answer_histogram(s.responses, questions, with_first_seen=True)
     if not write:
         return frequency_report(s, questions, hist, dk_codes, decimals)
-    # The histogram feeds the frequencies and the summary: keep it for both writes.
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    # The histogram feeds the frequencies and the summary: compute it once for both writes.
+    hist = shared(hist)
     try:
         freq = frequency_report(s, questions, hist, dk_codes, decimals)
         out = write_and_read(freq, "total-report-frequencies")

@@ -15,8 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "surveytab",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A SparkSession with the settings the reports are tuned for (AQE on, UTC, no UI)."""
+                  shuffle_partitions: int = 8, driver_memory: str | None = None, **conf: str) -> SparkSession:
+    """A SparkSession with the settings the reports are tuned for (AQE on, UTC, no UI).
+
+    ``driver_memory`` sizes the JVM heap; in local mode the driver's heap is
+    also the executors' heap, so it is the one memory setting that matters.
+    It only takes effect when this call starts the JVM.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
@@ -25,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "surveytab",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
