@@ -36,14 +36,21 @@ def wide_counts(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
                 maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """(question, stub, labelled, _n0, _cut<id>...): Total and per-cut counts per labelled answer.
 
-    NULL answers are left out; DK codes are ordinary answers here.
+    NULL answers are left out; DK codes are ordinary answers here. The result
+    is computed once and kept, since stub numbering and the grid both read it.
     """
+    return shared(count_by_cut(df, questions, cuts, maps))
+
+
+def count_by_cut(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
+                 maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The aggregate behind :func:`wide_counts`, as a lazy plan: one scan, one shuffle."""
     conds = cut_conditions(df, cuts, maps)
     flags = [cond.alias(_cut_col(c)) for c, cond in zip(cuts, conds)]
     long = labelled_long(df, questions, maps, extra=flags).where(F.col("stub").isNotNull())
     aggs = [F.count(F.lit(1)).alias("_n0"), F.max("labelled").alias("labelled")]
     aggs += [F.count_if(F.col(_cut_col(c))).alias(_cut_col(c)) for c in cuts]
-    return shared(long.groupBy("question", "stub").agg(*aggs))
+    return long.groupBy("question", "stub").agg(*aggs)
 
 
 def grid_from_wide(wide: DataFrame, cuts: Sequence[Cut], keep: Sequence[str] = ()) -> DataFrame:

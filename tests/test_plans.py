@@ -20,15 +20,15 @@ def _scans(plan: str) -> int:
 
 def test_grid_reads_responses_once_whatever_the_width(spark, sf001):
     s = Study(spark, sf001)
-    narrow = X.banner_grid(s.responses, ["sat"], s.cuts[:2], s.maps)
-    wide = X.banner_grid(s.responses, s.questions, s.cuts, s.maps)
+    narrow = X.grid_from_wide(X.count_by_cut(s.responses, ["sat"], s.cuts[:2], s.maps), s.cuts[:2])
+    wide = X.grid_from_wide(X.count_by_cut(s.responses, s.questions, s.cuts, s.maps), s.cuts)
     assert _scans(_plan(narrow)) == 1
     assert _scans(_plan(wide)) == 1
 
 
 def test_no_python_evaluation_in_reports(spark, sf001):
     s = Study(spark, sf001)
-    grid = X.banner_grid(s.responses, s.questions, s.cuts, s.maps)
+    grid = X.count_by_cut(s.responses, s.questions, s.cuts, s.maps)
     hist = answer_histogram(s.responses, s.questions)
     for df in (grid, hist):
         plan = _plan(df)
@@ -37,7 +37,7 @@ def test_no_python_evaluation_in_reports(spark, sf001):
 
 def test_columns_are_pruned_at_the_scan(spark, sf001):
     s = Study(spark, sf001)
-    grid = X.banner_grid(s.responses, ["sat"], [c for c in s.cuts if c.variable == "gender"], s.maps)
+    grid = X.count_by_cut(s.responses, ["sat"], [c for c in s.cuts if c.variable == "gender"], s.maps)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", grid._jdf.queryExecution().executedPlan().toString()
                        .replace("\n", " "))
     plan = _plan(grid)
