@@ -131,10 +131,6 @@ def _cells(spark: SparkSession, data_dir: str, prefix: str, sheets: Sequence[str
     return write_and_read(W.workbook_cells(files, sheets), "workbook-cells", partition_by=None)
 
 
-def _blank_to_null(text):
-    return F.when(text != "", text)
-
-
 def sheet_rows(cells: DataFrame, sheet: str, header_row: int = 1) -> tuple[DataFrame, DataFrame]:
     """(headers, values) of one sheet: header texts per column and the cells below them."""
     sheet_cells = cells.where((F.col("sheet") == sheet) & F.col("error").isNull())
@@ -148,11 +144,11 @@ def wave_rows(cells: DataFrame, schema: T.StructType = WAVE_SCHEMA) -> DataFrame
     """Pivot 'Raw Data' cells into one typed row per non-empty data row, with file_name and row_no.
 
     Columns are found by header name; numbers stored as text count as numbers,
-    and a number in a text column becomes its stub text.
+    and a number in a text column becomes its stub text. An absent cell is
+    NULL; a cell holding empty text keeps it.
     """
     headers, values = sheet_rows(cells, RAW_SHEET)
     data = values.where(F.col("col") > 0).join(headers, ["file_name", "col"])
-    data = data.withColumn("text", _blank_to_null(F.col("text")))
     aggs = []
     for f in schema.fields:
         mine = F.col("header") == f.name
@@ -203,7 +199,7 @@ def codebook_sheets(cells: DataFrame) -> DataFrame:
     widths = (sheet.where(F.col("row") >= 2).groupBy("file_name").agg(F.max("col").alias("_width"))
               .where(F.col("_width") >= 3).select("file_name"))
     body = sheet.where(F.col("row") >= 3).join(widths, "file_name", "left_semi")
-    text = _blank_to_null(F.col("text"))
+    text = F.col("text")
     rows = body.groupBy("file_name", "row").agg(
         F.max(F.when(F.col("col") == 1, text)).alias("variable"),
         F.max(F.when(F.col("col") == 2, text)).alias("code"),
@@ -222,7 +218,7 @@ def banner_sheets(cells: DataFrame) -> DataFrame:
     var_cols = headers.where(F.col("header") == "var labels").select("file_name", F.col("col").alias("_vc"))
     val_cols = headers.where(F.col("header") == "Val labels").select("file_name", F.col("col").alias("_lc"))
     body = values.where(F.col("row") >= 3).join(var_cols, "file_name").join(val_cols, "file_name")
-    text = _blank_to_null(F.col("text"))
+    text = F.col("text")
     rows = body.groupBy("file_name", "row").agg(
         F.max(F.when(F.col("col") == F.col("_vc"), text)).alias("variable"),
         F.max(F.when(F.col("col") == F.col("_lc"), text)).alias("value"))
