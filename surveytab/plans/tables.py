@@ -17,10 +17,8 @@ from pyspark.sql.window import Window
 from surveytab.functions import (
     DEFAULT_DK_CODES,
     clean_title,
-    col_of,
     percent,
     round_half_even,
-    stub_text,
 )
 from surveytab.operators.answers import answer_histogram, dk_flag, long_answers, shared
 from surveytab.operators.crosstab import table_names
@@ -194,15 +192,17 @@ def dk_share(spark: SparkSession, data_dir: str, dk_codes: Iterable[float] = DEF
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null answers per column, from one pass of HyperLogLog sketches."""
+    """Estimated distinct non-null answers per column, from HyperLogLog sketches.
+
+    The answers are unpivoted and sketched per question: each task keeps one
+    fixed-size sketch per question and only sketches cross the shuffle, so
+    the cost does not grow with the number of distinct answers. Rating
+    detection never uses this estimate.
+    """
     s = Study(spark, data_dir)
-    df = s.responses
-    sketches = [F.approx_count_distinct(stub_text(col_of(q), df.schema[q].dataType), rsd).alias(q)
-                for q in s.questions]
-    wide = df.agg(*sketches)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(q).alias("question"), F.col(f"`{q}`").cast("double").alias("n_distinct_approx"))
-        for q in s.questions])))
+    long = long_answers(s.responses, s.questions)
+    return long.groupBy("question").agg(
+        F.approx_count_distinct("stub", rsd).cast("double").alias("n_distinct_approx"))
 
 
 def long_form(spark: SparkSession, data_dir: str) -> DataFrame:
