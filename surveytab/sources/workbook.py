@@ -1,8 +1,8 @@
 """Read delivered spreadsheet workbooks (.xlsx) on the executors.
 
 A workbook is a zip of XML parts. Each task decodes whole files (a workbook
-cannot be split) and emits its cells in long form: (file_name, sheet, row,
-col, text, num, is_bool). Everything after that - headers, typing, pivoting
+cannot be split) and emits its cells in long form: (file_name, sheet, sheet_no,
+row, col, text, num, is_bool). Everything after that - headers, typing, pivoting
 to columns, labelling - is ordinary Spark work on the cell table. Files that
 are not readable workbooks produce one status row and land in a quarantine.
 """
@@ -24,7 +24,7 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-CELL_SCHEMA = ("file_name string, sheet string, row long, col int, text string, num double, "
+CELL_SCHEMA = ("file_name string, sheet string, sheet_no int, row long, col int, text string, num double, "
                "is_bool boolean, error string")
 
 # Rows emitted per pandas batch, so one large workbook never sits whole in memory.
@@ -105,21 +105,22 @@ def decode_workbook(file_name: str, content: bytes, sheets: Sequence[str] | None
         z = zipfile.ZipFile(io.BytesIO(content))
         paths = _sheet_paths(z)
         shared = _shared_strings(z)
+        order = {name: i for i, name in enumerate(paths, start=1)}
         wanted = list(paths) if sheets is None else [s for s in sheets if s in paths]
         cells = []
         for sheet in wanted:
             for row, col, text, num, is_bool in _sheet_cells(z.read(paths[sheet]), shared):
-                cells.append((file_name, sheet, row, col, text, num, is_bool, None))
+                cells.append((file_name, sheet, order[sheet], row, col, text, num, is_bool, None))
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError) as exc:
-        yield (file_name, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
+        yield (file_name, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
         return
     if not paths:
-        yield (file_name, None, None, None, None, None, None, "workbook has no sheets")
+        yield (file_name, None, None, None, None, None, None, None, "workbook has no sheets")
     yield from cells
 
 
 def _decoder(sheets: Sequence[str] | None):
-    cols = ["file_name", "sheet", "row", "col", "text", "num", "is_bool", "error"]
+    cols = ["file_name", "sheet", "sheet_no", "row", "col", "text", "num", "is_bool", "error"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

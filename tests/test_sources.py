@@ -143,3 +143,33 @@ def test_scan_auto(spark, tmp_path):
     got = dict((r["file_name"], r["reader"]) for r in delivery.scan_auto(spark, folder).collect())
     assert got == {"a.CSV": "csv", "b.txt": "unsupported", "c.xlsx": "workbook", "d.sav": "labelled",
                    "e.XLS": "workbook"}
+
+
+def test_csv_files_read_like_delivered_lines(spark, tmp_path):
+    from surveytab.sources import files
+    # Made-up tracker file with quoting, missing-value tokens and one malformed line.
+    text = "\n".join([HEADER, '1,u1,web,2026-01-01,1.0,30,4,9,"Brand ""Z""","a, b"',
+                      "2,u2,web,2026-01-02,2,NA,99,#N/A,Brand A,", "3,u3,web,2026-01-03,1,41,5"]) + "\n"
+    path = tmp_path / "t.csv"
+    path.write_text(text)
+    rows, malformed = files.read_csv_files(spark, str(path))
+    got = {r["record"]: r.asDict() for r in rows.collect()}
+    assert set(got) == {1, 2}
+    assert got[1]["brand"] == 'Brand "Z"' and got[1]["comment"] == "a, b" and got[1]["gender"] == 1.0
+    assert got[2]["age"] is None and got[2]["nps"] is None and got[2]["comment"] is None
+    assert dict((f.name, f.dataType) for f in rows.schema.fields)["age"] == T.LongType()
+    assert malformed.count() == 1
+
+
+def test_scan_path_dispatches_by_extension(spark, tmp_path):
+    import pytest
+    from surveytab.sources import files
+    book = _xlsx({"Raw Data": [["record", "sat"], [1, 4], [2, "5"]], "Other": [["x"], [1]]})
+    path = tmp_path / "wave.xlsx"
+    path.write_bytes(book)
+    rows = files.scan_path(spark, str(path))
+    assert sorted((r["row_no"], r["record"], r["sat"]) for r in rows.collect()) == [(2, "1", "4"), (3, "2", "5")]
+    with pytest.raises(ValueError):
+        files.scan_path(spark, str(tmp_path / "notes.txt"))
+    with pytest.raises(ValueError):
+        files.scan_path(spark, str(tmp_path / "old.xls"))
