@@ -46,9 +46,12 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     df = shared(df)
     keys = [*(F.col(g).asc_nulls_first() for g in group), *(_as_col(o) for o in order)]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_slice", F.shiftright(F.col("_mid"), _LOCAL_BITS)))
+    # The slice bounds are sampled when the range exchange runs, so the numbered
+    # rows are computed once and kept: the per-slice counts and the rows must
+    # come from the same partitioning.
+    ranged = shared(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                    .withColumn("_mid", F.monotonically_increasing_id())
+                    .withColumn("_slice", F.shiftright(F.col("_mid"), _LOCAL_BITS)))
     # One row per (group, slice): at most groups + slices rows, so safe to broadcast.
     slices = ranged.groupBy(*group, "_slice").agg(F.min("_mid").alias("_first"),
                                                    F.count(F.lit(1)).alias("_size"))

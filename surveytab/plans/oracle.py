@@ -258,6 +258,27 @@ FROM grid g JOIN bases b USING (question, banner_id)"""
 BANNER_MEMBERSHIP_SQL = f"""WITH {BANNER_CTES}
 SELECT record, CAST(banner_id AS INTEGER) AS banner_id FROM member"""
 
+def stub_order_sql(questions: tuple[str, ...]) -> str:
+    """Crosstab stub order of the given questions: unlabelled numbers by value, then text by code point."""
+    kinds = dict(RESPONSE_QUESTIONS)
+    parts = " UNION ALL ".join(
+        f"SELECT '{q}' AS question, {kinds[q] != 'text'} AS is_num, {_stub(q, kinds[q])} AS raw FROM responses"
+        for q in questions)
+    return f"""WITH {CODEBOOK_CTES},
+long AS ({parts}),
+lab AS (
+  SELECT l.question, l.is_num, COALESCE(b.label, l.raw) AS stub, b.label IS NOT NULL AS labelled
+  FROM long l LEFT JOIN labels b ON b.variable = l.question AND b.code = l.raw WHERE l.raw IS NOT NULL
+),
+stubs AS (SELECT question, stub, bool_or(is_num) AND NOT bool_or(labelled) AS numeric FROM lab GROUP BY question, stub)
+SELECT question, stub,
+       CAST(row_number() OVER (PARTITION BY question ORDER BY CASE WHEN numeric THEN 0 ELSE 1 END,
+            CASE WHEN numeric THEN CAST(stub AS DOUBLE) END NULLS LAST, stub) AS INTEGER) AS stub_no
+FROM stubs"""
+
+
+STUB_ORDER_SORTED_SQL = stub_order_sql(BANNER_QUESTION_LIST)
+
 BANNER_SUBGROUP_SQL = "SELECT record, uuid, segment FROM responses WHERE segment = 'Retail'"
 
 ORACLE_SQL: dict[str, str] = {
@@ -287,6 +308,7 @@ ORACLE_SQL: dict[str, str] = {
     "banner_cells": BANNER_CELLS_SQL,
     "banner_membership": BANNER_MEMBERSHIP_SQL,
     "banner_subgroup": BANNER_SUBGROUP_SQL,
+    "stub_order_sorted": STUB_ORDER_SORTED_SQL,
 }
 
 

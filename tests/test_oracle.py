@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from surveytab.plans import crosstabs, labelled, ratings, tables
-from surveytab.plans.oracle import ORACLE_SQL
+from surveytab.plans.oracle import ORACLE_SQL, RESPONSE_QUESTIONS, stub_order_sql
 
 JOBS = {
     "clean_titles": tables.clean_titles,
@@ -38,6 +38,7 @@ JOBS = {
     "banner_cells": crosstabs.cells,
     "banner_membership": crosstabs.membership,
     "banner_subgroup": crosstabs.subgroup,
+    "stub_order_sorted": crosstabs.stub_order,
 }
 
 
@@ -67,3 +68,10 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
     assert got == want
+
+
+def test_full_width_stub_order_matches_reference_sql(spark, sf001, duck):
+    questions = tuple(q for q, _ in RESPONSE_QUESTIONS)
+    got = sorted(tuple(r) for r in crosstabs.stub_order(spark, sf001, questions=list(questions)).collect())
+    want = sorted(duck.sql(stub_order_sql(questions)).fetchall())
+    assert got == want

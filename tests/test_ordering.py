@@ -34,6 +34,16 @@ def test_rank_in_groups_matches_brute_force(spark):
     assert got == want
 
 
+def test_rank_in_groups_with_many_slices(spark):
+    rnd = random.Random(11)
+    rows = [(g, "".join(rnd.choice("abcXYZ éü") for _ in range(rnd.randint(1, 12))) + f"#{i}", None)
+            for g in ["big", "small"] for i in range(6000 if g == "big" else 50)]
+    df = spark.createDataFrame(rows, "g string, stub string, num double")
+    ranked = rank_in_groups(df, ["g"], [F.col("stub")], "rank", num_slices=16)
+    got = {(r["g"], r["stub"]): r["rank"] for r in ranked.collect()}
+    assert got == _brute(rows, key=lambda r: r[1].encode("utf-8"))
+
+
 def test_rank_by_position_crosses_buckets(spark):
     rnd = random.Random(3)
     rows = [(q, f"v{i}", p) for q in ["x", "y"] for i, p in enumerate(rnd.sample(range(5000), 300))]
