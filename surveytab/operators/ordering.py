@@ -10,8 +10,8 @@ inside each bucket, and add the counts of the earlier buckets:
   fixed ranges of positions, so no sampling is needed;
 * :func:`rank_in_groups` orders by any key; its buckets are the slices of a
   range partitioning, sampled from an input that is computed once and
-  persisted first so the sampling pass does not compute it again (a lost
-  block is recomputed from its lineage).
+  persisted first; the numbered slices are checkpointed so the counts and
+  the rows always come from one partitioning.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.operators.answers import shared
+from surveytab.session import work_root
 
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -47,11 +48,14 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     df = shared(df)
     keys = [*(F.col(g).asc_nulls_first() for g in group), *(_as_col(o) for o in order)]
     # The slice bounds are sampled when the range exchange runs, so the numbered
-    # rows are computed once and kept: the per-slice counts and the rows must
-    # come from the same partitioning.
-    ranged = shared(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                    .withColumn("_mid", F.monotonically_increasing_id())
-                    .withColumn("_slice", F.shiftright(F.col("_mid"), _LOCAL_BITS)))
+    # rows are computed once and checkpointed to the shared checkpoint folder:
+    # the per-slice counts and the rows must come from the same partitioning,
+    # even if executors are lost and blocks have to be recomputed.
+    work_root(spark)
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_slice", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+              .checkpoint(eager=True))
     # One row per (group, slice): at most groups + slices rows, so safe to broadcast.
     slices = ranged.groupBy(*group, "_slice").agg(F.min("_mid").alias("_first"),
                                                    F.count(F.lit(1)).alias("_size"))
