@@ -37,16 +37,6 @@ def question_columns(df: DataFrame, system: Iterable[str] = SYSTEM_VARIABLES) ->
     return [c for c in df.columns if c.lower() not in sys_names and not c.startswith("_")]
 
 
-def require_questions(questions: Sequence[str], df: DataFrame) -> list[str]:
-    """Check a question list: not empty, every name a column, no nested types."""
-    questions = list(questions)
-    if not questions:
-        raise ValueError("choose at least one question to tabulate")
-    for q in questions:
-        if q not in df.columns:
-            raise ValueError(f"question {q!r} is not a column of the data")
-    return questions
-
 
 def answer_struct(df: DataFrame, question: str, maps: Mapping[str, Mapping[str, str]] | None = None) -> Column:
     """(question, stub, num) of one column; with ``maps`` the stub is the labelled answer."""

@@ -77,11 +77,6 @@ def banner_membership(df: DataFrame, cuts: Sequence[Cut], maps: Mapping[str, Map
     return df.select(*keep, F.explode(membership_ids(df, cuts, maps)).alias("banner_id"))
 
 
-def cuts_frame(spark, cuts: Sequence[Cut], with_total: bool = True) -> DataFrame:
-    """The cuts as a small DataFrame (banner_id, banner), Total first when asked."""
-    rows = ([(TOTAL_ID, TOTAL_NAME)] if with_total else []) + [(c.banner_id, c.banner) for c in cuts]
-    return spark.createDataFrame(rows, "banner_id int, banner string")
-
 
 def invalid_banners(banner_rows: DataFrame, columns: Sequence[str], member_counts: DataFrame) -> DataFrame:
     """Cuts that are skipped or select nobody, with the first reason that applies.

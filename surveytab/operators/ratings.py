@@ -46,11 +46,6 @@ def detect_ratings(hist: DataFrame, df: DataFrame, questions: Sequence[str],
                     (F.col("numeric") & n.between(lo, hi)).alias("is_rating")))
 
 
-def collect_ratings(detected: DataFrame) -> list[str]:
-    """Names of the detected ratings in column order (one row per column, so small)."""
-    return [r["question"] for r in detected.where("is_rating").orderBy("col_no").collect()]
-
-
 def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str] = (),
                     extra=()) -> DataFrame:
     """(group..., question, num, n) over every row, missing and DK answers included."""
@@ -102,9 +97,3 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str],
         F.when(has, round_half_even(percent(F.col("_bottom"), base), 1)).alias("bottom2_pct"),
         F.when(has & nps_scale, round_half_even(percent(F.col("_prom") - F.col("_detr"), base), 1)).alias("nps"),
     )
-
-
-def histogram_from_answers(hist: DataFrame, ratings: Sequence[str]) -> DataFrame:
-    """Restrict an answer histogram (question, stub, num, n) to rating questions."""
-    return (hist.where(F.col("question").isin(*ratings))
-            .groupBy("question", "num").agg(F.sum("n").alias("n")))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, clean_title
 from surveytab.operators import ratings as R
-from surveytab.operators.answers import long_answers, numeric_questions, question_columns, shared
-from surveytab.operators.banners import TOTAL_ID, cut_conditions, membership_ids
+from surveytab.operators.answers import long_answers, numeric_questions, shared
+from surveytab.operators.banners import TOTAL_ID, cut_conditions
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
 
@@ -197,7 +197,3 @@ def by_outlet(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("s
     metrics = R.rating_metrics(hist.where(F.col("outlet_id").isNotNull()), ["outlet_id", "question"])
     return (metrics.join(F.broadcast(ratings), "question", "left_semi")
             .select("outlet_id", "question", *METRICS))
-
-
-def tabulated_questions(df: DataFrame) -> list[str]:
-    return question_columns(df)

@@ -30,8 +30,6 @@ from surveytab.sources.tables import file_offsets, read_table, with_global_posit
 SUMMARY_TABLE = "Mean_Top2_Bottom2_Summary"
 SUMMARY_TITLE = "Summary"
 
-REPORT_COLUMNS = ("table_no", "table_name", "question", "title", "stub_no", "stub", "n", "base", "pct")
-
 
 def positioned(spark: SparkSession, data_dir: str) -> Study:
     """A study whose response rows carry their stored position."""

@@ -158,6 +158,3 @@ def quarantine(cells: DataFrame) -> DataFrame:
     """(file_name, error) of files that could not be read as workbooks."""
     return cells.where(F.col("error").isNotNull()).select("file_name", "error").distinct()
 
-
-def readable(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("error").isNull())

@@ -18,11 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
-from surveytab.operators.answers import answer_histogram, dk_flag, long_answers, question_columns
-from surveytab.operators.answers import numeric_questions
+from surveytab.operators.answers import dk_flag, labelled_long, long_answers, numeric_questions, question_columns
 from surveytab.operators.banners import collect_cuts, membership_ids, valid_banners
 from surveytab.operators.codebook import label_maps, prepare_codebook
-from surveytab.operators.answers import labelled_long
 from surveytab.operators.ratings import rating_metrics
 from surveytab.plans.ratings import METRICS, detected
 from surveytab.plans.study import BANNER_QUESTIONS
@@ -212,8 +210,3 @@ def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
         return spark.read.schema(full).parquet(out).select(*full.names)
     except Exception:
         return spark.createDataFrame([], full)
-
-
-def streaming_answer_histogram(stream: DataFrame) -> DataFrame:
-    """The answer histogram of a stream (question, stub, num, n), for custom live views."""
-    return answer_histogram(stream, question_columns(stream))
