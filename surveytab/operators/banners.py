@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveytab.operators.labels import equals_labelled
+from surveytab.session import small_frame
 
 # Most cuts one banner may hold; a banner sheet describes columns of a printed table.
 MAX_CUTS = 10_000
@@ -43,7 +44,7 @@ def banner_sheet(banner_rows: DataFrame) -> DataFrame:
 def valid_banners(banner_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cuts that can be applied: variable and value present, variable an exact column name."""
     spark = banner_rows.sparkSession
-    cols = spark.createDataFrame([(c,) for c in columns], "variable string")
+    cols = small_frame(spark, [(c,) for c in columns], "variable string")
     sheet = banner_sheet(banner_rows)
     return (sheet.where(F.col("variable").isNotNull() & F.col("value").isNotNull())
             .join(F.broadcast(cols), "variable", "left_semi")
@@ -84,7 +85,7 @@ def invalid_banners(banner_rows: DataFrame, columns: Sequence[str], member_count
     ``member_counts`` holds (banner_id, members) for the valid cuts.
     """
     spark = banner_rows.sparkSession
-    cols = spark.createDataFrame([(c,) for c in columns], "variable string").withColumn("_is_col", F.lit(True))
+    cols = small_frame(spark, [(c,) for c in columns], "variable string").withColumn("_is_col", F.lit(True))
     sheet = banner_sheet(banner_rows).join(F.broadcast(cols), "variable", "left")
     reason = (F.when(F.col("variable").isNull(), F.lit("no_variable"))
               .when(F.col("value").isNull(), F.lit("no_value"))

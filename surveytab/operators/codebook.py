@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.functions import normalize_code
+from surveytab.session import small_frame
 
 # Largest codebook that is turned into in-plan lookup maps. A value-label sheet
 # is written by people, so real ones are far smaller; beyond this the labels
@@ -54,7 +55,7 @@ def prepare_codebook(codebook_rows: DataFrame, by: Sequence[str] = ()) -> DataFr
 def codebook_variables(codebook_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct filled codebook variables that name a data column exactly (case-sensitive)."""
     filled = codebook_ffill(codebook_rows)
-    cols = filled.sparkSession.createDataFrame([(c,) for c in columns], "variable string")
+    cols = small_frame(filled.sparkSession, [(c,) for c in columns], "variable string")
     return filled.select("variable").distinct().join(F.broadcast(cols), "variable", "left_semi")
 
 
@@ -102,7 +103,7 @@ def variable_label_sets(codebook_rows: DataFrame, questions: Sequence[str]) -> D
     n_codes = (codebook_last_wins(filled).groupBy("variable")
                .agg(F.count_distinct("code").alias("n_codes"))
                .withColumnRenamed("variable", "set_variable"))
-    qs = spark.createDataFrame([(i + 1, q) for i, q in enumerate(questions)], "col_no int, question string")
+    qs = small_frame(spark, [(i + 1, q) for i, q in enumerate(questions)], "col_no int, question string")
     return (qs.withColumn("_key", _key(F.col("question")))
             .join(chosen, "_key", "left")
             .join(n_codes, "set_variable", "left")
@@ -123,7 +124,7 @@ def codebook_issues(codebook_rows: DataFrame, columns: Sequence[str]) -> DataFra
     filled = codebook_rows.withColumn("fvar", F.last("variable", ignorenulls=True).over(w))
     code_text = normalize_code(F.col("code"))
     later = Window.partitionBy("fvar", "_code").orderBy(F.col("row_no").desc())
-    cols = spark.createDataFrame([(c,) for c in columns], "fvar string").withColumn("_is_col", F.lit(True))
+    cols = small_frame(spark, [(c,) for c in columns], "fvar string").withColumn("_is_col", F.lit(True))
     flagged = (filled.withColumn("_code", code_text)
                .withColumn("_rank", F.when(F.col("code").isNotNull() & F.col("fvar").isNotNull(),
                                            F.row_number().over(later)))

@@ -26,6 +26,7 @@ from surveytab.functions import (
 from surveytab.operators.answers import labelled_long, shared
 from surveytab.operators.banners import TOTAL_ID, TOTAL_NAME, Cut, cut_conditions
 from surveytab.operators.ordering import rank_in_groups, stub_sort_keys
+from surveytab.session import small_frame
 
 
 def _cut_col(cut: Cut) -> str:
@@ -109,7 +110,7 @@ def with_stub_order(wide: DataFrame, df: DataFrame, questions: Sequence[str]) ->
 
 def table_names(spark: SparkSession, questions: Sequence[str], unique: bool = True) -> DataFrame:
     """(table_no, question, table_name): sheet-safe names, unique ignoring case."""
-    qs = spark.createDataFrame([(i + 1, q) for i, q in enumerate(questions)], "table_no int, question string")
+    qs = small_frame(spark, [(i + 1, q) for i, q in enumerate(questions)], "table_no int, question string")
     named = qs.withColumn("_name", sheet_name(F.col("question"), F.col("table_no")))
     if not unique:
         return named.select("table_no", "question", F.col("_name").alias("table_name"))

@@ -40,13 +40,18 @@ def frequency_rows(hist: DataFrame, dk_codes: Iterable[float] = DEFAULT_DK_CODES
     the base; NULL answers stay as their own stub. ``stub_no`` numbers stubs by
     first appearance in stored order and needs ``first_key`` in the histogram.
     """
-    kept = shared(hist.where(~dk_flag(dk_codes)))
+    # A histogram that is already kept is cheap to read twice; otherwise keep
+    # the base rows, which the bases and the numbering both read.
+    cached = hist.is_cached
+    kept = hist.where(~dk_flag(dk_codes))
+    if not cached:
+        kept = shared(kept)
     rows = with_bases(kept, [*group, "question"], small=not group)
     rows = rows.withColumn("pct", round_half_even(percent(F.col("n"), F.col("base")), decimals))
     cols = [*group, "question", "stub", F.col("n").cast("long").alias("n"),
             F.col("base").cast("long").alias("base"), "pct"]
     if ordered:
-        rows = rank_by_position(rows, [*group, "question"], "first_key", "stub_no")
+        rows = rank_by_position(rows, [*group, "question"], "first_key", "stub_no", materialize=not cached)
         cols = [*group, "question", "stub_no", *cols[len(group) + 1:]]
         if keep_first_key:
             cols.append("first_key")

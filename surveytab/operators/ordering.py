@@ -71,14 +71,18 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
 
 
 def rank_by_position(df: DataFrame, group: Sequence[str], pos_col: str, out_col: str,
-                     bucket_bits: int = BUCKET_BITS) -> DataFrame:
+                     bucket_bits: int = BUCKET_BITS, materialize: bool = True) -> DataFrame:
     """Add ``out_col``: the 1-based rank of each row within its group by a unique position.
 
     Buckets are fixed ranges of 2**bucket_bits positions, so each window
     partition holds at most that many rows and each group at most
-    rows / 2**bucket_bits buckets. Group keys may be NULL.
+    rows / 2**bucket_bits buckets. Group keys may be NULL. ``materialize``
+    computes the input once before its two readers; leave it off when the
+    input is a cheap projection of data that is already kept.
     """
-    keyed = shared(df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits)))
+    keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits))
+    if materialize:
+        keyed = shared(keyed)
     local = keyed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group, "_bucket").orderBy(pos_col)))
     sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from surveytab.functions import DEFAULT_DK_CODES, dk_test, percent, round_half_even
 from surveytab.operators.answers import long_answers, numeric_questions
+from surveytab.session import small_frame
 
 RATING_MIN_POINTS = 3
 RATING_MAX_POINTS = 11
@@ -37,7 +38,7 @@ def detect_ratings(hist: DataFrame, df: DataFrame, questions: Sequence[str],
     """(col_no, question, n_distinct, is_rating) for every question, in column order."""
     spark = df.sparkSession
     numeric = set(numeric_questions(df, questions))
-    qs = spark.createDataFrame([(i + 1, q, q in numeric) for i, q in enumerate(questions)],
+    qs = small_frame(spark, [(i + 1, q, q in numeric) for i, q in enumerate(questions)],
                                "col_no int, question string, numeric boolean")
     counts = distinct_counts(hist)
     n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long")

@@ -19,6 +19,7 @@ from surveytab.operators.answers import question_columns
 from surveytab.operators.labels import apply_value_labels, label_hit
 from surveytab.plans.study import BANNER_QUESTIONS, LABELLED_EXPORT_ORDER, Study
 from surveytab.sources.sinks import write_and_read
+from surveytab.session import small_frame
 
 
 def labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def invalid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit(cut.banner_id).alias("banner_id"), F.col(f"_m{cut.banner_id}").alias("members"))
             for cut in s.cuts])))
     else:
-        members = spark.createDataFrame([], "banner_id int, members long")
+        members = small_frame(spark, [], "banner_id int, members long")
     return B.invalid_banners(s.banner_rows, s.columns, members).select(
         F.col("banner_id").cast("int").alias("banner_id"), "reason")
 

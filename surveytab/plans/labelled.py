@@ -18,7 +18,7 @@ from surveytab.operators.crosstab import table_names
 from surveytab.operators.frequency import frequency_rows
 from surveytab.plans.study import Study
 from surveytab.plans.tables import SUMMARY_TABLE, positioned
-from surveytab.session import new_work_dir
+from surveytab.session import new_work_dir, small_frame
 from surveytab.sources import labelled as L
 from surveytab.sources.sinks import write_and_read
 
@@ -108,10 +108,10 @@ def labelled_total_report(spark: SparkSession, data_dir: str, write: bool = True
     value_labels = L.value_labels_of(df)
     label_rows = [(q, code, label) for q, m in value_labels.items() for code, label in m.items()
                   if label is not None and label != ""]
-    labels = spark.createDataFrame(label_rows, "question string, stub string, label string")
+    labels = small_frame(spark, label_rows, "question string, stub string, label string")
     texts = L.variable_labels_of(df)
     title_rows = [(i + 1, q, texts.get(q) if q in texts else q) for i, q in enumerate(questions)]
-    meta = (spark.createDataFrame(title_rows, "table_no int, question string, raw_title string")
+    meta = (small_frame(spark, title_rows, "table_no int, question string, raw_title string")
             .join(table_names(spark, questions), ["table_no", "question"])
             .select("table_no", "question", "table_name", clean_title(F.col("raw_title")).alias("title")))
     rows = (freq.join(F.broadcast(labels), ["question", "stub"], "left")

@@ -56,7 +56,7 @@ def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[st
 
 
 def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
-                 answer_hist: DataFrame | None = None) -> DataFrame:
+                 answer_hist: DataFrame | None = None, titles: DataFrame | None = None) -> DataFrame:
     """The rating summary: (col_no, question, title, base, mean, sd, top2_pct, bottom2_pct, nps).
 
     ``answer_hist`` is an answer histogram (question, stub, num, n) already
@@ -67,14 +67,19 @@ def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
     questions = s.questions
     candidates = numeric_questions(df, questions)
     if answer_hist is not None:
-        hist = shared(answer_hist.where(F.col("question").isin(*candidates))
-                      .groupBy("question", "num").agg(F.sum("n").alias("n")))
+        hist = (answer_hist.where(F.col("question").isin(*candidates))
+                .groupBy("question", "num").agg(F.sum("n").alias("n")))
+        if not answer_hist.is_cached:
+            hist = shared(hist)
         metrics = R.rating_metrics(hist, ["question"], dk_codes).join(
             F.broadcast(detected(hist)), "question", "left_semi")
     else:
         metrics = grouped_metrics(df, candidates, dk_codes=dk_codes)
-    titles = with_question_texts(s, questions).select(
-        "col_no", "question", clean_title(F.col("raw_title")).alias("title"))
+    if titles is not None:
+        titles = titles.select(F.col("table_no").alias("col_no"), "question", "title")
+    else:
+        titles = with_question_texts(s, questions).select(
+            "col_no", "question", clean_title(F.col("raw_title")).alias("title"))
     return (metrics.join(F.broadcast(titles), "question")
             .select("col_no", "question", "title", *METRICS))
 

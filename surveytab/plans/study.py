@@ -16,6 +16,7 @@ from surveytab.operators.banners import Cut, collect_cuts, valid_banners
 from surveytab.operators.codebook import LabelSetTooLarge, label_maps, prepare_codebook
 from surveytab.operators.labels import JoinedLabels, LabelSource, join_labels
 from surveytab.sources.tables import read_table
+from surveytab.session import small_frame
 
 # The questions the standard banner report crosses with the banner, in order.
 BANNER_QUESTIONS = ("sat", "nps", "aware", "region", "brand", "member")
@@ -42,13 +43,13 @@ class Study:
         """A study of an in-memory response table with no sheets: titles are the column names."""
         spark = responses.sparkSession
         return cls(spark, None, responses=responses,
-                   question_texts=spark.createDataFrame([], "variable string, text string"))
+                   question_texts=small_frame(spark, [], "variable string, text string"))
 
     @cached_property
     def responses(self) -> DataFrame:
         if self._responses is not None:
             return self._responses
-        return read_table(self.spark, self.data_dir, "responses", with_position=self._with_position)
+        return read_table(self.spark, self.data_dir, "responses", with_position=self._with_position, spread=True)
 
     @cached_property
     def columns(self) -> list[str]:
@@ -113,7 +114,7 @@ class Study:
 def with_question_texts(study: Study, questions) -> DataFrame:
     """(col_no, question, raw_title): the question text of an exact name match, else the name."""
     spark = study.spark
-    qs = spark.createDataFrame([(i + 1, q) for i, q in enumerate(questions)], "col_no int, question string")
+    qs = small_frame(spark, [(i + 1, q) for i, q in enumerate(questions)], "col_no int, question string")
     texts = study.question_texts.select(F.col("variable").alias("question"), "text",
                                         F.lit(True).alias("_has"))
     return (qs.join(F.broadcast(texts), "question", "left")

@@ -26,6 +26,7 @@ from surveytab.operators.frequency import frequency_rows, frequency_text
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
 from surveytab.sources.tables import file_offsets, read_table, with_global_position
+from surveytab.session import small_frame
 
 SUMMARY_TABLE = "Mean_Top2_Bottom2_Summary"
 SUMMARY_TITLE = "Summary"
@@ -42,26 +43,31 @@ def titles(s: Study, questions: Sequence[str]) -> DataFrame:
         "col_no", "question", clean_title(F.col("raw_title")).alias("title"))
 
 
-def contents(s: Study, questions: Sequence[str], has_summary: bool) -> DataFrame:
+def report_meta(s: Study, questions: Sequence[str]) -> DataFrame:
+    """(table_no, question, table_name, title) of every tabulated question: a tiny table."""
+    names = table_names(s.spark, questions)
+    t = titles(s, questions).withColumnRenamed("col_no", "table_no")
+    return names.join(t, ["table_no", "question"]).select("table_no", "question", "table_name", "title")
+
+
+def contents(s: Study, questions: Sequence[str], has_summary: bool, meta: DataFrame | None = None) -> DataFrame:
     """Report contents: one entry per tabulated question, then the summary table if any."""
     spark = s.spark
-    names = table_names(spark, questions)
-    t = titles(s, questions).withColumnRenamed("col_no", "table_no")
-    rows = names.join(t, ["table_no", "question"]).select("table_no", "table_name", "question", "title")
+    meta = meta if meta is not None else report_meta(s, questions)
+    rows = meta.select("table_no", "table_name", "question", "title")
     if has_summary:
-        extra = spark.createDataFrame([(len(questions) + 1, SUMMARY_TABLE, None, SUMMARY_TITLE)],
-                                      "table_no int, table_name string, question string, title string")
+        extra = small_frame(spark, [(len(questions) + 1, SUMMARY_TABLE, None, SUMMARY_TITLE)],
+                            "table_no int, table_name string, question string, title string")
         rows = rows.unionByName(extra)
     return rows
 
 
 def frequency_report(s: Study, questions: Sequence[str], hist: DataFrame,
-                     dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
+                     dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1,
+                     meta: DataFrame | None = None) -> DataFrame:
     """Frequency rows with table number, sheet name and title attached."""
     freq = frequency_rows(hist, dk_codes, decimals)
-    names = table_names(s.spark, questions)
-    t = titles(s, questions).withColumnRenamed("col_no", "table_no")
-    meta = names.join(t, ["table_no", "question"])
+    meta = meta if meta is not None else report_meta(s, questions)
     return (freq.join(F.broadcast(meta), "question")
             .select(F.col("table_no").cast("int").alias("table_no"), "table_name", "question", "title",
                     F.col("stub_no").cast("int").alias("stub_no"), "stub", "n", "base", "pct"))
@@ -81,18 +87,22 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
     hist = answer_histogram(s.responses, questions, with_first_seen=True)
     if not write:
         return frequency_report(s, questions, hist, dk_codes, decimals)
-    # The histogram feeds the frequencies and the summary: compute it once for both writes.
+    # The histogram feeds the frequencies and the summary, and the titles feed
+    # all three datasets: compute each once.
     hist = shared(hist)
+    meta = shared(report_meta(s, questions))
     try:
-        freq = frequency_report(s, questions, hist, dk_codes, decimals)
+        freq = frequency_report(s, questions, hist, dk_codes, decimals, meta=meta)
         out = write_and_read(freq, "total-report-frequencies")
-        summary = summary_rows(s, dk_codes, answer_hist=hist)
+        summary = summary_rows(s, dk_codes, answer_hist=hist, titles=meta)
         summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)),
                                  "total-report-summary").drop("table_name")
         has_summary = len(summary.take(1)) > 0
-        write_and_read(contents(s, questions, has_summary), "total-report-contents", partition_by=None)
+        write_and_read(contents(s, questions, has_summary, meta=meta), "total-report-contents",
+                       partition_by=None)
     finally:
         hist.unpersist()
+        meta.unpersist()
     return out
 
 
@@ -126,7 +136,7 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def tabulated_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """(col_no, question): the columns a total report tabulates."""
     s = Study(spark, data_dir)
-    return spark.createDataFrame([(i + 1, q) for i, q in enumerate(s.questions)], "col_no int, question string")
+    return small_frame(spark, [(i + 1, q) for i, q in enumerate(s.questions)], "col_no int, question string")
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +149,7 @@ def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_table(spark: SparkSession, data_dir: str, decimals: int = 1) -> DataFrame:
     """(question, stub_no, stub, n, base, pct) for every non-system column."""
     s = positioned(spark, data_dir)
-    hist = answer_histogram(s.responses, s.questions, with_first_seen=True)
+    hist = shared(answer_histogram(s.responses, s.questions, with_first_seen=True))
     return frequency_rows(hist, DEFAULT_DK_CODES, decimals).withColumn("stub_no", F.col("stub_no").cast("int"))
 
 

@@ -68,3 +68,29 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+# Rows up to which a driver-side list becomes a frame of literals.
+SMALL_FRAME_ROWS = 2_000
+
+
+def small_frame(spark: SparkSession, rows, schema):
+    """A DataFrame of a short driver-side list (question names, cut ids, file ordinals).
+
+    ``schema`` is a DDL string or a StructType. Short lists become literal
+    rows evaluated in the JVM, so using the frame needs no Python worker;
+    longer lists go through ``createDataFrame``.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    rows = list(rows)
+    if len(rows) > SMALL_FRAME_ROWS:
+        return spark.createDataFrame(rows, schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

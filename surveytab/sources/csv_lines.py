@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveytab.functions.expressions import DECIMAL_PATTERN, INTEGER_PATTERN
+from surveytab.session import small_frame
 
 # Field texts read as missing values (the common CSV reader defaults).
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -80,7 +81,7 @@ def header_names(lines: DataFrame) -> list[str]:
     if not first:
         raise ValueError("no header line found")
     names = first[0]["line"]
-    probe = lines.sparkSession.createDataFrame([(names,)], "line string").select(split_fields(F.col("line")))
+    probe = small_frame(lines.sparkSession, [(names,)], "line string").select(split_fields(F.col("line")))
     return [str(x) for x in probe.first()[0]]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions import col_of
+from surveytab.session import small_frame
 
 LABEL_KEY = "label"
 VALUE_LABELS_KEY = "value_labels"
@@ -69,7 +70,7 @@ def label_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     for name, mapping in value_labels_of(df).items():
         rows += [("value", name, code, label) for code, label in mapping.items()]
     rows += [("variable", name, None, text) for name, text in variable_labels_of(df).items() if text is not None]
-    return spark.createDataFrame(rows, "kind string, variable string, code string, label string")
+    return small_frame(spark, rows, "kind string, variable string, code string, label string")
 
 
 def write_labelled(df: DataFrame, path: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from surveytab.session import small_frame
 
 FILE_COL = "_file"
 ROW_COL = "_row"
@@ -26,8 +27,12 @@ SMALL_INPUT_BYTES = 1 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False,
-               spread: bool = True) -> DataFrame:
-    """Read one Parquet table of a data folder, optionally with its stored position."""
+               spread: bool = False) -> DataFrame:
+    """Read one Parquet table of a data folder, optionally with its stored position.
+
+    ``spread`` is for the row tables (responses, delivered lines): a small one
+    is spread over the cores after the scan. Sheets are read as they are.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     if with_position:
         df = with_stored_position(df)
@@ -82,7 +87,7 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     files = sorted(df.inputFiles())
-    ordinals = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "_path string, _ordinal long")
+    ordinals = small_frame(spark, [(f, i) for i, f in enumerate(files)], "_path string, _ordinal long")
     ordinals = ordinals.select(_path_key(F.col("_path")).alias("_key"), "_ordinal")
     if len(files) <= MAX_BROADCAST_FILES:
         ordinals = F.broadcast(ordinals)

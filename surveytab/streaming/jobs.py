@@ -24,7 +24,7 @@ from surveytab.operators.codebook import label_maps, prepare_codebook
 from surveytab.operators.ratings import rating_metrics
 from surveytab.plans.ratings import METRICS, detected
 from surveytab.plans.study import BANNER_QUESTIONS
-from surveytab.session import new_work_dir
+from surveytab.session import new_work_dir, small_frame
 from surveytab.sources import csv_lines as C
 from surveytab.sources.tables import read_table, table_path
 
@@ -87,7 +87,7 @@ def latest(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructT
     try:
         updates = spark.read.schema(full).parquet(out)
     except Exception:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return (updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
             .select(*[f.name for f in schema.fields]))
@@ -209,4 +209,4 @@ def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
     try:
         return spark.read.schema(full).parquet(out).select(*full.names)
     except Exception:
-        return spark.createDataFrame([], full)
+        return small_frame(spark, [], full)
