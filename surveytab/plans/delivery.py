@@ -22,7 +22,7 @@ from surveytab.operators.codebook import MAX_INLINE_LABELS, prepare_codebook
 from surveytab.operators.labels import RowLabels
 from surveytab.plans.ratings import summary_rows
 from surveytab.plans.study import BANNER_QUESTIONS, Study
-from surveytab.plans.tables import SUMMARY_TABLE, contents, frequency_report
+from surveytab.plans.tables import write_total_report
 from surveytab.sources import csv_lines as C
 from surveytab.sources import workbook as W
 from surveytab.sources.sinks import write_and_read
@@ -95,20 +95,12 @@ def _positioned(rows: DataFrame, file_col: str, row_col: str) -> DataFrame:
     return with_position_key(renamed)
 
 
-def _total_report(rows: DataFrame, purpose: str, write: bool = True) -> DataFrame:
+def _total_report(rows: DataFrame, purpose: str) -> DataFrame:
     """Total report of an in-memory table with no question texts (titles are the names)."""
     s = Study.of(rows)
     questions = s.questions
     hist = answer_histogram(rows, questions, with_first_seen=True)
-    freq = frequency_report(s, questions, hist)
-    if not write:
-        return freq
-    out = write_and_read(freq, f"{purpose}-frequencies")
-    summary = write_and_read(summary_rows(Study.of(rows), answer_hist=hist)
-                             .withColumn("table_name", F.lit(SUMMARY_TABLE)), f"{purpose}-summary")
-    has_summary = len(summary.take(1)) > 0
-    write_and_read(contents(s, questions, has_summary), f"{purpose}-contents", partition_by=None)
-    return out
+    return write_total_report(s, questions, hist, purpose)
 
 
 def csv_total_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,25 +80,33 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
     Writes three datasets (frequencies partitioned by table_name, the rating
     summary and the contents) and returns the frequencies as read back.
     """
-    from surveytab.plans.ratings import summary_rows
-
     s = positioned(spark, data_dir)
     questions = s.questions
     hist = answer_histogram(s.responses, questions, with_first_seen=True)
     if not write:
         return frequency_report(s, questions, hist, dk_codes, decimals)
-    # The histogram feeds the frequencies and the summary, and the titles feed
-    # all three datasets: compute each once.
+    return write_total_report(s, questions, hist, "total-report", dk_codes, decimals)
+
+
+def write_total_report(s: Study, questions: Sequence[str], hist: DataFrame, purpose: str,
+                       dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
+    """Write the frequencies, summary and contents datasets; return the frequencies as read back.
+
+    The histogram feeds the frequencies and the summary, and the titles feed
+    all three datasets, so each is computed once.
+    """
+    from surveytab.plans.ratings import summary_rows
+
     hist = shared(hist)
     meta = shared(report_meta(s, questions))
     try:
         freq = frequency_report(s, questions, hist, dk_codes, decimals, meta=meta)
-        out = write_and_read(freq, "total-report-frequencies")
+        out = write_and_read(freq, f"{purpose}-frequencies")
         summary = summary_rows(s, dk_codes, answer_hist=hist, titles=meta)
         summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)),
-                                 "total-report-summary").drop("table_name")
+                                 f"{purpose}-summary").drop("table_name")
         has_summary = len(summary.take(1)) > 0
-        write_and_read(contents(s, questions, has_summary, meta=meta), "total-report-contents",
+        write_and_read(contents(s, questions, has_summary, meta=meta), f"{purpose}-contents",
                        partition_by=None)
     finally:
         hist.unpersist()
