@@ -77,7 +77,8 @@ def parsed_csv(spark: SparkSession, data_dir: str, write_quarantine: bool = True
     The parsed table is written once, so the reports built on it read typed
     rows instead of parsing the lines again for every step.
     """
-    rows, quarantine = C.scan_csv_lines(read_table(spark, data_dir, "upload_lines", spread=True))
+    rows, quarantine = C.scan_csv_lines(read_table(spark, data_dir, "upload_lines", spread=True),
+                                        keep_parsed=True)
     if write_quarantine:
         write_and_read(quarantine, "csv-quarantine", partition_by=None)
     return write_and_read(rows, "csv-rows", partition_by=None)

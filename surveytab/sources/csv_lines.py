@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from surveytab.functions.expressions import DECIMAL_PATTERN, INTEGER_PATTERN
 from surveytab.session import small_frame
+from surveytab.sources.sinks import write_and_read
 
 # Field texts read as missing values (the common CSV reader defaults).
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -118,16 +119,22 @@ def cast_columns(text: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
                        *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in types.items()])
 
 
-def scan_csv_lines(lines: DataFrame, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+def scan_csv_lines(lines: DataFrame, schema: T.StructType | None = None,
+                   keep_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse CSV lines into (rows, quarantine).
 
     rows: file_name, line_no and one typed column per header field; types are
     inferred in one pass unless ``schema`` declares them. quarantine: the
     malformed lines with file_name, line_no, reason and the raw line.
+    ``keep_parsed`` writes the split lines once to the shared work folder, so
+    type inference, the quarantine and the typed rows read them instead of
+    splitting every line again.
     """
     csv = unique_lines(lines.where(is_csv_name(F.col("file_name"))))
     names = [f.name for f in schema.fields] if schema is not None else header_names(csv)
     parsed = parse_lines(data_lines(csv), len(names))
+    if keep_parsed:
+        parsed = write_and_read(parsed, "csv-split-lines", partition_by=None)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     text = typed_fields(parsed.where(F.col("reason").isNull()), names)
     types = ({f.name: f.dataType for f in schema.fields} if schema is not None else infer_types(text, names))
