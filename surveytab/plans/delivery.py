@@ -238,8 +238,10 @@ def file_label_maps(codebook: DataFrame) -> DataFrame:
 def workbook_banner_report(spark: SparkSession, data_dir: str,
                            questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """The banner report over delivered workbooks, each wave file labelled by its own codebook."""
-    wave_cells = _cells(spark, data_dir, WAVE_PREFIX, [RAW_SHEET, LABEL_SHEET])
-    write_and_read(W.quarantine(wave_cells), "workbook-banner-quarantine", partition_by=None)
+    # Every delivered workbook is decoded once: wave sheets and the banner sheet together.
+    cells = _cells(spark, data_dir, "", [RAW_SHEET, LABEL_SHEET, BANNER_SHEET])
+    write_and_read(W.quarantine(cells), "workbook-banner-quarantine", partition_by=None)
+    wave_cells = cells.where(F.col("file_name").startswith(WAVE_PREFIX))
     rows = wave_rows(wave_cells)
     codebook = prepare_codebook(codebook_sheets(wave_cells), by=["file_name"])
     maps = file_label_maps(codebook)
@@ -249,7 +251,7 @@ def workbook_banner_report(spark: SparkSession, data_dir: str,
         maps = F.broadcast(maps)
     labelled = rows.join(maps, "file_name", "left")
     columns = [c for c in rows.columns if c not in ("file_name", "row_no")]
-    sheet = load_banners(spark, data_dir)
+    sheet = banner_sheets(cells.where(F.col("file_name").startswith(BANNER_PREFIX)))
     valid = (sheet.where(F.col("variable").isNotNull() & F.col("value").isNotNull()
                          & F.col("variable").isin(*columns))
              .select("banner_id", "variable", "value", F.col("value").alias("banner")))
