@@ -62,7 +62,9 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str],
     with no valid answers keeps its row with every metric NULL.
     """
     num = F.col("num")
-    valid = num.isNotNull() & ~dk_test(num, dk_codes)
+    # Only values somebody gave count: a grouped histogram may hold zero counts,
+    # and those must not move the observed scale ends.
+    valid = num.isNotNull() & ~dk_test(num, dk_codes) & (F.col("n") > 0)
     w = Window.partitionBy(*keys)
     h = (hist.withColumn("_v", F.when(valid, num))
          .withColumn("_a", F.when(valid, F.col("n")).otherwise(F.lit(0)))

@@ -151,6 +151,60 @@ metrics AS (
   FROM ratings r LEFT JOIN stats s USING (question) LEFT JOIN boxes b USING (question)
 )"""
 
+def grouped_rating_sql(group_expr: str, group_name: str, long_cte: str, where: str = "TRUE",
+                       groups: str = "SELECT DISTINCT g FROM long WHERE {where}") -> str:
+    """Rating metrics per (group, question): ratings detected over the whole table, metrics per group.
+
+    ``long_cte`` defines ``long`` with a column ``g`` holding the group; rows
+    failing ``where`` count for detection but form no group.
+    """
+    return f"""WITH {long_cte},
+ratings AS (
+  SELECT question FROM long WHERE is_num GROUP BY question HAVING count(DISTINCT num) BETWEEN 3 AND 11
+),
+groups AS ({groups.format(where=where)}),
+pairs AS (SELECT g, question FROM groups CROSS JOIN ratings),
+ans AS (
+  SELECT g, question, num FROM long
+  WHERE {where} AND question IN (SELECT question FROM ratings) AND num IS NOT NULL AND num NOT IN {_DK}
+),
+stats AS (
+  SELECT g, question, count(*) AS base, avg(num) AS mean, stddev_pop(num) AS sd,
+         CAST(trunc(min(num)) AS BIGINT) AS lo, CAST(trunc(max(num)) AS BIGINT) AS hi
+  FROM ans GROUP BY g, question
+),
+boxes AS (
+  SELECT a.g, a.question,
+         count(*) FILTER (WHERE a.num >= s.hi - 1) AS top,
+         count(*) FILTER (WHERE a.num <= s.lo + 1) AS bottom,
+         count(*) FILTER (WHERE a.num BETWEEN 9 AND 10) AS prom,
+         count(*) FILTER (WHERE a.num BETWEEN 0 AND 6) AS detr
+  FROM ans a JOIN stats s ON a.g IS NOT DISTINCT FROM s.g AND a.question = s.question
+  GROUP BY a.g, a.question
+)
+SELECT {group_expr} AS {group_name}, p.question, s.base,
+       round_even(s.mean * 100, 0) / 100 AS mean,
+       round_even(s.sd * 100, 0) / 100 AS sd,
+       round_even(CAST(b.top AS DOUBLE) / s.base * 100 * 10, 0) / 10 AS top2_pct,
+       round_even(CAST(b.bottom AS DOUBLE) / s.base * 100 * 10, 0) / 10 AS bottom2_pct,
+       CASE WHEN s.lo = 0 AND s.hi = 10
+            THEN round_even(CAST(b.prom - b.detr AS DOUBLE) / s.base * 100 * 10, 0) / 10 END AS nps
+FROM pairs p
+LEFT JOIN stats s ON p.g IS NOT DISTINCT FROM s.g AND p.question = s.question
+LEFT JOIN boxes b ON p.g IS NOT DISTINCT FROM b.g AND p.question = b.question"""
+
+
+RATING_SUMMARY_BY_WAVE_SQL = grouped_rating_sql(
+    "CAST(p.g AS INTEGER)", "wave",
+    "long AS (" + _long(tuple(x for x in RESPONSE_QUESTIONS if x[0] != "wave"))
+    .replace("SELECT record,", "SELECT wave AS g, record,") + ")")
+
+OUTLET_RATING_SUMMARY_SQL = grouped_rating_sql(
+    "p.g", "outlet_id",
+    "long AS (" + _long(tuple(x for x in RESPONSE_QUESTIONS if x[0] in ("sat", "nps")))
+    .replace("SELECT record,", "SELECT outlet_id AS g, record,") + ")",
+    where="g IS NOT NULL")
+
 RATING_MOMENTS_SQL = f"WITH {RATING_CTES}\nSELECT question, base, mean, sd FROM metrics"
 SCALE_BOUNDS_SQL = f"WITH {RATING_CTES}\nSELECT question, lo, hi FROM metrics"
 TOP2_BOX_SQL = f"WITH {RATING_CTES}\nSELECT question, top2_pct FROM metrics"
@@ -215,7 +269,9 @@ _CUT_VARS = ALL_COLUMNS
 
 BANNER_CTES = f"""{CODEBOOK_CTES},
 rows_l AS MATERIALIZED (
-  SELECT row_number() OVER () AS rid, record, {", ".join(f'{_labelled(c)} AS "l_{c}"' for c in _CUT_VARS)}
+  SELECT row_number() OVER () AS rid, record,
+         {", ".join(f'{_num(q, k)} AS "n_{q}"' for q, k in RESPONSE_QUESTIONS if k != "text")},
+         {", ".join(f'{_labelled(c)} AS "l_{c}"' for c in _CUT_VARS)}
   FROM responses
 ),
 cuts AS ({VALID_BANNERS_SQL}),
@@ -279,6 +335,15 @@ FROM stubs"""
 
 STUB_ORDER_SORTED_SQL = stub_order_sql(BANNER_QUESTION_LIST)
 
+RATING_SUMMARY_BY_BANNER_SQL = grouped_rating_sql(
+    "CAST(p.g AS INTEGER)", "banner_id",
+    BANNER_CTES + ",\nlong AS (" + " UNION ALL ".join(
+        f"SELECT m.banner_id AS g, '{q}' AS question, TRUE AS is_num, r.\"n_{q}\" AS num "
+        f"FROM rows_l r JOIN member m USING (rid)"
+        for q, k in RESPONSE_QUESTIONS if k != "text") + ")",
+    groups="SELECT 0 AS g UNION ALL SELECT banner_id FROM cuts",
+).replace("WITH ,", "WITH ", 1)
+
 BANNER_SUBGROUP_SQL = "SELECT record, uuid, segment FROM responses WHERE segment = 'Retail'"
 
 ORACLE_SQL: dict[str, str] = {
@@ -309,6 +374,9 @@ ORACLE_SQL: dict[str, str] = {
     "banner_membership": BANNER_MEMBERSHIP_SQL,
     "banner_subgroup": BANNER_SUBGROUP_SQL,
     "stub_order_sorted": STUB_ORDER_SORTED_SQL,
+    "rating_summary_by_wave": RATING_SUMMARY_BY_WAVE_SQL,
+    "outlet_rating_summary": OUTLET_RATING_SUMMARY_SQL,
+    "rating_summary_by_banner": RATING_SUMMARY_BY_BANNER_SQL,
 }
 
 
