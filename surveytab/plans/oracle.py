@@ -344,6 +344,63 @@ RATING_SUMMARY_BY_BANNER_SQL = grouped_rating_sql(
     groups="SELECT 0 AS g UNION ALL SELECT banner_id FROM cuts",
 ).replace("WITH ,", "WITH ", 1)
 
+# Report order of the labelled columns in the labelled-answers export.
+LABELLED_EXPORT = ("gender", "region", "aware", "income", "sat", "ease", "value_rating", "brand", "member", "q12_r1")
+
+APPLY_VALUE_LABELS_SQL = (f"WITH {CODEBOOK_CTES}\nSELECT record, "
+                          + ", ".join(f'{_labelled(c)} AS "{c}"' for c in LABELLED_EXPORT) + " FROM responses")
+
+UNLABELLED_CODES_SQL = f"""WITH {CODEBOOK_CTES},
+raw AS ({" UNION ALL ".join(f"SELECT '{c}' AS question, {_stub(c, _KINDS[c])} AS stub FROM responses"
+                            for c in LABELLED_EXPORT)})
+SELECT question, stub, count(*) AS n FROM raw r
+WHERE stub IS NOT NULL AND NOT EXISTS (SELECT 1 FROM labels l WHERE l.variable = r.question AND l.code = r.stub)
+GROUP BY question, stub"""
+
+INVALID_BANNERS_SQL = f"""WITH {BANNER_CTES},
+members AS (SELECT banner_id, count(*) AS members FROM member WHERE banner_id > 0 GROUP BY banner_id)
+SELECT * FROM (
+  SELECT CAST(b.row_no AS INTEGER) AS banner_id,
+         CASE WHEN b.var_labels IS NULL THEN 'no_variable'
+              WHEN b.val_labels IS NULL THEN 'no_value'
+              WHEN b.var_labels NOT IN ({", ".join(repr(c) for c in ALL_COLUMNS)}) THEN 'not_a_column'
+              WHEN COALESCE(m.members, 0) = 0 THEN 'empty' END AS reason
+  FROM banner_rows b LEFT JOIN members m ON m.banner_id = b.row_no
+) WHERE reason IS NOT NULL"""
+
+VARIABLE_LABEL_SETS_SQL = f"""WITH {CODEBOOK_CTES},
+blocks AS (SELECT variable, min(row_no) AS first_row FROM ffill GROUP BY variable),
+chosen AS (
+  SELECT lower(regexp_replace(variable, '^\\s+|\\s+$', '', 'g')) AS k, arg_min(variable, first_row) AS set_variable
+  FROM blocks GROUP BY 1
+),
+n_codes AS (SELECT variable AS set_variable, count(DISTINCT code) AS n_codes FROM lastwins GROUP BY variable),
+qs AS ({TABULATED_VARIABLES_SQL})
+SELECT qs.question, c.set_variable, CAST(COALESCE(n.n_codes, 0) AS BIGINT) AS n_codes
+FROM qs LEFT JOIN chosen c ON c.k = lower(regexp_replace(qs.question, '^\\s+|\\s+$', '', 'g'))
+LEFT JOIN n_codes n USING (set_variable)"""
+
+CODEBOOK_ISSUES_SQL = f"""WITH {CODEBOOK_CTES},
+f AS (
+  SELECT r.row_no, r.code, r.label, d.variable AS fvar,
+         CASE WHEN regexp_matches(r.code, '^\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*$') THEN
+           CASE WHEN TRY_CAST(trim(r.code) AS DOUBLE) = floor(TRY_CAST(trim(r.code) AS DOUBLE))
+                THEN CAST(CAST(TRY_CAST(trim(r.code) AS DOUBLE) AS BIGINT) AS VARCHAR)
+                ELSE CAST(TRY_CAST(trim(r.code) AS DOUBLE) AS VARCHAR) END
+         ELSE r.code END AS ncode
+  FROM codebook_rows r LEFT JOIN filled d USING (row_no)
+)
+SELECT row_no, 'no_variable' AS issue FROM f WHERE fvar IS NULL
+UNION ALL SELECT row_no, 'no_code' FROM f WHERE fvar IS NOT NULL AND code IS NULL
+UNION ALL SELECT a.row_no, 'superseded' FROM f a WHERE a.fvar IS NOT NULL AND a.code IS NOT NULL AND EXISTS (
+  SELECT 1 FROM f b WHERE b.fvar = a.fvar AND b.code IS NOT NULL AND b.ncode = a.ncode AND b.row_no > a.row_no)
+UNION ALL SELECT row_no, 'blank_label' FROM f WHERE code IS NOT NULL AND (label IS NULL OR label = '')
+UNION ALL SELECT row_no, 'not_a_column' FROM f WHERE fvar IS NOT NULL AND fvar NOT IN ({", ".join(repr(c) for c in ALL_COLUMNS)})"""
+
+LONG_ANSWERS_SQL = f"WITH {LONG_CTE}\nSELECT record, question, stub, num FROM long"
+EXCLUDE_DK_ANSWERS_SQL = (f"WITH {LONG_CTE}\nSELECT record, question, stub FROM long "
+                          f"WHERE num IS NULL OR num NOT IN {_DK}")
+
 BANNER_SUBGROUP_SQL = "SELECT record, uuid, segment FROM responses WHERE segment = 'Retail'"
 
 ORACLE_SQL: dict[str, str] = {
@@ -377,6 +434,13 @@ ORACLE_SQL: dict[str, str] = {
     "rating_summary_by_wave": RATING_SUMMARY_BY_WAVE_SQL,
     "outlet_rating_summary": OUTLET_RATING_SUMMARY_SQL,
     "rating_summary_by_banner": RATING_SUMMARY_BY_BANNER_SQL,
+    "apply_value_labels": APPLY_VALUE_LABELS_SQL,
+    "unlabelled_codes": UNLABELLED_CODES_SQL,
+    "invalid_banners": INVALID_BANNERS_SQL,
+    "variable_label_sets": VARIABLE_LABEL_SETS_SQL,
+    "codebook_issues": CODEBOOK_ISSUES_SQL,
+    "long_answers": LONG_ANSWERS_SQL,
+    "exclude_dk_answers": EXCLUDE_DK_ANSWERS_SQL,
 }
 
 
