@@ -314,23 +314,28 @@ FROM grid g JOIN bases b USING (question, banner_id)"""
 BANNER_MEMBERSHIP_SQL = f"""WITH {BANNER_CTES}
 SELECT record, CAST(banner_id AS INTEGER) AS banner_id FROM member"""
 
-def stub_order_sql(questions: tuple[str, ...]) -> str:
-    """Crosstab stub order of the given questions: unlabelled numbers by value, then text by code point."""
+def _stub_order_ctes(questions: tuple[str, ...]) -> str:
     kinds = dict(RESPONSE_QUESTIONS)
     parts = " UNION ALL ".join(
         f"SELECT '{q}' AS question, {kinds[q] != 'text'} AS is_num, {_stub(q, kinds[q])} AS raw FROM responses"
         for q in questions)
-    return f"""WITH {CODEBOOK_CTES},
-long AS ({parts}),
-lab AS (
+    return f"""long_o AS ({parts}),
+lab_o AS (
   SELECT l.question, l.is_num, COALESCE(b.label, l.raw) AS stub, b.label IS NOT NULL AS labelled
-  FROM long l LEFT JOIN labels b ON b.variable = l.question AND b.code = l.raw WHERE l.raw IS NOT NULL
+  FROM long_o l LEFT JOIN labels b ON b.variable = l.question AND b.code = l.raw WHERE l.raw IS NOT NULL
 ),
-stubs AS (SELECT question, stub, bool_or(is_num) AND NOT bool_or(labelled) AS numeric FROM lab GROUP BY question, stub)
-SELECT question, stub,
-       CAST(row_number() OVER (PARTITION BY question ORDER BY CASE WHEN numeric THEN 0 ELSE 1 END,
-            CASE WHEN numeric THEN CAST(stub AS DOUBLE) END NULLS LAST, stub) AS INTEGER) AS stub_no
-FROM stubs"""
+stubs_o AS (SELECT question, stub, bool_or(is_num) AND NOT bool_or(labelled) AS numeric FROM lab_o GROUP BY question, stub),
+ord AS (
+  SELECT question, stub,
+         CAST(row_number() OVER (PARTITION BY question ORDER BY CASE WHEN numeric THEN 0 ELSE 1 END,
+              CASE WHEN numeric THEN CAST(stub AS DOUBLE) END NULLS LAST, stub) AS INTEGER) AS stub_no
+  FROM stubs_o
+)"""
+
+
+def stub_order_sql(questions: tuple[str, ...]) -> str:
+    """Crosstab stub order of the given questions: unlabelled numbers by value, then text by code point."""
+    return f"WITH {CODEBOOK_CTES},\n{_stub_order_ctes(questions)}\nSELECT question, stub, stub_no FROM ord"
 
 
 STUB_ORDER_SORTED_SQL = stub_order_sql(BANNER_QUESTION_LIST)
@@ -401,6 +406,18 @@ LONG_ANSWERS_SQL = f"WITH {LONG_CTE}\nSELECT record, question, stub, num FROM lo
 EXCLUDE_DK_ANSWERS_SQL = (f"WITH {LONG_CTE}\nSELECT record, question, stub FROM long "
                           f"WHERE num IS NULL OR num NOT IN {_DK}")
 
+BANNER_REPORT_SQL = f"""WITH {BANNER_CTES},
+{_stub_order_ctes(BANNER_QUESTION_LIST)}
+SELECT g.question, g.stub, o.stub_no, CAST(g.banner_id AS INTEGER) AS banner_id,
+       CASE WHEN g.banner_id = 0 THEN 'Total' ELSE c.banner END AS banner,
+       g.n, b.base,
+       CASE WHEN b.base > 0 THEN CAST(g.n AS DOUBLE) / b.base * 100 END AS pct,
+       CASE WHEN b.base = 0 THEN '0 (0.0%)'
+            ELSE CAST(g.n AS VARCHAR) || ' (' || printf('%.1f', CAST(g.n AS DOUBLE) / b.base * 100) || '%)' END AS cell,
+       g.question AS table_name
+FROM grid g JOIN bases b USING (question, banner_id) JOIN ord o USING (question, stub)
+LEFT JOIN cuts c ON c.banner_id = g.banner_id"""
+
 BANNER_SUBGROUP_SQL = "SELECT record, uuid, segment FROM responses WHERE segment = 'Retail'"
 
 ORACLE_SQL: dict[str, str] = {
@@ -441,6 +458,7 @@ ORACLE_SQL: dict[str, str] = {
     "codebook_issues": CODEBOOK_ISSUES_SQL,
     "long_answers": LONG_ANSWERS_SQL,
     "exclude_dk_answers": EXCLUDE_DK_ANSWERS_SQL,
+    "banner_report": BANNER_REPORT_SQL,
 }
 
 
