@@ -418,6 +418,29 @@ SELECT g.question, g.stub, o.stub_no, CAST(g.banner_id AS INTEGER) AS banner_id,
 FROM grid g JOIN bases b USING (question, banner_id) JOIN ord o USING (question, stub)
 LEFT JOIN cuts c ON c.banner_id = g.banner_id"""
 
+SCAN_AUTO_SQL = """
+SELECT file_name,
+       CASE WHEN lower(file_name) LIKE '%.csv' THEN 'csv'
+            WHEN lower(file_name) LIKE '%.xlsx' OR lower(file_name) LIKE '%.xls' THEN 'workbook'
+            WHEN lower(file_name) LIKE '%.sav' THEN 'labelled'
+            ELSE 'unsupported' END AS reader
+FROM (SELECT file_name FROM upload_lines UNION SELECT file_name FROM workbook_files)"""
+
+# The response columns need no character replacement, shortening or suffix.
+REPORT_TABLE_NAMES_SQL = (
+    "SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{q}', '{q}')" for i, (q, _) in enumerate(RESPONSE_QUESTIONS, start=1))
+    + ") t(table_no, question, table_name)")
+
+REPORT_CONTENTS_SQL = f"""WITH {RATING_CTES},
+titles AS ({QUESTION_TITLES_SQL}),
+cols AS ({TABULATED_VARIABLES_SQL})
+SELECT CAST(c.col_no AS INTEGER) AS table_no, c.question AS table_name, c.question, t.title
+FROM cols c JOIN titles t USING (question)
+UNION ALL
+SELECT CAST({len(RESPONSE_QUESTIONS) + 1} AS INTEGER), 'Mean_Top2_Bottom2_Summary', NULL, 'Summary'
+WHERE EXISTS (SELECT 1 FROM metrics)"""
+
 BANNER_SUBGROUP_SQL = "SELECT record, uuid, segment FROM responses WHERE segment = 'Retail'"
 
 ORACLE_SQL: dict[str, str] = {
@@ -459,6 +482,9 @@ ORACLE_SQL: dict[str, str] = {
     "long_answers": LONG_ANSWERS_SQL,
     "exclude_dk_answers": EXCLUDE_DK_ANSWERS_SQL,
     "banner_report": BANNER_REPORT_SQL,
+    "scan_auto": SCAN_AUTO_SQL,
+    "report_table_names": REPORT_TABLE_NAMES_SQL,
+    "report_contents": REPORT_CONTENTS_SQL,
 }
 
 

@@ -234,15 +234,22 @@ def answers_in_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_dk_answers(s.responses, s.questions)
 
 
+PREVIEW_COLUMNS = ("record", "uuid", "date", "sat", "nps", "comment")
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
-                 columns: Sequence[str] = ("record", "uuid", "date", "sat", "nps", "comment")) -> DataFrame:
-    """The first ``n`` response rows in stored order, numbered by row_pos."""
+                 columns: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
+    """The first ``n`` response rows in stored order, numbered by row_pos.
+
+    Shows the listed columns the table has, in the listed order.
+    """
     df = read_table(spark, data_dir, "responses", with_position=True)
+    shown = [c for c in columns if c in df.columns]
     # A top-n over the stored order: each task keeps its first n rows, the
     # driver merges at most n per task, and only n rows are numbered.
     top = df.orderBy("_pos").limit(n)
     numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy("_pos")))
-    return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *columns)
+    return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *shown)
 
 
 def preview_tables(spark: SparkSession, data_dir: str, tables: int = 5, rows: int = 20) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from surveytab.plans import crosstabs, labelled, ratings, tables
+from surveytab.plans import crosstabs, delivery, labelled, ratings, tables
 from surveytab.plans.oracle import ORACLE_SQL, RESPONSE_QUESTIONS, stub_order_sql
 
 JOBS = {
@@ -50,6 +50,9 @@ JOBS = {
     "long_answers": tables.long_form,
     "exclude_dk_answers": tables.answers_in_base,
     "banner_report": crosstabs.report,
+    "scan_auto": delivery.scan_auto,
+    "report_table_names": tables.report_table_names,
+    "report_contents": tables.report_contents,
 }
 
 
@@ -62,7 +65,7 @@ def _norm(v):
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for t in ["responses", "codebook_rows", "banner_rows", "question_texts"]:
+    for t in ["responses", "codebook_rows", "banner_rows", "question_texts", "upload_lines", "workbook_files"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
     return con
 

@@ -174,3 +174,13 @@ def test_large_codebooks_are_joined_not_inlined(spark, tiny, monkeypatch):
     labels = rows_of(crosstabs.labelled_responses(spark, tiny), "record", "gender", "sat")
     monkeypatch.setattr(codebook, "MAX_INLINE_LABELS", 100_000)
     assert labels == rows_of(crosstabs.labelled_responses(spark, tiny), "record", "gender", "sat")
+
+
+def test_previews(spark, tiny):
+    rows = tables.preview_rows(spark, tiny).collect()
+    assert [(r["row_pos"], r["record"]) for r in rows] == [(i, i) for i in range(1, 9)]
+    assert rows[0]["sat"] == 5 and rows[7]["sat"] is None
+    preview = tables.preview_tables(spark, tiny, tables=2, rows=3).collect()
+    # gender has stubs 1, 2 and a missing answer; aware's 99 is a DK code, leaving 1 and 2.
+    assert sorted((r["table_no"], r["stub_no"]) for r in preview) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+    assert {r["question"] for r in preview} == {"gender", "aware"}
