@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveytab.llm.tables import table
+from surveytab.llm.tables import stored, table
 
 #: Bytes of distinct text that a task holds at once.
 TABLE_BYTES = 64 << 20
@@ -150,3 +150,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat an earlier text exactly, and which copy stays."""
     return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay: one of each group of equal texts.
+
+    A row that repeats both id and text of another is a copy too.
+    """
+    found = exact_duplicates(docs, id_col, text_col)
+    found = stored(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"), "kept"), "copies")
+    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
+    repeated = found.groupBy("_id").count().where("count > 1").select("_id")
+    single = docs.join(found.where("not kept").select("_id").union(repeated), same_id, "left_anti")
+    # The few ids that are not unique are told apart by their texts.
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), capitals, capitals.lower())
+    others = docs.join(repeated, same_id, "left_semi").withColumn("_text", F.sha2(text, 256))
+    others = others.join(found.where("kept"), same_id & (F.col("_text") == F.col("_sha256")), "left_semi")
+    return single.unionByName(others.dropDuplicates([id_col, "_text"]).drop("_text"))

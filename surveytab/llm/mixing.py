@@ -69,3 +69,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     plan = mix(table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it."""
+    copies = mix(docs, seed, id_col, text_col, source_col).groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = docs.join(copies.where("_copies > 0"), F.col(id_col).eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)

@@ -176,3 +176,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs, and which one stays."""
     return near_duplicates(table(spark, data_dir, "documents"), words=2)
+
+
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay: those of one document of each component."""
+    found = near_duplicates(docs, words, percent, id_col, text_col)
+    return docs.join(found.where("not kept").select(id_col), id_col, "left_anti").select(*docs.columns)
