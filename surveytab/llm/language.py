@@ -114,7 +114,8 @@ def learn(docs: DataFrame, examples: int = EXAMPLES) -> Network | None:
     counts = known.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("id", F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.char_length("text") - WINDOW, F.lit(1))) + 1
-    rows = (known.join(counts, "lang").where(draw * F.col("count") < examples).orderBy("id")
+    # One row per language, as many as the network has outputs.
+    rows = (known.join(F.broadcast(counts), "lang").where(draw * F.col("count") < examples).orderBy("id")
             .select("lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text")).toPandas())
     if rows.empty:
         return None
