@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.llm.tables import WORD, table
@@ -23,18 +23,14 @@ WINDOW = 8
 SAMPLE_ROWS = 1000
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return part / F.greatest(whole, F.lit(1))
-
-
 #: What each rule rejects, in terms of ``text``, ``words`` and the counts of :func:`counted`.
-RULES: dict[str, Column] = {
-    "symbols": _share(F.col("n_symbols"), F.col("n_words")) > 0.3,
-    "word length": ~_share(F.col("word_chars"), F.col("n_words")).between(2, 20),
-    "repeated lines": _share(F.col("n_dup_lines"), F.regexp_count("text", F.lit("\n")) + 1) > 0.3,
-    "capitals": _share(F.regexp_count("text", F.lit(r"\p{Lu}")), F.col("word_chars")) > 0.5,
-    "few letters": _share(F.regexp_count("text", F.lit(r"\p{L}")), F.col("word_chars")) < 0.5,
-    "stuttering": _share(F.regexp_count("text", F.lit(rf"(?<!\S)(\S+)(?=\s+\1(?!\S))")), F.col("n_words")) > 0.2,
+RULES = {
+    "symbols": "n_symbols > 0.3 * n_words",
+    "word length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
+    "repeated lines": r"n_dup_lines > 0.3 * (regexp_count(text, '\n') + 1)",
+    "capitals": r"regexp_count(text, r'\p{Lu}') > 0.5 * word_chars",
+    "few letters": r"regexp_count(text, r'\p{L}') < 0.5 * word_chars",
+    "stuttering": r"regexp_count(text, r'(?<!\S)(\S+)(?=\s+\1(?!\S))') > 0.2 * n_words",
 }
 
 
@@ -70,16 +66,16 @@ def counted(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def by_rejection_per_cost(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+def by_rejection_per_cost(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     """The names of ``rules``, those first that reject most documents of ``sample`` per second."""
     sample = sample.cache()
     documents = sample.count()
 
-    def measured(rule: Column) -> tuple[int, float]:
+    def measured(rule: str) -> tuple[int, float]:
         begun = time.perf_counter()
         return sample.where(rule).count(), time.perf_counter() - begun
 
-    idle = min(measured(F.col("n_words") < 0)[1] for _ in range(2))
+    idle = min(measured("n_words < 0")[1] for _ in range(2))
     gain = {}
     for name, rule in rules.items():
         rejected, seconds = min((measured(rule) for _ in range(2)), key=lambda x: x[1])
@@ -88,7 +84,7 @@ def by_rejection_per_cost(sample: DataFrame, rules: dict[str, Column]) -> list[s
     return sorted(rules, key=gain.get, reverse=True)
 
 
-def judged(docs: DataFrame, rules: dict[str, Column] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judged(docs: DataFrame, rules: dict[str, str] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, the counts, ``base_failed``, ``kept`` and ``rejected_by``.
 
     Documents with fewer than 20 words, or with over 30 % of them in repeated
@@ -100,7 +96,7 @@ def judged(docs: DataFrame, rules: dict[str, Column] = RULES, id_col: str = "doc
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     verdict = F.when(F.col("base_failed"), F.lit("base"))
     for name in order:
-        verdict = verdict.when(rules[name], F.lit(name))
+        verdict = verdict.when(F.expr(rules[name]), F.lit(name))
     return (counts.withColumn("base_failed", failed).withColumn("rejected_by", verdict)
             .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     F.isnull("rejected_by").alias("kept"), "rejected_by"))
