@@ -31,17 +31,21 @@ NEIGHBOURS = 15
 #: Weight of the examples without any term in every vote.
 PRIOR = 0.5
 BLOCK = 64
+#: Words whose terms a task remembers.
+WORDS_SEEN = 200_000
 TOXIC_SCORE = 0.3
 
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
 
-def terms(text: str) -> Iterator[tuple[str, int]]:
-    """Words of four letters or more and their first four and five letters, each with a count."""
-    for word, n in Counter(_WORD.findall(text.lower())).items():
-        yield word, n
-        yield f"{word[:4]}-", n
-        yield f"{word[:5]}-", n
+def words(text: str) -> Counter[str]:
+    """The words of four letters or more, in lower case, with their counts."""
+    return Counter(_WORD.findall(text.lower()))
+
+
+def terms(word: str) -> tuple[str, str, str]:
+    """A word, its first four and its first five letters."""
+    return word, f"{word[:4]}-", f"{word[:5]}-"
 
 
 class Index(NamedTuple):
@@ -117,7 +121,7 @@ def _telling(labelled: DataFrame) -> list[str]:
         found = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                found[toxic].update({term for term, _ in terms(text.as_py() or "")})
+                found[toxic].update({term for word in words(text.as_py() or "") for term in terms(word)})
         names = [*(found[0].keys() | found[1].keys())]
         for i in range(0, len(names), 100_000):
             part = names[i:i + 100_000]
@@ -137,14 +141,19 @@ def _vectors(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = places.value
+        seen: dict[str, tuple[int, ...]] = {}
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 found = Counter()
-                for term, n in terms(text.as_py() or ""):
-                    if term in known:
-                        found[known[term]] += n
+                for word, n in words(text.as_py() or "").items():
+                    if word not in seen:
+                        seen[word] = tuple(known[term] for term in terms(word) if term in known)
+                    for place in seen[word]:
+                        found[place] += n
                 rows.append(sorted(found.items()))
+                if len(seen) > WORDS_SEEN:
+                    seen.clear()
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([[t for t, _ in x] for x in rows], kind), pa.array([[n for _, n in x] for x in rows], kind)],
