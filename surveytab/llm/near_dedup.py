@@ -5,12 +5,15 @@
    sample flips one bit. The bits in which two bitmaps differ tell how similar
    two similar sets are.
 2. Documents with equal sets are one from here on.
-3. Documents that agree on a band of the MinHash are candidates. Each is
-   compared with the first and the last document of its band, not with all, so
-   the work grows with the documents and not with the square of a group.
-4. What the odd sketches leave of the candidates is confirmed on the full sets.
-5. Only where a band still holds documents of several groups are these
-   compared with one another, and the groups are joined again.
+3. Documents that agree on a band of the MinHash are candidates. The smallest
+   is the centre of the band, and each is compared with its centres only, so the
+   work grows with the documents and not with the square of a group.
+4. What is left are links between documents of which at least one is not linked
+   with their common centre. Two such documents are similar only if they differ
+   from the centre in the same shingles, so a join on the rarest of these
+   differences finds them (:func:`across`).
+5. Odd sketches drop hopeless candidates, full sets confirm the others, and
+   linked documents form components.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from surveytab.llm.components import components
 from surveytab.llm.tables import stored, table
@@ -55,47 +59,49 @@ def minhash(items: np.ndarray) -> np.ndarray:
     return sample
 
 
-_PLACES = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(52)
-
-
-def band_keys(sample: np.ndarray) -> np.ndarray:
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in sample.reshape(BANDS, ROWS).T:
+def band_keys(samples: np.ndarray) -> np.ndarray:
+    """A hash of each band of each sample (one per row)."""
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(samples), BANDS))
+    for column in np.moveaxis(samples.reshape(-1, BANDS, ROWS), 2, 0):
         keys = mixed(keys + column)
     return keys
 
 
-def odd_sketch(sample: np.ndarray) -> np.ndarray:
-    """A bitmap in which the samples that fall on a bit are odd in number where it is set."""
-    bits = mixed(sample ^ _PLACES) % np.uint64(64 * SKETCH_WORDS)
-    odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64)
+def odd_sketches(samples: np.ndarray) -> np.ndarray:
+    """For each sample a bitmap in which those bits are set that an odd number of its values fall on."""
+    bits = 64 * SKETCH_WORDS
+    own = np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(50)
+    places = (mixed(samples ^ own) % np.uint64(bits)).astype(np.int64) + np.arange(len(samples))[:, None] * bits
+    odd = np.bincount(places.ravel(), minlength=len(samples) * bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(-1, SKETCH_WORDS)
+
+
+def _lists(rows: np.ndarray, places: pa.Array) -> pa.Array:
+    """The rows as lists of longs, at the given places; null where there is none."""
+    ends = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(rows.ravel().view(np.int64))).take(places)
 
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, items in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), size)):
-                if not len(items):
-                    rows.append((key, 0, None, None, None))
-                    continue
-                sample = minhash(items)
-                same = np.array([np.bitwise_xor.reduce(items), np.add.reduce(mixed(items)), len(items)], np.uint64)
-                rows.append((key, len(items), same.tobytes(), band_keys(sample).view(np.int64), odd_sketch(sample).view(np.int64)))
-            if rows:
-                types = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", "n_shingles", "same", "bands", "odd"])
+            counts, same, samples = [], [], []
+            for items in shingle_sets(batch.column("text"), size):
+                counts.append(len(items))
+                if len(items):
+                    same.append(np.array([np.bitwise_xor.reduce(items), np.add.reduce(mixed(items)), len(items)], np.uint64).tobytes())
+                    samples.append(minhash(items))
+            samples = np.array(samples, np.uint64).reshape(-1, SAMPLES)
+            some = np.array(counts, np.int64) > 0
+            places = pa.array(np.cumsum(some) - 1, mask=~some)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(same, pa.binary()).take(places),
+                 _lists(band_keys(samples), places), _lists(odd_sketches(samples), places)],
+                ["id", "n_shingles", "same", "bands", "odd"])
 
     return run
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, SKETCH_WORDS)),
-               F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
-
-
 def most_bits(percent: int) -> int:
     """Bits in which the odd sketches of sets with at least this similarity differ at most."""
     bits, share = 64 * SKETCH_WORDS, percent / 100
@@ -105,29 +111,70 @@ def most_bits(percent: int) -> int:
     return int(mean + SKETCH_MARGIN * spread)
 
 
-def _maybe(percent: int) -> Column:
-    """Whether sizes and odd sketches of two documents (``x`` and ``y``) allow the similarity."""
-    return (F.least("x_n", "y_n") * 100 >= F.greatest("x_n", "y_n") * percent) & (_differing_bits("x_odd", "y_odd") <= most_bits(percent))
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with ``possible``: whether sizes and odd sketches of ``x`` and ``y`` allow the similarity."""
+    for end in "xy":
+        pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_n"), F.col("odd").alias(f"{end}_odd")), end)
+    differing = sum((F.bit_count(F.col("x_odd")[i].bitwiseXOR(F.col("y_odd")[i])) for i in range(1, SKETCH_WORDS)),
+                    F.bit_count(F.col("x_odd")[0].bitwiseXOR(F.col("y_odd")[0])))
+    near = F.least("x_n", "y_n") * 100 >= F.greatest("x_n", "y_n") * percent
+    return pairs.withColumn("possible", near & (differing <= most_bits(percent))).drop("x_odd", "y_odd")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``x``, ``y`` whose full sets are similar enough, as edges ``a``, ``b``."""
+def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``x`` and ``y`` of the pairs, whether their full sets are ``linked``, and the shingles that only one has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, last = None, None
         for batch in batches:
-            linked = []
+            linked, differences = [], []
             for items, other in zip(shingle_sets(batch.column("x_text"), size), batch.column("y_text")):
                 if last_text is None or other != last_text:
                     last_text, last = other, next(shingle_sets(pa.array([other.as_py()]), size))
-                common = len(np.intersect1d(items, last, assume_unique=True))
-                linked.append(100 * common >= percent * (len(items) + len(last) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                differences.append(np.setxor1d(items, last, assume_unique=True).view(np.int64))
+                both, either = len(items) + len(last) - len(differences[-1]), len(items) + len(last) + len(differences[-1])
+                linked.append(100 * both >= percent * either)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("x"), batch.column("y"), pa.array(linked, pa.bool_()), pa.array(differences, pa.list_(pa.int64()))],
+                ["x", "y", "linked", "differences"])
 
     pairs = stored(pairs, "candidates")
-    named = stored(texts.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi"), "candidate-texts")
-    both = (pairs.join(named.select(F.col("id").alias("x"), F.col("text").alias("x_text")), "x")
-            .join(named.select(F.col("id").alias("y"), F.col("text").alias("y_text")), "y"))
-    return both.select("x", "y", "x_text", "y_text").mapInArrow(run, "a long, b long")
+    wanted = stored(texts.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
+                    .dropDuplicates(["id"]), "candidate-texts")
+    for end in "xy":
+        pairs = pairs.join(wanted.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
+    return pairs.select("x", "y", "x_text", "y_text").mapInArrow(run, "x long, y long, linked boolean, differences array<long>")
+
+
+def across(balls: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``x``, ``y`` for links that don't go through a common centre.
+
+    ``balls`` has each document ``x`` with its centre ``y``, their numbers of
+    shingles ``x_n`` and ``y_n``, whether they are ``linked``, their
+    ``differences`` and the ``group`` of ``x``.
+
+    Sets of n and m shingles are similar enough if they differ in at most
+    ``s * (n + m)``. Two sets with d and e differences from the centre then have
+    ``(d + e - s * (n + m)) / 2`` of these in common, which is above 0 if one of
+    them is not linked with the centre. Order the differences of both by rarity:
+    at the first common one, at least that many must still be left in either.
+    """
+    s = (100 - percent) / (100 + percent)
+    open_balls = balls.where("not linked").select("y").distinct()
+    rows = stored(balls.join(open_balls, "y", "left_semi").select(
+        "x", "y", "group", "linked", "x_n", F.size("differences").alias("d"),
+        # What is left at least in a set whose partner is far from the centre.
+        ((F.size("differences") + s * (F.col("y_n") - F.col("x_n"))) / 2).alias("least"),
+        F.explode("differences").alias("shingle")), "differences")
+    common = rows.groupBy("y", "shingle").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("y", "x").orderBy("n", "shingle"))
+    rows = rows.join(common, ["y", "shingle"]).withColumn("left", F.col("d") - rank + 1).where("n > 1")
+    rows = stored(rows.select("y", "shingle", "x", "group", "linked", "x_n", "d", "left", "least"), "rare-differences")
+    a, b = (rows.select(*(F.col(c).alias(f"{end}_{c}") for c in rows.columns)) for end in "ab")
+    needed = (F.col("a_d") + F.col("b_d") - s * (F.col("a_x_n") + F.col("b_x_n"))) / 2 - 1e-6
+    return a.where("a_left >= a_least - 1e-6").join(b.where("not b_linked"), (
+        F.col("a_y") == F.col("b_y")) & (F.col("a_shingle") == F.col("b_shingle")) & (F.col("a_group") != F.col("b_group"))
+        & (F.least("a_left", "b_left") >= needed)).select(
+        F.greatest("a_x", "b_x").alias("x"), F.least("a_x", "b_x").alias("y")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -146,25 +193,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     alone = stored(sketches.join(firsts, (F.col("id") == F.col("first")) & (F.col("same") == F.col("set")), "left_semi")
                    .dropDuplicates(["id"]).select("id", "n_shingles", "bands", "odd"), "distinct")
     banded = alone.select("id", F.explode("bands").alias("band"))
-    x, y = (alone.select(F.col("id").alias(s), F.col("n_shingles").alias(f"{s}_n"), F.col("odd").alias(f"{s}_odd")) for s in "xy")
-
-    ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = stored(banded.join(ends, "band"), "bands")
-    pairs = (shared.select(F.col("id").alias("x"), F.explode(F.array("low", "high")).alias("y")).where("x <> y")
-             .select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct())
-    pairs = pairs.join(x, "x").join(y, "y").where(_maybe(percent)).select("x", "y")
-    edges = stored(_confirmed(pairs, texts, words, percent), "links")
+    centres = banded.groupBy("band").agg(F.min("id").alias("y"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(centres, "band").where("id <> y").select(F.col("id").alias("x"), "y").distinct()
+    pairs = stored(_possible(pairs, alone, percent), "pairs")
+    # What surely isn't linked with its centre may be linked with others around it.
+    crowded = pairs.groupBy("y").count().where("count > 1")
+    pairs = pairs.where("possible").unionByName(pairs.where("not possible").join(crowded.select("y"), "y", "left_semi"))
+    compared = stored(_compared(pairs.select("x", "y"), texts, words, percent), "compared")
+    edges = compared.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     groups = components(edges)
 
-    labelled = shared.select("band", "id").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    mixed_bands = labelled.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = stored(labelled.join(mixed_bands, "band", "left_semi").select("band", "id", "group")
-                  .join(alone.select("id", "n_shingles", "odd"), "id"), "open-bands")
-    a, b = (rest.select("band", F.col("group").alias(f"{s}_group"), F.col("id").alias(s), F.col("n_shingles").alias(f"{s}_n"),
-                        F.col("odd").alias(f"{s}_odd")) for s in "xy")
-    across = a.join(b.withColumnRenamed("band", "y_band"),
-                    (F.col("band") == F.col("y_band")) & (F.col("x_group") > F.col("y_group")) & _maybe(percent)).select("x", "y").distinct()
-    groups = components(edges.union(_confirmed(across, texts, words, percent)))
+    balls = (compared.join(pairs.select("x", "y", "x_n", "y_n"), ["x", "y"]).join(groups.withColumnRenamed("id", "x"), "x", "left")
+             .withColumn("group", F.coalesce("component", "x")))
+    rest = _possible(across(balls, percent), alone, percent).where("possible").select("x", "y")
+    found = _compared(rest, texts, words, percent).where("linked").select("x", "y")
+    groups = components(edges.union(found))
 
     named = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "set", F.coalesce("component", "first").alias("component_id"))
