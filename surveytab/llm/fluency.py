@@ -6,7 +6,8 @@ times the word's own share of the corpus. The logarithms are summed per
 document.
 
 1. Words are counted over the whole corpus. The most frequent get a number of
-   16 bits; all others count as one unknown word.
+   16 bits, down to the last count whose words all fit; all others count as one
+   unknown word.
 2. Pairs are counted where they are read, dealt out by their hash and summed:
    a table of counts in buckets.
 3. The documents' pairs are dealt out by the same hash and joined with the
@@ -34,7 +35,7 @@ LEAST_COUNT = 2
 #: Share of all pairs from which a pair is looked up where it is read.
 FREQUENT = 1e-5
 #: Pairs in a bucket, about.
-BUCKET_PAIRS = 4_000_000
+BUCKET_PAIRS = 2_000_000
 
 
 class Words(NamedTuple):
@@ -67,11 +68,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def known_words(texts: DataFrame) -> Words:
     counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    most = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    fitting = sizes[sizes["words"].cumsum() <= VOCABULARY]
+    most = counts.where(F.col("n") >= int(fitting["n"].min()) if len(fitting) else F.lit(False)).toPandas()
     hashes, n = most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
-    return Words(hashes[order], np.append(n[order], total - n.sum()))
+    return Words(hashes[order], np.append(n[order], int((sizes["n"] * sizes["words"]).sum()) - n.sum()))
 
 
 def _pairs(words: Words, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,35 +160,38 @@ def log_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 sums[sizes > 0] += words.alone(numbers[first[:-1][sizes > 0]])
                 pairs, text = pairs[~known], text[~known]
                 # What is known already travels with the texts' first bucket.
-                out = [(int(ids[0]) % buckets, ids.tobytes(), np.zeros(len(ids), "<u4").tobytes(), b"", sums.tobytes(), sizes.astype("<i8").tobytes())]
+                chunk = int(ids[0])
+                out = [(chunk % buckets, chunk, ids.tobytes(), np.zeros(len(ids), "<u4").tobytes(), b"", sums.tobytes(), sizes.astype("<i8").tobytes())]
                 for bucket, at in _by_bucket(pairs, buckets) if len(pairs) else ():
                     texts_in, each = np.unique(text[at], return_counts=True)
-                    out.append((bucket, ids[texts_in].tobytes(), each.astype("<u4").tobytes(), pairs[at].tobytes(), None, None))
-                kinds = pa.int64(), *[pa.binary()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "ids", "each", "pairs", "sums", "sizes"])
+                    out.append((bucket, chunk, ids[texts_in].tobytes(), each.astype("<u4").tobytes(), pairs[at].tobytes(), None, None))
+                kinds = pa.int64(), pa.int64(), *[pa.binary()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "chunk", "ids", "each", "pairs", "sums", "sizes"])
 
     def look_up(dealt: pa.Table, counts: pa.Table) -> pa.Table:
         words = shared.value[0]
         pairs, n = _joined(counts["pairs"], "<u4"), _joined(counts["counts"], "<i8")
         scores = words.scores(pairs, n)
-        ids, sums, sizes = [], [], []
+        found = []
         for row in range(len(dealt)):
-            _, keys, each, wanted, known, size = (dealt[c][row].as_py() for c in dealt.column_names)
-            ids.append(np.frombuffer(keys, "<i8"))
-            if known is not None:
-                sums.append(np.frombuffer(known, "<f8"))
-                sizes.append(np.frombuffer(size, "<i8"))
-                continue
-            each = np.frombuffer(each, "<u4").astype(np.int64)
-            found = scores[np.searchsorted(pairs, np.frombuffer(wanted, "<u4"))]
-            sums.append(np.add.reduceat(found, np.cumsum(each) - each))
-            sizes.append(np.zeros_like(each))
-        ids, place = np.unique(np.concatenate([*ids, np.zeros(0, np.int64)]), return_inverse=True)
-        return pa.table({"id": ids, "n_words": np.bincount(place, np.concatenate([*sizes, np.zeros(0)]), len(ids)).astype(np.int64),
-                         "log_score": np.bincount(place, np.concatenate([*sums, np.zeros(0)]), len(ids))})
-
-    dealt = texts.mapInArrow(deal, "bucket long, ids binary, each binary, pairs binary, sums binary, sizes binary")
-    partial = dealt.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(look_up, "id long, n_words long, log_score double")
+            _, chunk, ids, each, wanted, sums, sizes = (dealt[c][row].as_py() for c in dealt.column_names)
+            if sums is None:
+                each = np.frombuffer(each, "<u4").astype(np.int64)
+                sums = np.add.reduceat(scores[np.searchsorted(pairs, np.frombuffer(wanted, "<u4"))], np.cumsum(each) - each).tobytes()
+                sizes = np.zeros_like(each).tobytes()
+            found.append((chunk, ids, sums, sizes))
+        kinds = pa.int64(), pa.binary(), pa.binary(), pa.binary()
+        return pa.table([pa.array([row[i] for row in found], t) for i, t in enumerate(kinds)], ["chunk", "ids", "sums", "sizes"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        ids, place = np.unique(_joined(rows["ids"], "<i8"), return_inverse=True)
+        return pa.table({"id": ids, "n_words": np.bincount(place, _joined(rows["sizes"], "<i8"), len(ids)).astype(np.int64),
+                         "log_score": np.bincount(place, _joined(rows["sums"], "<f8"), len(ids))})
+
+    dealt = texts.mapInArrow(deal, "bucket long, chunk long, ids binary, each binary, pairs binary, sums binary, sizes binary")
+    # Sums travel back packed by the texts that were read together, not document by document.
+    looked_up = dealt.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(look_up, "chunk long, ids binary, sums binary, sizes binary")
+    partial = looked_up.groupBy("chunk").applyInArrow(add_up, "id long, n_words long, log_score double")
     found = partial.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return found.select(F.col("id").alias(id_col), "n_words", "log_score",
                         F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("log_score_per_word"))
