@@ -25,17 +25,16 @@ from surveytab.functions import (
     stub_text,
 )
 from surveytab.operators.labels import label_hit, labelled_text
-from surveytab.sources.tables import position_key
+from surveytab.sources.tables import data_columns, position_key
 
 
 def question_columns(df: DataFrame, system: Iterable[str] = SYSTEM_VARIABLES) -> list[str]:
     """Columns a total report tabulates: all but system variables (case-insensitive), in order.
 
-    Helper columns whose names start with '_' (stored position) are never questions.
+    Columns that a reader added (the stored position) are never questions.
     """
     sys_names = {s.lower() for s in system}
-    return [c for c in df.columns if c.lower() not in sys_names and not c.startswith("_")]
-
+    return [c for c in data_columns(df) if c.lower() not in sys_names]
 
 
 def answer_struct(df: DataFrame, question: str, maps: Mapping[str, Mapping[str, str]] | None = None) -> Column:

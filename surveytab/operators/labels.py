@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveytab.functions import col_of, stub_text
+from surveytab.sources.tables import LABEL_COL
 
 
 def map_literal(mapping: Mapping[str, str]) -> Column:
@@ -44,7 +45,7 @@ class RowLabels:
 
 
 class JoinedLabels:
-    """Labels joined onto the rows as one ``_label_<column>`` column per labelled column.
+    """Labels joined onto the rows as one label column per labelled column.
 
     The path for codebooks too large to inline as map literals: each labelled
     column gets a left join with its codes. Spark picks a broadcast or a
@@ -57,7 +58,7 @@ class JoinedLabels:
 
     @staticmethod
     def column(name: str) -> str:
-        return f"_label_{name}"
+        return LABEL_COL + name
 
 
 def join_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, JoinedLabels]:

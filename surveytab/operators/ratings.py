@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -54,12 +54,20 @@ def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str]
     return long.groupBy(*group, "question", "num").agg(F.count(F.lit(1)).alias("n"))
 
 
+def toward_zero(value: Column) -> Column:
+    """A double without its fraction; unlike a cast, it takes values beyond the range of a long."""
+    whole = value - value % 1
+    return F.when(F.abs(value) < 2.0**52, whole).otherwise(value)
+
+
 def rating_metrics(hist: DataFrame, keys: Sequence[str],
                    dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
     """Metrics per ``keys`` from a value histogram (keys..., num, n).
 
     Output: keys..., base, mean, sd, lo, hi, top2_pct, bottom2_pct, nps. A key
-    with no valid answers keeps its row with every metric NULL.
+    with no valid answers keeps its row with every metric NULL. The windows
+    hold all values of a key, so ``hist`` should hold ratings only: these have
+    at most 11 values.
     """
     num = F.col("num")
     # Only values somebody gave count: a grouped histogram may hold zero counts,
@@ -72,8 +80,8 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str],
          .withColumn("_mean", F.when(F.col("_base") > 0,
                                      F.sum(F.col("_a") * F.coalesce(F.col("_v"), F.lit(0.0))).over(w)
                                      / F.col("_base")))
-         .withColumn("_lo", F.min("_v").over(w).cast("long"))
-         .withColumn("_hi", F.max("_v").over(w).cast("long")))
+         .withColumn("_lo", toward_zero(F.min("_v").over(w)))
+         .withColumn("_hi", toward_zero(F.max("_v").over(w))))
     v = F.col("_v")
     a = F.col("_a")
     agg = h.groupBy(*keys).agg(
@@ -95,7 +103,7 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str],
         F.when(has, base).cast("long").alias("base"),
         F.when(has, round_half_even(F.col("_mean"), 2)).alias("mean"),
         F.when(has, round_half_even(F.sqrt(F.col("_ss") / base), 2)).alias("sd"),
-        "lo", "hi",
+        F.col("lo").try_cast("long").alias("lo"), F.col("hi").try_cast("long").alias("hi"),
         F.when(has, round_half_even(percent(F.col("_top"), base), 1)).alias("top2_pct"),
         F.when(has, round_half_even(percent(F.col("_bottom"), base), 1)).alias("bottom2_pct"),
         F.when(has & nps_scale, round_half_even(percent(F.col("_prom") - F.col("_detr"), base), 1)).alias("nps"),

@@ -26,7 +26,7 @@ from surveytab.plans.tables import write_total_report
 from surveytab.sources import csv_lines as C
 from surveytab.sources import workbook as W
 from surveytab.sources.sinks import write_and_read
-from surveytab.sources.tables import read_table, with_position_key
+from surveytab.sources.tables import FILE_COL, ROW_COL, read_table, with_position_key
 
 # The declared layout of the 'Raw Data' sheet of wave workbooks.
 WAVE_SCHEMA = T.StructType([
@@ -77,8 +77,7 @@ def parsed_csv(spark: SparkSession, data_dir: str, write_quarantine: bool = True
     The parsed table is written once, so the reports built on it read typed
     rows instead of parsing the lines again for every step.
     """
-    rows, quarantine = C.scan_csv_lines(read_table(spark, data_dir, "upload_lines", spread=True),
-                                        keep_parsed=True)
+    rows, quarantine = C.scan_csv_lines(read_table(spark, data_dir, "upload_lines", spread=True))
     if write_quarantine:
         write_and_read(quarantine, "csv-quarantine", partition_by=None)
     return write_and_read(rows, "csv-rows", partition_by=None)
@@ -92,7 +91,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _positioned(rows: DataFrame, file_col: str, row_col: str) -> DataFrame:
     """Rows with their delivery order as the stored position (file, then line or row)."""
     data = [c for c in rows.columns if c not in (file_col, row_col)]
-    renamed = rows.select(F.col(file_col).alias("_file"), F.col(row_col).alias("_row"), *data)
+    renamed = rows.select(F.col(file_col).alias(FILE_COL), F.col(row_col).alias(ROW_COL), *data)
     return with_position_key(renamed)
 
 

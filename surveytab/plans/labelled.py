@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, clean_title, parse_number
 from surveytab.operators import codebook as CB
-from surveytab.operators.answers import answer_histogram
+from surveytab.operators.answers import answer_histogram, shared
 from surveytab.operators.crosstab import table_names
 from surveytab.operators.frequency import frequency_rows
 from surveytab.plans.study import Study
-from surveytab.plans.tables import SUMMARY_TABLE, positioned
+from surveytab.plans.tables import SUMMARY_TABLE, contents, positioned
 from surveytab.session import new_work_dir, small_frame
 from surveytab.sources import labelled as L
 from surveytab.sources.sinks import write_and_read
+from surveytab.sources.tables import read_table
 
 
 def codebook_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,6 @@ def labelled_responses(s: Study, case_insensitive_sets: bool) -> DataFrame:
     else:
         rows = s.codebook.where(F.col("variable").isin(*s.columns)).collect()
         key = "variable"
-    if len(rows) > CB.MAX_INLINE_LABELS:
-        raise CB.LabelSetTooLarge(len(rows))
     value_labels: dict[str, dict[str, str | None]] = {}
     for r in rows:
         value_labels.setdefault(r[key], {})[r["code"]] = r["label"]
@@ -86,7 +85,8 @@ def labelled_responses(s: Study, case_insensitive_sets: bool) -> DataFrame:
 
 def scan_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the responses with their labels as a labelled dataset and list the labels read back."""
-    s = Study(spark, data_dir)
+    # Rows are written in their stored order, whatever the size of the table.
+    s = Study(spark, data_dir, responses=read_table(spark, data_dir, "responses"))
     labelled = labelled_responses(s, case_insensitive_sets=False)
     path = L.write_labelled(labelled, new_work_dir(spark, "labelled-dataset"))
     back, _, _ = L.scan_labelled(spark, path)
@@ -102,7 +102,7 @@ def labelled_total_report(spark: SparkSession, data_dir: str, write: bool = True
     s = positioned(spark, data_dir)
     df = labelled_responses(s, case_insensitive_sets=True)
     questions = s.questions
-    hist = answer_histogram(df, questions, with_first_seen=True)
+    hist = shared(answer_histogram(df, questions, with_first_seen=True))
     freq = frequency_rows(hist, DEFAULT_DK_CODES, 1)
 
     value_labels = L.value_labels_of(df)
@@ -123,9 +123,10 @@ def labelled_total_report(spark: SparkSession, data_dir: str, write: bool = True
         return rows
     out = write_and_read(rows, "labelled-total-report-frequencies")
     from surveytab.plans.ratings import summary_rows
-    write_and_read(summary_rows(Study(spark, data_dir)).withColumn("table_name", F.lit(SUMMARY_TABLE)),
-                   "labelled-total-report-summary")
-    write_and_read(meta, "labelled-total-report-contents", partition_by=None)
+    titles = meta.select("table_no", "question", "title")
+    summary = write_and_read(summary_rows(s, answer_hist=hist, titles=titles).withColumn("table_name", F.lit(SUMMARY_TABLE)),
+                             "labelled-total-report-summary")
+    write_and_read(contents(s, questions, len(summary.take(1)) > 0, meta=meta), "labelled-total-report-contents", partition_by=None)
     return out
 
 
@@ -156,7 +157,7 @@ def lenient_stub_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed_stub = F.regexp_replace(stub, r"^\s+|\s+$", "")
     num = parse_number(stub)
     keys = {"_l1": trimmed_stub,
-            "_l2": F.when(num.isNotNull(), num.cast("long").cast("string")),
+            "_l2": num.try_cast("long").cast("string"),
             "_l3": F.lower(trimmed_stub)}
     tables = {"_l1": lookup(F.col("code"), "_l1", F.max_by),
               "_l2": lookup(F.col("code"), "_l2", F.max_by),

@@ -32,6 +32,11 @@ def detected(hist: DataFrame, group: Sequence[str] = ()) -> DataFrame:
             .select("question"))
 
 
+def of_ratings(hist: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of a histogram that belong to ratings (one row per question column at most)."""
+    return hist.join(F.broadcast(ratings), "question", "left_semi")
+
+
 def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[str] = (),
                     extra: Sequence[Column] = (), explode_group: Column | None = None,
                     dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
@@ -51,8 +56,7 @@ def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[st
         ratings = detected(whole.drop(group[0]))
     else:
         ratings = detected(hist, group)
-    metrics = R.rating_metrics(hist, [*group, "question"], dk_codes)
-    return metrics.join(F.broadcast(ratings), "question", "left_semi")
+    return R.rating_metrics(of_ratings(hist, ratings), [*group, "question"], dk_codes)
 
 
 def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
@@ -71,8 +75,7 @@ def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
                 .groupBy("question", "num").agg(F.sum("n").alias("n")))
         if not answer_hist.is_cached:
             hist = shared(hist)
-        metrics = R.rating_metrics(hist, ["question"], dk_codes).join(
-            F.broadcast(detected(hist)), "question", "left_semi")
+        metrics = R.rating_metrics(of_ratings(hist, detected(hist)), ["question"], dk_codes)
     else:
         metrics = grouped_metrics(df, candidates, dk_codes=dk_codes)
     if titles is not None:
@@ -172,9 +175,8 @@ def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = detected(hist.where(F.col("banner_id") == TOTAL_ID).drop("banner_id"))
     # Every (cut, rating) pair keeps a row, even for a cut nobody belongs to: a
     # cut with no members has n = 0 everywhere and so a NULL base.
-    metrics = R.rating_metrics(hist, ["banner_id", "question"])
-    return (metrics.join(F.broadcast(ratings), "question", "left_semi")
-            .select(F.col("banner_id").cast("int").alias("banner_id"), "question", *METRICS))
+    metrics = R.rating_metrics(of_ratings(hist, ratings), ["banner_id", "question"])
+    return (metrics.select(F.col("banner_id").cast("int").alias("banner_id"), "question", *METRICS))
 
 
 def by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +201,6 @@ def by_outlet(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("s
     # outlet it gives the per-outlet metrics.
     hist = shared(R.value_histogram(s.responses, list(questions), group=["outlet_id"]))
     ratings = detected(hist, ["outlet_id"])
-    metrics = R.rating_metrics(hist.where(F.col("outlet_id").isNotNull()), ["outlet_id", "question"])
-    return (metrics.join(F.broadcast(ratings), "question", "left_semi")
+    known = of_ratings(hist.where(F.col("outlet_id").isNotNull()), ratings)
+    return (R.rating_metrics(known, ["outlet_id", "question"])
             .select("outlet_id", "question", *METRICS))

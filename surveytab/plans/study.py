@@ -15,7 +15,7 @@ from surveytab.operators.answers import question_columns
 from surveytab.operators.banners import Cut, collect_cuts, valid_banners
 from surveytab.operators.codebook import LabelSetTooLarge, label_maps, prepare_codebook
 from surveytab.operators.labels import JoinedLabels, LabelSource, join_labels
-from surveytab.sources.tables import read_table
+from surveytab.sources.tables import data_columns, read_table
 from surveytab.session import small_frame
 
 # The questions the standard banner report crosses with the banner, in order.
@@ -54,7 +54,7 @@ class Study:
     @cached_property
     def columns(self) -> list[str]:
         """Data columns of the response table (stored-position helpers excluded)."""
-        return [c for c in self.responses.columns if not c.startswith("_")]
+        return data_columns(self.responses)
 
     @cached_property
     def questions(self) -> list[str]:

@@ -25,7 +25,7 @@ from surveytab.operators.crosstab import table_names
 from surveytab.operators.frequency import frequency_rows, frequency_text
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
-from surveytab.sources.tables import file_offsets, read_table, with_global_position
+from surveytab.sources.tables import POS_COL, file_offsets, read_table, with_global_position
 from surveytab.session import small_frame
 
 SUMMARY_TABLE = "Mean_Top2_Bottom2_Summary"
@@ -247,8 +247,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
     shown = [c for c in columns if c in df.columns]
     # A top-n over the stored order: each task keeps its first n rows, the
     # driver merges at most n per task, and only n rows are numbered.
-    top = df.orderBy("_pos").limit(n)
-    numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy("_pos")))
+    top = df.orderBy(POS_COL).limit(n)
+    numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy(POS_COL)))
     return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *shown)
 
 

@@ -1,14 +1,15 @@
 """Parse delivered CSV files that arrive as a table of text lines.
 
 Each row of the input is one line of one file: (file_name, line_no, line).
-Parsing is a projection with built-in functions (a quote-aware split,
-unquoting, missing-value tokens), so it runs on every executor at once and
+Parsing is a projection with built-in functions (Spark's CSV parser, missing-value
+tokens), so it runs on every executor at once and
 never sends a file through one task. Lines whose field count differs from the
 header's, or with an unclosed quote, are set aside as malformed.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveytab.functions.expressions import DECIMAL_PATTERN, INTEGER_PATTERN
-from surveytab.session import small_frame
-from surveytab.sources.sinks import write_and_read
 
 # Field texts read as missing values (the common CSV reader defaults).
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
                   "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A doubled quote inside a quoted field stands for one; fields may be of any length.
+_CSV = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
 
 
 def is_csv_name(name: Column) -> Column:
@@ -38,17 +36,6 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: split on commas outside quotes, enclosing quotes removed."""
-    raw = F.split(line, _SPLIT, -1)
-
-    def unquote(f: Column) -> Column:
-        quoted = f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2)
-        return F.when(quoted, F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')).otherwise(f)
-
-    return F.transform(raw, unquote)
-
-
 def missing_to_null(field: Column) -> Column:
     """NULL for a missing-value token, else the field text unchanged."""
     return F.when(field.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(field)
@@ -60,11 +47,14 @@ def unclosed_quote(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, n_fields: int) -> DataFrame:
-    """Split data lines: (file_name, line_no, fields, malformed reason or NULL)."""
-    fields = split_fields(F.col("line"))
+    """Split data lines: (file_name, line_no, fields, malformed reason or NULL, line)."""
+    names = [f"f{i}" for i in range(n_fields)]
+    schema = ", ".join(f"{n} string" for n in [*names, "other"])
+    record = F.from_csv("line", F.lit(schema), _CSV | {"columnNameOfCorruptRecord": "other"})
     reason = (F.when(unclosed_quote(F.col("line")), F.lit("unclosed_quote"))
-              .when(F.size(fields) != n_fields, F.lit("field_count")))
-    return lines.select("file_name", "line_no", fields.alias("fields"), reason.alias("reason"), "line")
+              .when(F.col("record.other").isNotNull(), F.lit("field_count")))
+    return lines.withColumn("record", record).select(
+        "file_name", "line_no", F.array(*[F.col(f"record.{n}") for n in names]).alias("fields"), reason.alias("reason"), "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -81,9 +71,7 @@ def header_names(lines: DataFrame) -> list[str]:
              .orderBy("file_name").select("line").limit(1).collect())
     if not first:
         raise ValueError("no header line found")
-    names = first[0]["line"]
-    probe = small_frame(lines.sparkSession, [(names,)], "line string").select(split_fields(F.col("line")))
-    return [str(x) for x in probe.first()[0]]
+    return next(csv.reader([first[0]["line"]]))
 
 
 def typed_fields(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -93,13 +81,15 @@ def typed_fields(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, T.DataType]:
-    """One aggregate pass: long if every value is an integer literal, else double if
-    every value is a decimal number, else string."""
+    """One aggregate pass: long if every value is an integer in its range, else double if
+    every value is a decimal number, else string. An integer beyond the range of a
+    long, such as a 20-digit id, keeps its column text, so no digit is lost."""
     aggs = []
     for n in names:
         c = F.col(f"`{n}`")
-        aggs.append(F.bool_and(c.isNull() | c.rlike(INTEGER_PATTERN)).alias(f"i_{n}"))
-        aggs.append(F.bool_and(c.isNull() | c.rlike(DECIMAL_PATTERN)).alias(f"d_{n}"))
+        integer, fits = c.rlike(INTEGER_PATTERN), c.try_cast("long").isNotNull()
+        aggs.append(F.bool_and(c.isNull() | (integer & fits)).alias(f"i_{n}"))
+        aggs.append(F.bool_and(c.isNull() | (c.rlike(DECIMAL_PATTERN) & (~integer | fits))).alias(f"d_{n}"))
     row = text.agg(*aggs).first()
     out: dict[str, T.DataType] = {}
     for n in names:
@@ -119,22 +109,16 @@ def cast_columns(text: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
                        *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in types.items()])
 
 
-def scan_csv_lines(lines: DataFrame, schema: T.StructType | None = None,
-                   keep_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
+def scan_csv_lines(lines: DataFrame, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse CSV lines into (rows, quarantine).
 
     rows: file_name, line_no and one typed column per header field; types are
     inferred in one pass unless ``schema`` declares them. quarantine: the
     malformed lines with file_name, line_no, reason and the raw line.
-    ``keep_parsed`` writes the split lines once to the shared work folder, so
-    type inference, the quarantine and the typed rows read them instead of
-    splitting every line again.
     """
-    csv = unique_lines(lines.where(is_csv_name(F.col("file_name"))))
-    names = [f.name for f in schema.fields] if schema is not None else header_names(csv)
-    parsed = parse_lines(data_lines(csv), len(names))
-    if keep_parsed:
-        parsed = write_and_read(parsed, "csv-split-lines", partition_by=None)
+    delivered = unique_lines(lines.where(is_csv_name(F.col("file_name"))))
+    names = [f.name for f in schema.fields] if schema is not None else header_names(delivered)
+    parsed = parse_lines(data_lines(delivered), len(names))
     quarantine = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     text = typed_fields(parsed.where(F.col("reason").isNull()), names)
     types = ({f.name: f.dataType for f in schema.fields} if schema is not None else infer_types(text, names))

@@ -70,8 +70,10 @@ def reader_name(path: str) -> str:
         return "csv"
     if low.endswith((".xlsx", ".xls")):
         return "workbook"
-    if low.endswith((".parquet", ".sav")):
+    if low.endswith(".parquet"):
         return "labelled"
+    if low.endswith(".sav"):
+        raise ValueError(f"statistics-package files are not decoded: {path!r}; use a labelled Parquet dataset")
     raise ValueError(f"unsupported file type: {path!r}; use .csv, .xlsx or a labelled Parquet dataset")
 
 

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from surveytab.session import small_frame
 
-FILE_COL = "_file"
-ROW_COL = "_row"
-POS_COL = "_pos"
+# Names of the columns that readers and label joins add to a response table.
+FILE_COL = "__stored_file"
+ROW_COL = "__stored_row"
+POS_COL = "__stored_position"
+LABEL_COL = "__label_of_"
+
+
+def data_columns(df: DataFrame) -> list[str]:
+    """The columns of a table without those added here; any other name is data, '_q1' too."""
+    added = {FILE_COL, ROW_COL, POS_COL, *(LABEL_COL + c for c in df.columns)}
+    return [c for c in df.columns if c not in added]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -77,11 +85,11 @@ def _path_key(path: Column) -> Column:
 
 
 def with_stored_position(df: DataFrame) -> DataFrame:
-    """Add ``_file``, ``_row`` and ``_pos`` to a freshly read Parquet table.
+    """Add the stored position to a freshly read Parquet table.
 
-    ``_file`` is the source file and ``_row`` the 0-based row index inside it,
-    both from Parquet's hidden metadata. ``_pos`` packs them into one sortable
-    long. File ordinals come from the file listing the driver already holds,
+    ``FILE_COL`` is the source file and ``ROW_COL`` the 0-based row index inside
+    it, both from Parquet's hidden metadata. ``POS_COL`` packs them into one
+    sortable long. File ordinals come from the file listing the driver already holds,
     so no pass over the data is needed; the listing is broadcast after its
     size is checked.
     """
@@ -98,14 +106,17 @@ def with_stored_position(df: DataFrame) -> DataFrame:
 
 
 def with_position_key(df: DataFrame, file_col: str = FILE_COL, row_col: str = ROW_COL) -> DataFrame:
-    """Add ``_pos`` for rows that name their source file and row in ordinary columns.
+    """Add ``POS_COL`` for rows that name their source file and row in ordinary columns.
 
     File ordinals come from the distinct file names (one row per file), numbered
     in name order.
     """
     files = df.select(file_col).distinct()
-    ordinals = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).alias("_ordinal"))
-    return (df.join(ordinals, file_col, "left")
+    ordinals = files.select(F.col(file_col).alias("_name"), (F.row_number().over(Window.orderBy(file_col)) - 1).alias("_ordinal"))
+    # One row per file: as many as the driver can list, else left to the optimizer.
+    if ordinals.count() <= MAX_BROADCAST_FILES:
+        ordinals = F.broadcast(ordinals)
+    return (df.join(ordinals, F.col(file_col) == F.col("_name"), "left").drop("_name")
             .withColumn(POS_COL, pack_position(F.col("_ordinal"), F.col(row_col))).drop("_ordinal"))
 
 

@@ -15,18 +15,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
 from surveytab.operators.answers import dk_flag, labelled_long, long_answers, numeric_questions, question_columns
-from surveytab.operators.banners import collect_cuts, membership_ids, valid_banners
-from surveytab.operators.codebook import label_maps, prepare_codebook
+from surveytab.operators.banners import membership_ids
+from surveytab.operators.labels import JoinedLabels, join_labels
 from surveytab.operators.ratings import rating_metrics
-from surveytab.plans.ratings import METRICS, detected
-from surveytab.plans.study import BANNER_QUESTIONS
+from surveytab.plans.ratings import METRICS, detected, of_ratings
+from surveytab.plans.study import BANNER_QUESTIONS, Study
 from surveytab.session import new_work_dir, small_frame
 from surveytab.sources import csv_lines as C
-from surveytab.sources.tables import read_table, table_path
+from surveytab.sources.tables import table_path
 
 # The declared layout of the tracker CSV files.
 TRACKER_SCHEMA = T.StructType([
@@ -43,11 +42,24 @@ TRACKER_SCHEMA = T.StructType([
 ])
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    fs, found = _storage(spark, path)
+    return fs.getFileStatus(found).isDirectory()
+
+
+def _batches(spark: SparkSession, out: str) -> dict[int, str]:
+    """Folders of the batches written under ``out``, by number; none before the first batch."""
+    fs, found = _storage(spark, out)
+    if not fs.exists(found):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(found)]
+    return {int(n.partition("=")[2]): f"{out}/{n}" for n in names if n.startswith("epoch=")}
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -82,15 +94,26 @@ def run_to_end(stream: DataFrame, out: str, checkpoint: str, mode: str = "update
 
 
 def latest(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current table: for each key, the row of the latest batch that updated it."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    try:
-        updates = spark.read.schema(full).parquet(out)
-    except Exception:
+    """The current table: for each key, the row of the latest batch that updated it.
+
+    The table is kept next to the batches, numbered by the last one in it, and
+    the next call reads it and the batches since. Called between runs, when every
+    batch is complete, so a restart never rewrites one that is in the table.
+    """
+    batches, tables = _batches(spark, out), _batches(spark, f"{out}-current")
+    if not batches:
         return small_frame(spark, [], schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return (updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .select(*[f.name for f in schema.fields]))
+    last, done = max(batches), max(tables, default=-1)
+    if last > done:
+        parts = [(n, path) for n, path in batches.items() if n > done] + [(n, tables[n]) for n in tables if n == done]
+        updates = None
+        for n, path in parts:
+            part = spark.read.schema(schema).parquet(path).withColumn("_batch", F.lit(n))
+            updates = part if updates is None else updates.unionByName(part)
+        newest = F.max_by(F.struct(*[f.name for f in schema.fields]), "_batch").alias("row")
+        tables[last] = f"{out}-current/epoch={last:012d}"
+        updates.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(newest).select("row.*").write.mode("overwrite").parquet(tables[last])
+    return spark.read.schema(schema).parquet(tables[last])
 
 
 class StreamRun:
@@ -118,13 +141,12 @@ def streaming_banner_counts(spark: SparkSession, data_dir: str, root: str | None
                             source: str | None = None,
                             questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Crosstab counts kept current over the response stream; codebook and banner read once."""
-    codebook = prepare_codebook(read_table(spark, data_dir, "codebook_rows"))
-    path = source or table_path(data_dir, "responses")
-    columns = spark.read.parquet(path).columns
-    maps = label_maps(codebook, columns)
-    cuts = collect_cuts(valid_banners(read_table(spark, data_dir, "banner_rows"), columns))
+    study = Study(spark, data_dir, responses=spark.read.parquet(source or table_path(data_dir, "responses")))
+    maps, cuts = study.maps, study.cuts
 
     def build(stream: DataFrame) -> DataFrame:
+        if isinstance(maps, JoinedLabels):
+            stream = join_labels(stream, study.codebook, sorted(maps.columns))[0]
         member = membership_ids(stream, cuts, maps).alias("_member")
         long = labelled_long(stream, list(questions), maps, extra=[member]).where(F.col("stub").isNotNull())
         return (long.select("question", "stub", F.explode("_member").alias("banner_id"))
@@ -166,8 +188,7 @@ def streaming_rating_summary(spark: SparkSession, data_dir: str, root: str | Non
         return long.groupBy("question", "num").agg(F.count(F.lit(1)).alias("n"))
 
     hist = counts_stream(spark, data_dir, build, "streaming-ratings", ["question", "num"], root, source)
-    metrics = rating_metrics(hist, ["question"])
-    return metrics.join(F.broadcast(detected(hist)), "question", "left_semi").select("question", *METRICS)
+    return rating_metrics(of_ratings(hist, detected(hist)), ["question"]).select("question", *METRICS)
 
 
 def _ingest_writer(out: str, quarantine: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
@@ -175,11 +196,18 @@ def _ingest_writer(out: str, quarantine: str, schema: T.StructType) -> Callable[
 
     def write(batch: DataFrame, epoch: int) -> None:
         parsed = C.parse_lines(C.data_lines(batch), len(names))
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-        good = C.cast_columns(C.typed_fields(parsed.where(F.col("reason").isNull()), names),
-                              {f.name: f.dataType for f in schema.fields})
-        good.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch:012d}")
+        values = {f.name: C.missing_to_null(F.col("fields")[i]) for i, f in enumerate(schema.fields)}
+        typed = {f.name: values[f.name].try_cast(f.dataType) for f in schema.fields}
+        misfit = F.exists(F.array(*[values[n].isNotNull() & typed[n].isNull() for n in names]), lambda x: x)
+        # Both datasets come from one computation of the batch, state included.
+        lines = parsed.withColumn("reason", F.coalesce("reason", F.when(misfit, F.lit("value_type")))).persist()
+        try:
+            good = lines.where(F.col("reason").isNull()).select("file_name", "line_no", *[typed[n].alias(n) for n in names])
+            bad = lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+            good.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch:012d}")
+        finally:
+            lines.unpersist()
 
     return write
 
@@ -206,7 +234,6 @@ def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
         raise RuntimeError(str(query.exception()))
     full = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                          *schema.fields])
-    try:
-        return spark.read.schema(full).parquet(out).select(*full.names)
-    except Exception:
+    if not _batches(spark, out):
         return small_frame(spark, [], full)
+    return spark.read.schema(full).parquet(out).select(*full.names)
