@@ -10,6 +10,7 @@ the shuffle, however many respondents there are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -94,9 +95,16 @@ def numeric_questions(df: DataFrame, questions: Sequence[str]) -> list[str]:
     return [q for q in questions if is_numeric_type(df.schema[q].dataType)]
 
 
-def dk_flag(dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> Column:
+#: DK codes of all questions, or those of each question by name.
+DkCodes = Iterable[float] | Mapping[str, Iterable[float]]
+
+
+def dk_flag(dk_codes: DkCodes = DEFAULT_DK_CODES) -> Column:
     """On a histogram or long frame: is this answer a DK code? (num NULL is never DK)."""
-    return dk_test(F.col("num"), dk_codes)
+    if not isinstance(dk_codes, Mapping):
+        return dk_test(F.col("num"), dk_codes)
+    own = [(F.col("question") == question) & dk_test(F.col("num"), codes) for question, codes in dk_codes.items()]
+    return reduce(Column.__or__, own, F.lit(False))
 
 
 def exclude_dk_answers(df: DataFrame, questions: Sequence[str], dk_codes: Iterable[float] = DEFAULT_DK_CODES,

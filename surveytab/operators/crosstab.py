@@ -11,6 +11,7 @@ every cut, zeros included) with no join and no cross product.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,24 +35,24 @@ def _cut_col(cut: Cut) -> str:
 
 
 def wide_counts(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
-                maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+                maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = ()) -> DataFrame:
     """(question, stub, labelled, _n0, _cut<id>...): Total and per-cut counts per labelled answer.
 
     NULL answers are left out; DK codes are ordinary answers here. The result
     is computed once and kept, since stub numbering and the grid both read it.
     """
-    return shared(count_by_cut(df, questions, cuts, maps))
+    return shared(count_by_cut(df, questions, cuts, maps, group))
 
 
 def count_by_cut(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
-                 maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+                 maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = ()) -> DataFrame:
     """The aggregate behind :func:`wide_counts`, as a lazy plan: one scan, one shuffle."""
     conds = cut_conditions(df, cuts, maps)
     flags = [cond.alias(_cut_col(c)) for c, cond in zip(cuts, conds)]
-    long = labelled_long(df, questions, maps, extra=flags).where(F.col("stub").isNotNull())
+    long = labelled_long(df, questions, maps, keep=group, extra=flags).where(F.col("stub").isNotNull())
     aggs = [F.count(F.lit(1)).alias("_n0"), F.max("labelled").alias("labelled")]
     aggs += [F.count_if(F.col(_cut_col(c))).alias(_cut_col(c)) for c in cuts]
-    return long.groupBy("question", "stub").agg(*aggs)
+    return long.groupBy(*group, "question", "stub").agg(*aggs)
 
 
 def grid_from_wide(wide: DataFrame, cuts: Sequence[Cut], keep: Sequence[str] = ()) -> DataFrame:
@@ -100,12 +101,12 @@ def numeric_stub(df: DataFrame, questions: Sequence[str]) -> Column:
     return is_num_col & ~F.col("labelled")
 
 
-def with_stub_order(wide: DataFrame, df: DataFrame, questions: Sequence[str]) -> DataFrame:
+def with_stub_order(wide: DataFrame, df: DataFrame, questions: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Add stub_no: unlabelled numbers first in numeric order, then text by code point."""
     keyed = (wide.withColumn("_numeric", numeric_stub(df, questions))
              .withColumn("_num", parse_number(F.col("stub"))))
     order = stub_sort_keys(F.col("_numeric"), F.col("_num"), F.col("stub"))
-    return rank_in_groups(keyed, ["question"], order, "stub_no").drop("_numeric", "_num")
+    return rank_in_groups(keyed, [*group, "question"], order, "stub_no").drop("_numeric", "_num")
 
 
 def table_names(spark: SparkSession, questions: Sequence[str], unique: bool = True) -> DataFrame:
@@ -128,16 +129,64 @@ def banner_names(cuts: Sequence[Cut]) -> Column:
     return expr
 
 
+def with_wide_bases(wide: DataFrame, cuts: Sequence[Cut], group: Sequence[str] = ()) -> DataFrame:
+    """Add ``cuts`` to wide counts: an array of (banner_id, n, base) for Total and every cut.
+
+    Bases are summed over the counts side by side, one row per question and group.
+    """
+    columns = {TOTAL_ID: "_n0"} | {c.banner_id: _cut_col(c) for c in cuts}
+    keys = [*group, "question"]
+    bases = wide.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(c).alias(f"_base{c}") for c in columns.values()])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    cells = F.array(*[F.struct(F.lit(i).alias("banner_id"), F.col(c).cast("long").alias("n"), F.col(f"_base{c}").cast("long").alias("base"))
+                      for i, c in columns.items()])
+    return wide.join(bases, same).select(*[c for c in wide.columns if c not in columns.values()], cells.alias("cuts"))
+
+
+def banner_table(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per stub: the cells of Total and every cut side by side, told apart by their ids."""
+    wide = with_wide_bases(with_stub_order(wide_counts(df, questions, cuts, maps), df, questions), cuts)
+    names = F.array(F.lit(TOTAL_NAME), *[F.lit(c.banner) for c in cuts])
+    return wide.select("question", F.col("stub_no").cast("int").alias("stub_no"), "stub",
+                       F.transform("cuts", lambda x: x.banner_id).alias("banner_ids"), names.alias("banners"),
+                       F.transform("cuts", lambda x: format_cell(x.n, x.base)).alias("cells"))
+
+
+def cut_differences(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
+                    critical: float = 1.96) -> DataFrame:
+    """Two-sided z-tests between every two cuts that test one variable for different values."""
+    wide = with_wide_bases(wide_counts(df, questions, cuts, maps), cuts)
+    at = {c.banner_id: i + 1 for i, c in enumerate(cuts)}
+    ordered = sorted(cuts, key=lambda c: c.banner_id)
+    pairs = [F.struct(F.col("cuts")[at[a.banner_id]].alias("a"), F.col("cuts")[at[b.banner_id]].alias("b"))
+             for i, a in enumerate(ordered) for b in ordered[i + 1:] if a.variable == b.variable and a.value != b.value]
+    if not pairs:
+        pairs = [F.struct(F.col("cuts")[0].alias("a"), F.col("cuts")[0].alias("b"))]
+        wide = wide.where(F.lit(False))
+    rows = wide.select("question", "stub", F.inline(F.array(*pairs)))
+    share = (F.col("a.n") + F.col("b.n")) / (F.col("a.base") + F.col("b.base"))
+    error = F.sqrt(share * (1 - share) * (1 / F.col("a.base") + 1 / F.col("b.base")))
+    tested = (F.col("a.base") > 0) & (F.col("b.base") > 0) & (share > 0) & (share < 1)
+    z = F.when(tested, (F.col("a.n") / F.col("a.base") - F.col("b.n") / F.col("b.base")) / error)
+    return rows.select(
+        "question", "stub", F.col("a.banner_id").cast("int").alias("banner_id"), F.col("b.banner_id").cast("int").alias("other_id"),
+        percent(F.col("a.n"), F.col("a.base")).alias("pct"), percent(F.col("b.n"), F.col("b.base")).alias("other_pct"), z.alias("z"),
+        F.coalesce(F.abs(z) >= critical, F.lit(False)).alias("significant"))
+
+
 def banner_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
-                       maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """The long banner report: counts, bases, percentages, cells, stub order and table names."""
+                       maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = ()) -> DataFrame:
+    """The long banner report: counts, bases, percentages, cells, stub order and table names.
+
+    ``group`` columns split the report: each of their values has its own stubs and bases.
+    """
     spark = df.sparkSession
-    wide = with_stub_order(wide_counts(df, questions, cuts, maps), df, questions)
-    grid = grid_from_wide(wide, cuts, keep=["stub_no"])
-    rows = banner_cells(percent_of_base(with_grid_bases(grid, questions, cuts)))
+    wide = with_stub_order(wide_counts(df, questions, cuts, maps, group), df, questions, group)
+    grid = with_wide_bases(wide, cuts, group).select(*group, "question", "stub", "stub_no", F.inline("cuts"))
+    rows = banner_cells(percent_of_base(grid))
     names = table_names(spark, questions).select("question", "table_name")
     return (rows.join(F.broadcast(names), "question")
-            .select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"),
+            .select(*group, "question", "stub", F.col("stub_no").cast("int").alias("stub_no"),
                     F.col("banner_id").cast("int").alias("banner_id"),
                     banner_names(cuts).alias("banner"), "n", "base", "pct", "cell", "table_name"))
 

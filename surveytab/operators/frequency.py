@@ -7,16 +7,20 @@ joined back, never a window over a whole question.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, percent_text, round_half_even
-from surveytab.operators.answers import dk_flag, shared
+from surveytab.operators.answers import DkCodes, dk_flag, shared
 from surveytab.operators.ordering import rank_by_position
 
 
+#: Bases up to this number are broadcast, so that a wave's comments are not dealt to one task.
+SMALL_BASES = 100_000
+
+
 def with_bases(rows: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     """Add ``base`` = sum of ``n`` over rows sharing ``keys`` (NULL keys form their own group).
 
@@ -24,7 +28,7 @@ def with_bases(rows: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     size the caller knows to be bounded (one row per question), which is broadcast.
     """
     bases = rows.groupBy(*keys).agg(F.sum("n").alias("base"))
-    if small:
+    if small or bases.count() <= SMALL_BASES:
         bases = F.broadcast(bases)
     b = bases.alias("_b")
     r = rows.alias("_r")
@@ -32,7 +36,7 @@ def with_bases(rows: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     return r.join(b, cond, "inner").select(*[F.col(f"_r.{c}") for c in rows.columns], F.col("_b.base"))
 
 
-def frequency_rows(hist: DataFrame, dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1,
+def frequency_rows(hist: DataFrame, dk_codes: DkCodes = DEFAULT_DK_CODES, decimals: int = 1,
                    group: Sequence[str] = (), ordered: bool = True, keep_first_key: bool = False) -> DataFrame:
     """Frequency table rows from an answer histogram.
 

@@ -13,14 +13,14 @@ is pre-aggregated on the map side like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from surveytab.functions import DEFAULT_DK_CODES, dk_test, percent, round_half_even
-from surveytab.operators.answers import long_answers, numeric_questions
+from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
+from surveytab.operators.answers import DkCodes, dk_flag, long_answers, numeric_questions
 from surveytab.session import small_frame
 
 RATING_MIN_POINTS = 3
@@ -60,19 +60,25 @@ def toward_zero(value: Column) -> Column:
     return F.when(F.abs(value) < 2.0**52, whole).otherwise(value)
 
 
-def rating_metrics(hist: DataFrame, keys: Sequence[str],
-                   dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
+def rating_metrics(hist: DataFrame, keys: Sequence[str], dk_codes: DkCodes = DEFAULT_DK_CODES,
+                   scales: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Metrics per ``keys`` from a value histogram (keys..., num, n).
 
     Output: keys..., base, mean, sd, lo, hi, top2_pct, bottom2_pct, nps. A key
     with no valid answers keeps its row with every metric NULL. The windows
     hold all values of a key, so ``hist`` should hold ratings only: these have
-    at most 11 values.
+    at most 11 values. ``scales`` declares the ends of questions; others have
+    those observed.
     """
     num = F.col("num")
+
+    def scale_end(end: int, observed: Column) -> Column:
+        declared = [F.when(F.col("question") == q, F.lit(float(ends[end]))) for q, ends in (scales or {}).items()]
+        return F.coalesce(*declared, observed)
+
     # Only values somebody gave count: a grouped histogram may hold zero counts,
     # and those must not move the observed scale ends.
-    valid = num.isNotNull() & ~dk_test(num, dk_codes) & (F.col("n") > 0)
+    valid = num.isNotNull() & ~dk_flag(dk_codes) & (F.col("n") > 0)
     w = Window.partitionBy(*keys)
     h = (hist.withColumn("_v", F.when(valid, num))
          .withColumn("_a", F.when(valid, F.col("n")).otherwise(F.lit(0)))
@@ -80,8 +86,8 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str],
          .withColumn("_mean", F.when(F.col("_base") > 0,
                                      F.sum(F.col("_a") * F.coalesce(F.col("_v"), F.lit(0.0))).over(w)
                                      / F.col("_base")))
-         .withColumn("_lo", toward_zero(F.min("_v").over(w)))
-         .withColumn("_hi", toward_zero(F.max("_v").over(w))))
+         .withColumn("_lo", scale_end(0, toward_zero(F.min("_v").over(w))))
+         .withColumn("_hi", scale_end(1, toward_zero(F.max("_v").over(w)))))
     v = F.col("_v")
     a = F.col("_a")
     agg = h.groupBy(*keys).agg(

@@ -119,6 +119,28 @@ def report_all_questions(spark: SparkSession, data_dir: str, write: bool = True)
     return report(spark, data_dir, question_columns(s.labelled_responses), write)
 
 
+def report_by_wave(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
+    """The banner report within each fieldwork wave, with the wave's own stubs and bases."""
+    s = Study(spark, data_dir)
+    qs = X.select_questions(s.labelled_responses, questions)
+    rows = X.banner_report_rows(s.labelled_responses, qs, s.cuts, s.maps, group=["wave"])
+    return write_and_read(rows, "banner-report-by-wave", partition_by=["wave", "table_name"])
+
+
+def wide_report(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
+    """The banner report as its readers see it: one line per answer, all columns side by side."""
+    s = Study(spark, data_dir)
+    rows = X.banner_table(s.labelled_responses, X.select_questions(s.labelled_responses, questions), s.cuts, s.maps)
+    names = X.table_names(spark, questions).select("question", "table_name")
+    return write_and_read(rows.join(F.broadcast(names), "question"), "banner-table").drop("table_name")
+
+
+def significance(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
+    """Which differences between the cuts of one variable are statistically significant."""
+    s = Study(spark, data_dir)
+    return X.cut_differences(s.labelled_responses, X.select_questions(s.labelled_responses, questions), s.cuts, s.maps)
+
+
 def invalid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banner rows that are skipped or select nobody, with the first reason that applies."""
     s = Study(spark, data_dir)

@@ -109,6 +109,16 @@ def csv_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _total_report(rows, "csv-total-report")
 
 
+CSV_QUESTIONS = ("gender", "age", "sat", "nps", "brand", "comment")
+
+
+def csv_banner_report(spark: SparkSession, data_dir: str, questions: Sequence[str] = CSV_QUESTIONS) -> DataFrame:
+    """Banner report of the tracker study delivered as CSV lines."""
+    s = Study(spark, data_dir, responses=parsed_csv(spark, data_dir).drop("file_name", "line_no"))
+    rows = X.banner_report_rows(s.labelled_responses, X.select_questions(s.labelled_responses, questions), s.cuts, s.maps)
+    return write_and_read(rows, "csv-banner-report")
+
+
 def csv_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating summary of the tracker study delivered as CSV lines."""
     rows = parsed_csv(spark, data_dir, write_quarantine=False).drop("file_name", "line_no")

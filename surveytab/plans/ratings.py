@@ -8,14 +8,14 @@ rows. No list of ratings has to reach the driver first.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions import DEFAULT_DK_CODES, clean_title
 from surveytab.operators import ratings as R
-from surveytab.operators.answers import long_answers, numeric_questions, shared
+from surveytab.operators.answers import DkCodes, long_answers, numeric_questions, shared
 from surveytab.operators.banners import TOTAL_ID, cut_conditions
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
@@ -39,7 +39,7 @@ def of_ratings(hist: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[str] = (),
                     extra: Sequence[Column] = (), explode_group: Column | None = None,
-                    dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
+                    dk_codes: DkCodes = DEFAULT_DK_CODES) -> DataFrame:
     """Rating metrics per (group..., question) for the candidates that prove to be ratings.
 
     ``explode_group`` turns one row into several groups (banner membership);
@@ -59,7 +59,7 @@ def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[st
     return R.rating_metrics(of_ratings(hist, ratings), [*group, "question"], dk_codes)
 
 
-def summary_rows(s: Study, dk_codes: Iterable[float] = DEFAULT_DK_CODES,
+def summary_rows(s: Study, dk_codes: DkCodes = DEFAULT_DK_CODES,
                  answer_hist: DataFrame | None = None, titles: DataFrame | None = None) -> DataFrame:
     """The rating summary: (col_no, question, title, base, mean, sd, top2_pct, bottom2_pct, nps).
 
@@ -101,6 +101,21 @@ def rating_summary(spark: SparkSession, data_dir: str, write: bool = True) -> Da
     return write_and_read(out, "rating-summary").select(*rows.columns)
 
 
+#: Scale ends of the ratings that the standard questionnaire declares, and their own DK codes.
+DECLARED_SCALES = {"sat": (1, 5), "ease": (1, 7), "value_rating": (1, 5), "nps": (0, 10), "nps_dk": (0, 10),
+                   "likely": (0, 10), "q12_r1": (1, 5), "q12_r2": (1, 5)}
+DECLARED_RATING_DK = {"sat": [99], "ease": [98], "nps_dk": [98], "q12_r1": [99], "q12_r2": [99]}
+
+
+def declared_summary(spark: SparkSession, data_dir: str, scales: Mapping[str, tuple[int, int]] = DECLARED_SCALES,
+                     dk_codes: DkCodes = DECLARED_RATING_DK) -> DataFrame:
+    """Rating summary of declared questions: a scale point that nobody chose changes neither boxes nor NPS."""
+    s = Study(spark, data_dir)
+    metrics = R.rating_metrics(R.value_histogram(s.responses, list(scales)), ["question"], dk_codes, scales)
+    titles = with_question_texts(s, list(scales)).select("question", clean_title(F.col("raw_title")).alias("title"))
+    return titles.join(F.broadcast(metrics), "question", "left").select("question", "title", *METRICS)
+
+
 def _metric_view(spark: SparkSession, data_dir: str, cols: Sequence[str]) -> DataFrame:
     s = Study(spark, data_dir)
     candidates = numeric_questions(s.responses, s.questions)

@@ -8,7 +8,7 @@ that histogram, never on respondent rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,12 @@ from surveytab.functions import (
     percent,
     round_half_even,
 )
-from surveytab.operators.answers import answer_histogram, dk_flag, long_answers, shared
+from surveytab.operators.answers import DkCodes, answer_histogram, dk_flag, long_answers, shared
 from surveytab.operators.crosstab import table_names
 from surveytab.operators.frequency import frequency_rows, frequency_text
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
-from surveytab.sources.tables import POS_COL, file_offsets, read_table, with_global_position
+from surveytab.sources.tables import POS_COL, data_columns, file_offsets, read_table, with_stored_position, with_global_position
 from surveytab.session import small_frame
 
 SUMMARY_TABLE = "Mean_Top2_Bottom2_Summary"
@@ -63,7 +63,7 @@ def contents(s: Study, questions: Sequence[str], has_summary: bool, meta: DataFr
 
 
 def frequency_report(s: Study, questions: Sequence[str], hist: DataFrame,
-                     dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1,
+                     dk_codes: DkCodes = DEFAULT_DK_CODES, decimals: int = 1,
                      meta: DataFrame | None = None) -> DataFrame:
     """Frequency rows with table number, sheet name and title attached."""
     freq = frequency_rows(hist, dk_codes, decimals)
@@ -74,7 +74,7 @@ def frequency_report(s: Study, questions: Sequence[str], hist: DataFrame,
 
 
 def total_report(spark: SparkSession, data_dir: str, write: bool = True,
-                 dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
+                 dk_codes: DkCodes = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
     """The total report: frequencies of every non-system column, plus summary and contents.
 
     Writes three datasets (frequencies partitioned by table_name, the rating
@@ -89,7 +89,7 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
 
 
 def write_total_report(s: Study, questions: Sequence[str], hist: DataFrame, purpose: str,
-                       dk_codes: Iterable[float] = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
+                       dk_codes: DkCodes = DEFAULT_DK_CODES, decimals: int = 1) -> DataFrame:
     """Write the frequencies, summary and contents datasets; return the frequencies as read back.
 
     The histogram feeds the frequencies and the summary, and the titles feed
@@ -114,6 +114,25 @@ def write_total_report(s: Study, questions: Sequence[str], hist: DataFrame, purp
     return out
 
 
+#: DK codes of each question of the standard questionnaire; all other questions have none.
+DECLARED_DK = {"age": [-1], "income": [98, 99], "region": [99], "aware": [99], "sat": [99], "q12_r1": [99], "q12_r2": [99],
+               "ease": [98], "nps_dk": [98], "brand": [99, 98, -1]}
+
+
+def declared_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total report with DK codes per question, so that an age of 88 counts as an age."""
+    return total_report(spark, data_dir, dk_codes=DECLARED_DK)
+
+
+def latest_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per interview: its latest submission as a whole, and how many rows it arrived in."""
+    df = read_table(spark, data_dir, "responses", with_position=True)
+    columns = data_columns(df)
+    latest = df.groupBy("record").agg(
+        F.max_by(F.struct(*columns), F.struct("date", POS_COL)).alias("_latest"), F.count("*").alias("n_received"))
+    return latest.select("record", "n_received", *[F.col("_latest")[c].alias(c) for c in columns if c != "record"])
+
+
 def report_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contents of the total report, the summary entry included when a rating exists."""
     from surveytab.plans.ratings import summary_rows
@@ -195,7 +214,7 @@ def stub_order_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("stub_no").cast("int").alias("stub_no"))
 
 
-def dk_share(spark: SparkSession, data_dir: str, dk_codes: Iterable[float] = DEFAULT_DK_CODES) -> DataFrame:
+def dk_share(spark: SparkSession, data_dir: str, dk_codes: DkCodes = DEFAULT_DK_CODES) -> DataFrame:
     """Per question: rows, missing answers and DK answers, with the DK share in percent."""
     s = Study(spark, data_dir)
     hist = answer_histogram(s.responses, s.questions)
@@ -243,10 +262,13 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
 
     Shows the listed columns the table has, in the listed order.
     """
-    df = read_table(spark, data_dir, "responses", with_position=True)
+    files = sorted(read_table(spark, data_dir, "responses").inputFiles())
+    used = 1
+    # Only as many of the first files as it takes; Parquet keeps their row counts.
+    while used < len(files) and spark.read.parquet(*files[:used]).count() < n:
+        used *= 2
+    df = with_stored_position(spark.read.parquet(*files[:used]))
     shown = [c for c in columns if c in df.columns]
-    # A top-n over the stored order: each task keeps its first n rows, the
-    # driver merges at most n per task, and only n rows are numbered.
     top = df.orderBy(POS_COL).limit(n)
     numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy(POS_COL)))
     return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *shown)
@@ -256,7 +278,7 @@ def preview_tables(spark: SparkSession, data_dir: str, tables: int = 5, rows: in
     """The first ``rows`` rows of each of the first ``tables`` tables of the total report."""
     s = positioned(spark, data_dir)
     questions = s.questions
-    hist = answer_histogram(s.responses, questions, with_first_seen=True)
+    hist = answer_histogram(s.responses, questions[:tables], with_first_seen=True)
     freq = frequency_report(s, questions, hist)
-    return (freq.where((F.col("table_no") <= tables) & (F.col("stub_no") <= rows))
+    return (freq.where(F.col("stub_no") <= rows)
             .select("table_no", "question", "title", "stub_no", "stub", "n", "pct"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surveytab.session import new_work_dir
 
 
-def write_report(df: DataFrame, path: str, partition_by: str | None = "table_name",
+def write_report(df: DataFrame, path: str, partition_by: str | list[str] | None = "table_name",
                  fmt: str = "parquet") -> str:
     """Write a report part to ``path`` (overwriting it) and return the path."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -32,7 +32,7 @@ def read_report(spark: SparkSession, path: str, like: DataFrame, fmt: str = "par
     return spark.read.format(fmt).schema(like.schema).load(path).select(*like.columns)
 
 
-def write_and_read(df: DataFrame, purpose: str, partition_by: str | None = "table_name") -> DataFrame:
+def write_and_read(df: DataFrame, purpose: str, partition_by: str | list[str] | None = "table_name") -> DataFrame:
     """Write a report part under a fresh folder of the shared work root and read it back."""
     spark = df.sparkSession
     path = write_report(df, new_work_dir(spark, purpose), partition_by)
