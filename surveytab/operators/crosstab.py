@@ -143,6 +143,26 @@ def with_wide_bases(wide: DataFrame, cuts: Sequence[Cut], group: Sequence[str] =
     return wide.join(bases, same).select(*[c for c in wide.columns if c not in columns.values()], cells.alias("cuts"))
 
 
+def weighted_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
+                         weight: Column) -> DataFrame:
+    """The banner report on weights: unweighted and weighted counts and bases, and weighted percentages."""
+    every = {TOTAL_ID: F.lit(True)} | {c.banner_id: F.col(_cut_col(c)) for c in cuts}
+    flags = [cond.alias(_cut_col(c)) for c, cond in zip(cuts, cut_conditions(df, cuts, maps))]
+    long = labelled_long(df, questions, maps, extra=[*flags, weight.alias("_weight")]).where(F.col("stub").isNotNull())
+    counts = shared(long.groupBy("question", "stub").agg(
+        F.max("labelled").alias("labelled"), *[F.count_if(member).alias(f"_n{i}") for i, member in every.items()],
+        *[F.sum(F.when(member, F.col("_weight")).otherwise(0.0)).alias(f"_w{i}") for i, member in every.items()]))
+    bases = counts.groupBy("question").agg(*[F.sum(f"_{x}{i}").alias(f"_base_{x}{i}") for i in every for x in "nw"])
+    cells = F.array(*[F.struct(
+        F.lit(i).cast("int").alias("banner_id"), F.col(f"_n{i}").alias("n"), F.col(f"_base_n{i}").alias("base"),
+        F.col(f"_w{i}").alias("weighted_n"), F.col(f"_base_w{i}").alias("weighted_base")) for i in every])
+    # One row of bases per question.
+    rows = with_stub_order(counts, df, questions).join(F.broadcast(bases), "question").select("question", "stub", "stub_no", F.inline(cells))
+    return rows.select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"), "banner_id", banner_names(cuts).alias("banner"),
+                       "n", "base", "weighted_n", "weighted_base",
+                       F.when(F.col("base") > 0, F.col("weighted_n") / F.col("weighted_base") * 100).alias("pct"))
+
+
 def banner_table(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per stub: the cells of Total and every cut side by side, told apart by their ids."""
     wide = with_wide_bases(with_stub_order(wide_counts(df, questions, cuts, maps), df, questions), cuts)

@@ -17,6 +17,7 @@ from surveytab.operators import banners as B
 from surveytab.operators import crosstab as X
 from surveytab.operators.answers import question_columns
 from surveytab.operators.labels import apply_value_labels, label_hit
+from surveytab.operators.weights import Targets, population_weight
 from surveytab.plans.study import BANNER_QUESTIONS, LABELLED_EXPORT_ORDER, Study
 from surveytab.sources.sinks import write_and_read
 from surveytab.session import small_frame
@@ -135,6 +136,20 @@ def wide_report(spark: SparkSession, data_dir: str, questions: Sequence[str] = B
     return write_and_read(rows.join(F.broadcast(names), "question"), "banner-table").drop("table_name")
 
 
+#: Population shares in percent, by code.
+POPULATION = {"gender": {1: 48.0, 2: 50.0, 3: 2.0}, "region": {1: 23.0, 2: 27.0, 3: 18.0, 4: 17.0, 5: 15.0}}
+
+
+def weighted_report(spark: SparkSession, data_dir: str, targets: Targets = POPULATION,
+                    questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
+    """The banner report with respondents weighted to population shares; the weights are written too."""
+    s = Study(spark, data_dir)
+    df = s.labelled_responses
+    weight = population_weight(s.responses, targets)
+    write_and_read(s.responses.select("record", weight.alias("weight")), "response-weights", partition_by=None)
+    return X.weighted_report_rows(df, X.select_questions(df, questions), s.cuts, s.maps, weight)
+
+
 def significance(spark: SparkSession, data_dir: str, questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """Which differences between the cuts of one variable are statistically significant."""
     s = Study(spark, data_dir)

@@ -214,6 +214,25 @@ def load_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return codebook_sheets(_cells(spark, data_dir, WAVE_PREFIX, [LABEL_SHEET]))
 
 
+def codebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose label differs between the delivered codebooks, first deliveries and corrections alike.
+
+    A blank label counts as a label of its own; unreadable files are quarantined.
+    """
+    # A corrected workbook may bear the name of the first one: a digit in front tells them apart.
+    files = [read_table(spark, data_dir, name).where(F.col("file_name").startswith(WAVE_PREFIX))
+             .select(F.concat(F.lit(str(i)), "file_name").alias("file_name"), "content")
+             for i, name in enumerate(("workbook_files", "revised_workbooks"))]
+    cells = write_and_read(W.workbook_cells(files[0].unionByName(files[1]), [LABEL_SHEET]), "codebook-cells", partition_by=None)
+    write_and_read(W.quarantine(cells), "codebook-quarantine", partition_by=None)
+    sheets = codebook_sheets(cells)
+    sheets = sheets.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("variable", "code", "label")})
+    labels = (prepare_codebook(sheets, by=["file_name"]).groupBy("variable", "code", "label")
+              .agg(F.count("*").alias("n_files"), F.min(F.substring("file_name", 2, 1 << 30)).alias("first_file")))
+    differing = labels.groupBy("variable", "code").count().where("count > 1").select("variable", "code")
+    return labels.join(differing, ["variable", "code"], "left_semi")
+
+
 def banner_sheets(cells: DataFrame) -> DataFrame:
     """Cuts of the 'Banners' sheet: (banner_id, variable, value), ids by position after the header."""
     headers, values = sheet_rows(cells, BANNER_SHEET, header_row=2)

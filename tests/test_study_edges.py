@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import write_study
+from test_sources import _xlsx
 from surveytab.operators import codebook
+from surveytab.operators.weights import fitted_factors
 from surveytab.plans import crosstabs, delivery, labelled, ratings, tables
 from surveytab.sources import csv_lines as C
 from surveytab.sources.files import reader_name
@@ -160,3 +162,35 @@ def test_percentages_as_numbers_and_text(spark, tiny):
     texts = rows_of(tables.frequency_percent_text(spark, tiny).where("question = 'sat' and stub = '5'"), "n", "pct_text")
     decimals = rows_of(tables.frequency_decimals(spark, tiny).where("question = 'sat' and stub = '5'"), "decimals", "n", "pct")
     assert texts == [(3, "27.3%")] and decimals == [(0, 3, 27.0), (2, 3, 27.27)]
+
+
+def test_weights_meet_the_targets():
+    cells = {(1, 1): 30, (1, 2): 10, (2, 1): 20, (2, 2): 40}
+    factors = fitted_factors(cells, {"g": {1: 50, 2: 45, 3: 5}, "r": {1: 70, 2: 30}})
+    weighted = {cell: n * factors["g"][cell[0]] * factors["r"][cell[1]] for cell, n in cells.items()}
+    assert sum(weighted.values()) == pytest.approx(100)
+    assert weighted[1, 1] + weighted[1, 2] == pytest.approx(100 * 50 / 95) and weighted[1, 1] + weighted[2, 1] == pytest.approx(70)
+    with pytest.raises(ValueError, match="together"):
+        fitted_factors({(1, 1): 5, (2, 2): 5}, {"g": {1: 50, 2: 50}, "r": {1: 20, 2: 80}})
+
+
+def test_weighted_report(spark, tmp_path):
+    rows = [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 2, 1), (5, None, 2)]
+    folder = write_study(spark, str(tmp_path), rows, "record long, g int, q int", banners=[(7, "g", "2")])
+    got = rows_of(crosstabs.weighted_report(spark, folder, {"g": {1: 50.0, 2: 50.0}}, ["q"]), "stub", "banner_id", "n", "base", "weighted_n", "pct")
+    third = 2 / 3
+    assert [x[:4] for x in got] == [("1", 0, 3, 5), ("1", 7, 1, 1), ("2", 0, 2, 5), ("2", 7, 0, 1)]
+    assert [x[4] for x in got] == pytest.approx([2 * third + 2, 2, third + 1, 0])
+    assert [x[5] for x in got] == pytest.approx([200 / 3, 100, 100 / 3, 0])
+
+
+def test_codebooks_that_differ_between_deliveries(spark, tmp_path):
+    def book(labels):
+        return _xlsx({"Val labels": [["Val labels"], ["Variable", "Value", "Label"], *labels]})
+
+    first = [("waves/a.xlsx", book([["g", 1, "Man"], [None, 2, "Woman"]])), ("waves/b.xlsx", book([["g", "1.0", "Male"], [None, 3, "x"]]))]
+    again = [("waves/a.xlsx", book([["g", 1, "Man"], [None, 2, None]]))]
+    for name, files in (("workbook_files", first), ("revised_workbooks", again)):
+        spark.createDataFrame(files, "file_name string, content binary").write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows_of(delivery.codebook_drift(spark, str(tmp_path)), "code", "label", "n_files", "first_file") == sorted([
+        ("1", "Male", 1, "waves/b.xlsx"), ("1", "Man", 2, "waves/a.xlsx"), ("2", "Woman", 1, "waves/a.xlsx"), ("2", None, 1, "waves/a.xlsx")], key=repr)
