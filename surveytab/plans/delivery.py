@@ -214,18 +214,48 @@ def load_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return codebook_sheets(_cells(spark, data_dir, WAVE_PREFIX, [LABEL_SHEET]))
 
 
-def codebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes whose label differs between the delivered codebooks, first deliveries and corrections alike.
+def _all_deliveries(spark: SparkSession, data_dir: str, sheet: str, purpose: str) -> DataFrame:
+    """One sheet's cells of all wave workbooks, first deliveries and corrections; unreadable files are quarantined.
 
-    A blank label counts as a label of its own; unreadable files are quarantined.
+    A corrected workbook may bear the name of the first one, so names have a
+    digit in front: 0 for first deliveries, 1 for corrections.
     """
-    # A corrected workbook may bear the name of the first one: a digit in front tells them apart.
     files = [read_table(spark, data_dir, name).where(F.col("file_name").startswith(WAVE_PREFIX))
              .select(F.concat(F.lit(str(i)), "file_name").alias("file_name"), "content")
              for i, name in enumerate(("workbook_files", "revised_workbooks"))]
-    cells = write_and_read(W.workbook_cells(files[0].unionByName(files[1]), [LABEL_SHEET]), "codebook-cells", partition_by=None)
-    write_and_read(W.quarantine(cells), "codebook-quarantine", partition_by=None)
-    sheets = codebook_sheets(cells)
+    cells = write_and_read(W.workbook_cells(files[0].unionByName(files[1]), [sheet]), f"{purpose}-cells", partition_by=None)
+    unread = W.quarantine(cells)
+    write_and_read(unread.withColumn("file_name", F.substring("file_name", 2, 1 << 30)), f"{purpose}-quarantine", partition_by=None)
+    return cells
+
+
+def workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per interview over first deliveries and corrections, the last delivery winning as a whole.
+
+    Rows without a record number are quarantined.
+    """
+    rows = wave_rows(_all_deliveries(spark, data_dir, RAW_SHEET, "corrections"))
+    delivered = read_table(spark, data_dir, "revised_workbooks").select(F.concat(F.lit("1"), "file_name").alias("_file"), "delivered")
+    # One row per corrected file; first deliveries have no time and come before all of them.
+    rows = write_and_read(rows.join(F.broadcast(delivered), F.col("file_name") == F.col("_file"), "left").drop("_file"),
+                          "corrections-rows", partition_by=None)
+    write_and_read(rows.where("record is null").withColumn("file_name", F.substring("file_name", 2, 1 << 30)),
+                   "corrections-without-record", partition_by=None)
+    fields = [f.name for f in WAVE_SCHEMA.fields if f.name != "record"]
+    order = F.struct(F.coalesce("delivered", F.lit("0001-01-01").cast("timestamp")), "file_name", "row_no")
+    merged = rows.where("record is not null").groupBy("record").agg(
+        F.count("*").alias("n_versions"), F.max_by(F.struct("file_name", *fields), order).alias("_last"))
+    return write_and_read(merged.select(
+        "record", "n_versions", F.substring(F.col("_last.file_name"), 2, 1 << 30).alias("file_name"),
+        *[F.col(f"_last.{name}").alias(name) for name in fields]), "corrected-responses", partition_by=None)
+
+
+def codebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose label differs between the delivered codebooks, first deliveries and corrections alike.
+
+    A blank label counts as a label of its own.
+    """
+    sheets = codebook_sheets(_all_deliveries(spark, data_dir, LABEL_SHEET, "codebook"))
     sheets = sheets.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("variable", "code", "label")})
     labels = (prepare_codebook(sheets, by=["file_name"]).groupBy("variable", "code", "label")
               .agg(F.count("*").alias("n_files"), F.min(F.substring("file_name", 2, 1 << 30)).alias("first_file")))

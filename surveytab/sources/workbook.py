@@ -9,6 +9,7 @@ are not readable workbooks produce one status row and land in a quarantine.
 
 from __future__ import annotations
 
+import datetime
 import io
 import re
 import sys
@@ -33,7 +34,7 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 CELL_SCHEMA = ("file_name string, sheet string, sheet_no int, row long, col int, text string, num double, "
                "is_bool boolean, error string")
 
-# Rows emitted per pandas batch, so one large workbook never sits whole in memory.
+# Rows emitted per pandas batch.
 _BATCH_ROWS = 50_000
 
 
@@ -74,7 +75,24 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_inline_text(si) for si in root.iter(f"{_NS}si")]
 
 
-def _sheet_cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str | None, float | None, bool]]:
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """The cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    # Quoted, bracketed and escaped parts of a format are text, not date fields.
+    own = {f.get("numFmtId"): re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", "")) for f in root.iter(f"{_NS}numFmt")}
+    dates = {i for i, code in own.items() if re.search("[ymdhs]", code.lower())} | {str(i) for i in (*range(14, 23), *range(45, 48))} - own.keys()
+    styles = root.find(f"{_NS}cellXfs")
+    return {str(i) for i, xf in enumerate(styles if styles is not None else ()) if xf.get("numFmtId") in dates}
+
+
+def _date_text(days: float) -> str:
+    """A stored date (days since the end of 1899), to the second."""
+    return str(datetime.datetime(1899, 12, 30) + datetime.timedelta(seconds=round(days * 86400)))
+
+
+def _sheet_cells(data: bytes, shared: list[str], dates: set[str]) -> Iterator[tuple[int, int, str | None, float | None, bool]]:
     """(row, col, text, num, is_bool) per non-empty cell, plus (row, 0, ...) for every row seen."""
     row_no = 0
     for _, elem in ET.iterparse(io.BytesIO(data), events=("end",)):
@@ -101,6 +119,9 @@ def _sheet_cells(data: bytes, shared: list[str]) -> Iterator[tuple[int, int, str
                     yield row_no, col_no, raw, None, False
                 elif raw is not None:
                     x = float(raw)
+                    if c.get("s") in dates:
+                        yield row_no, col_no, _date_text(x), None, False
+                        continue
                     yield row_no, col_no, _number_text(x), x, False
             elem.clear()
 
@@ -110,14 +131,14 @@ def decode_workbook(file_name: str, content: bytes, sheets: Sequence[str] | None
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         paths = _sheet_paths(z)
-        shared = _shared_strings(z)
+        shared, dates = _shared_strings(z), _date_styles(z)
         order = {name: i for i, name in enumerate(paths, start=1)}
         wanted = list(paths) if sheets is None else [s for s in sheets if s in paths]
         cells = []
         for sheet in wanted:
-            for row, col, text, num, is_bool in _sheet_cells(z.read(paths[sheet]), shared):
+            for row, col, text, num, is_bool in _sheet_cells(z.read(paths[sheet]), shared, dates):
                 cells.append((file_name, sheet, order[sheet], row, col, text, num, is_bool, None))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError) as exc:
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OverflowError) as exc:
         yield (file_name, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")
         return
     if not paths:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -194,3 +195,18 @@ def test_codebooks_that_differ_between_deliveries(spark, tmp_path):
         spark.createDataFrame(files, "file_name string, content binary").write.parquet(str(tmp_path / f"{name}.parquet"))
     assert rows_of(delivery.codebook_drift(spark, str(tmp_path)), "code", "label", "n_files", "first_file") == sorted([
         ("1", "Male", 1, "waves/b.xlsx"), ("1", "Man", 2, "waves/a.xlsx"), ("2", "Woman", 1, "waves/a.xlsx"), ("2", None, 1, "waves/a.xlsx")], key=repr)
+
+
+def test_the_last_delivery_of_an_interview_wins(spark, tmp_path):
+    header = ["record", "uuid", "date", "gender", "region", "aware", "sat", "nps", "member", "brand", "comment"]
+
+    def book(*rows):
+        return _xlsx({"Raw Data": [header, *rows]})
+
+    when = datetime.datetime(2026, 3, 1)
+    spark.createDataFrame([("waves/a.xlsx", book([1, "u1", "d", 1, 1, 1, 5], [2, "u2", "d", 1]))], "file_name string, content binary").write.parquet(
+        str(tmp_path / "workbook_files.parquet"))
+    again = [("waves/a.xlsx", when, book([1, "u1", "e", 2], [None, "lost"])), ("waves/0.xlsx", when + datetime.timedelta(1), book([1, "u1", "f", 3], [1, "u1", "g", 4]))]
+    spark.createDataFrame(again, "file_name string, delivered timestamp, content binary").write.parquet(str(tmp_path / "revised_workbooks.parquet"))
+    assert rows_of(delivery.workbook_corrections(spark, str(tmp_path)), "record", "n_versions", "file_name", "date", "gender", "sat") == [
+        (1, 4, "waves/0.xlsx", "g", 4.0, None), (2, 1, "waves/a.xlsx", "d", 1.0, None)]
