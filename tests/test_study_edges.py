@@ -6,7 +6,6 @@ import datetime
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import write_study
 from test_sources import _xlsx
