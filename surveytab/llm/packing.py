@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.llm.tables import numbered, stored, table
-from surveytab.session import small_frame
 
 SEQUENCE_TOKENS = 1024
 #: Stands after each document.
@@ -119,8 +118,9 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     found = stored(texts.mapInArrow(pieces, _PIECES), "pieces")
     counts = {r.length: r["count"] for r in found.groupBy("length").count().collect()}
-    places = F.broadcast(small_frame(
-        docs.sparkSession, _places(shortest_pack_first(counts, size)),
+    # At most as many rows as ``size`` patterns have places, whatever the number of documents.
+    places = F.broadcast(docs.sparkSession.createDataFrame(
+        _places(shortest_pack_first(counts, size)),
         "_length long, _first long, _last long, _sequence long, offset long"))
     ranked = numbered(found, ["length"], [F.col("id").asc(), F.col("start").asc()], "_rank")
     return ranked.join(places, (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("_first"), F.col("_last"))).select(
