@@ -27,7 +27,7 @@ SAMPLE_ROWS = 1000
 RULES = {
     "symbols": "n_symbols > 0.3 * n_words",
     "word length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
-    "repeated lines": r"n_dup_lines > 0.3 * (regexp_count(text, '\n') + 1)",
+    "repeated lines": r"n_dup_lines > 0.5 * (regexp_count(text, '\n') + 1)",
     "capitals": r"regexp_count(text, r'\p{Lu}') > 0.5 * word_chars",
     "few letters": r"regexp_count(text, r'\p{L}') < 0.5 * word_chars",
     "stuttering": r"regexp_count(text, r'(?<!\S)(\S+)(?=\s+\1(?!\S))') > 0.2 * n_words",
