@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from surveytab.llm import exact_dedup, fluency, language, main_text, mixing, near_dedup, packing, quality, toxicity
+from surveytab.llm import chat, exact_dedup, fluency, language, main_text, mixing, near_dedup, packing, quality, toxicity
+from surveytab.llm.components import components
 from surveytab.llm.tables import numbered, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -295,3 +296,53 @@ def test_pipeline(spark, docs, tmp_path):
         clashing = stored(stage(spark, clashing, str(tmp_path)), "stage")
         assert clashing.columns == [*docs.columns, "id", "size", "lang_pred", "kept"]
     assert clashing.count() > 0
+
+
+def test_chats_read_back_as_they_were(spark):
+    """Turns are made of the template's control strings and escapes."""
+    rng = random.Random(8)
+    parts = ["###", " ", "### ", ": ", ":", "</turn>", "\n", "\\", "<", "/turn>", "#", "user", "é🙂", "</turn>\n### assistant: "]
+    turns = [(i // 4, i % 4, "".join(rng.choices(parts, k=rng.randint(0, 3))) if i % 5 == 0 else ["user", "assistant"][i % 2],
+              "".join(rng.choices(parts, k=rng.randint(0, 7)))) for i in range(1200)]
+    found = chat.formatted(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    back = {r.conv_id: r for r in found.select("*", chat.parsed(F.col("formatted")).alias("turns")).collect()}
+    for key, r in back.items():
+        own = [(role, text) for conv, _, role, text in turns if conv == key]
+        assert [tuple(x) for x in r.turns] == own
+        assert "".join(s.text for s in r.segments) == r.formatted
+        learned = [re.sub(r"\\(.)", r"\1", s.text, flags=re.S) if "\\" in s.text else s.text for s in r.segments if s.loss]
+        assert learned == [text for role, text in own if role == "assistant"]
+
+
+def test_components_of_chains_and_stars(spark):
+    rng = random.Random(9)
+    nodes = [*range(200)]
+    rng.shuffle(nodes)
+    edges = [*zip(nodes[:60], nodes[1:61]), *((nodes[70], x) for x in nodes[71:90]), *((rng.choice(nodes[100:]), rng.choice(nodes[100:])) for _ in range(60))]
+    component = {x: x for x in nodes}
+    for _ in nodes:
+        for a, b in edges:
+            component[a] = component[b] = min(component[a], component[b])
+    found = {r.id: r.component for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}
+    assert found == {x: least for x, least in component.items() if x != least}
+
+
+def test_links_beside_a_common_centre_are_candidates(spark):
+    """Copies share some of their changes, so that many are near each other but far from the first one."""
+    rng = random.Random(11)
+    centre = {*range(100)}
+    sets = []
+    for family in range(40):
+        shared = rng.sample(range(100), rng.randint(6, 14))
+        for _ in range(3):
+            lost = {*shared, *rng.sample(range(100), rng.randint(0, 5))}
+            sets.append((centre - lost) | {1000 * family + x for x in shared} | {10**6 + rng.randrange(300) for _ in range(rng.randint(0, 4))})
+
+    def near(a, b):
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    rows = [(i + 1, 0, len(s), len(centre), near(s, centre), sorted(s ^ centre), 0 if near(s, centre) else i + 1) for i, s in enumerate(sets)]
+    balls = spark.createDataFrame(rows, "x long, y long, x_n long, y_n long, linked boolean, differences array<long>, `group` long")
+    found = {(r.x, r.y) for r in near_dedup.across(balls, 80).collect()}
+    wanted = {(i + 1, j + 1) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if near(a, b) and rows[i][-1] != rows[j][-1]}
+    assert len(wanted) > 50 and wanted <= found and len(found) < len(sets) ** 2 / 8
