@@ -48,7 +48,7 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if sc.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="surveytab-checkpoints-"))
     return sc.getCheckpointDir()
