@@ -26,15 +26,14 @@ def _nearest(edges: DataFrame, larger: bool) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every node but the smallest ones.
 
-    ``edges`` has columns ``a`` and ``b``. Two steps take turns, each a grouping
+    ``edges`` has two columns. Two steps take turns, each a grouping
     and a join: hang the larger neighbours of each node on its smallest one,
     then the smaller ones. Stars around the smallest nodes remain.
     """
-    edges = stored(edges.where("a <> b").select("a", "b").distinct(), "links")
-    state = None
+    edges = stored(edges.toDF("a", "b").where("a <> b").distinct(), "links")
     while True:
         edges = stored(_nearest(_nearest(edges, True), False), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
+        # Done when no node hangs on two others, or on one that hangs itself.
+        hanging = edges.groupBy("a").count()
+        if hanging.where("count > 1").isEmpty() and edges.join(hanging.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = now

@@ -35,6 +35,7 @@ BANDS, ROWS = 45, 6
 SAMPLES = BANDS * ROWS
 #: 64-bit words of an odd sketch.
 SKETCH_WORDS = 8
+FILTER_ROWS = 1 << 20
 #: Deviations by which a sketch may miss before a candidate is dropped.
 SKETCH_MARGIN = 6
 
@@ -121,6 +122,18 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.withColumn("possible", near & (differing <= most_bits(percent))).drop("x_odd", "y_odd")
 
 
+def _of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids.
+
+    Most others are left out before the shuffle, by a table of hashed ids that
+    has ``FILTER_ROWS`` rows at most, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_ROWS))
+    ids = ids.distinct()
+    return (texts.join(F.broadcast(ids.select(place.alias("place")).distinct()), place == F.col("place"), "left_semi")
+            .join(ids, "id", "left_semi"))
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``x`` and ``y`` of the pairs, whether their full sets are ``linked``, and the shingles that only one has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +151,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 ["x", "y", "linked", "differences"])
 
     pairs = stored(pairs, "candidates")
-    wanted = stored(texts.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
-                    .dropDuplicates(["id"]), "candidate-texts")
+    ids = pairs.select(F.col("x").alias("id")).distinct().union(pairs.select("y").distinct())
+    wanted = stored(_of(texts, ids).dropDuplicates(["id"]), "candidate-texts")
     for end in "xy":
         pairs = pairs.join(wanted.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")), end)
     return pairs.select("x", "y", "x_text", "y_text").mapInArrow(run, "x long, y long, linked boolean, differences array<long>")
@@ -200,14 +213,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     crowded = pairs.groupBy("y").count().where("count > 1")
     pairs = pairs.where("possible").unionByName(pairs.where("not possible").join(crowded.select("y"), "y", "left_semi"))
     compared = stored(_compared(pairs.select("x", "y"), texts, words, percent), "compared")
-    edges = compared.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    groups = components(edges)
+    groups = components(compared.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
 
     balls = (compared.join(pairs.select("x", "y", "x_n", "y_n"), ["x", "y"]).join(groups.withColumnRenamed("id", "x"), "x", "left")
              .withColumn("group", F.coalesce("component", "x")))
     rest = _possible(across(balls, percent), alone, percent).where("possible").select("x", "y")
-    found = _compared(rest, texts, words, percent).where("linked").select("x", "y")
-    groups = components(edges.union(found))
+    found = stored(_compared(rest, texts, words, percent).where("linked").select("x", "y"), "links")
+    if not found.isEmpty():
+        groups = components(groups.union(found))
 
     named = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "set", F.coalesce("component", "first").alias("component_id"))
