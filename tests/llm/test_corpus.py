@@ -209,18 +209,31 @@ def test_languages_are_learned(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
-def test_scores_by_backoff(docs, corpus):
-    texts = {key: words_of(text) for key, text, *_ in corpus}
+def check_backoff(found, texts):
     words = Counter(w for t in texts.values() for w in t)
     pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
     total = sum(words.values())
-    found = {r.doc_id: r for r in fluency.log_scores(docs).collect()}
+    found = {r.doc_id: r for r in found.collect()}
     for key, text in texts.items():
         wanted = sum((math.log(words[text[0]] / total) if text else 0,
                       *(math.log(pairs[a, b] / words[a] if pairs[a, b] > 1 else 0.4 * words[b] / total) for a, b in zip(text, text[1:]))))
         assert found[key].n_words == len(text) and found[key].log_score == pytest.approx(wanted)
 
 
+def test_scores_by_backoff(docs, corpus):
+    texts = {key: words_of(text) for key, text, *_ in corpus}
+    check_backoff(fluency.log_scores(docs), texts)
+    # Most words and pairs are looked up in their buckets.
+    check_backoff(fluency.log_scores(docs, share=0.01), texts)
+
+
+def test_rare_words_of_a_large_vocabulary_keep_their_own_counts(spark):
+    texts = {i: [f"w{(i * 701 + k) % 70_000}" for k in range(900)] for i in range(100)}
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    check_backoff(fluency.log_scores(rows), texts)
+    check_backoff(fluency.log_scores(rows, share=1e-4), texts)
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     article = "<h1>Title &amp; more</h1><p>" + "Some   words\nhere. " * 9 + "<br>End<p>Short." + "<script>var t='</p>'</script>"
     page = (f"<html><head><title>T</title></head><body><header><a href=/>Home</a></header><nav><ul><li><a>Menu</a></ul></nav>"
