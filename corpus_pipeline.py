@@ -17,9 +17,16 @@ from surveytab.llm.tables import stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what is in no language; name the language where it was missing."""
+    """Drop what is in no language; name the language where it was missing.
+
+    Where no document names one, there is nothing to learn from: all texts with
+    a letter stay as they are.
+    """
     examples = docs.select(F.col("doc_id").alias("id"), "text", "lang")
-    found = language.identify(docs, language.learn(examples))
+    network = language.learn(examples)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, network)
     return (found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
             .select(*docs.columns))
 

@@ -311,6 +311,12 @@ def test_pipeline(spark, docs, tmp_path):
     assert clashing.count() > 0
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "école", None), (3, "12 %", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
+
+
 def test_chats_read_back_as_they_were(spark):
     """Turns are made of the template's control strings and escapes."""
     rng = random.Random(8)
