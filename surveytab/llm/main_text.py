@@ -57,6 +57,15 @@ class Block(NamedTuple):
     text: str
     gain: float
     parent: int
+    burden: float | None  # what names around its article say against it; None outside of articles
+
+
+class Element(NamedTuple):
+    tag: str
+    gain: float  # what it and those around it say
+    number: int
+    against: float  # the part of names that speak against content
+    burden: float | None  # that part around the innermost article or main element
 
 
 class _Blocks(HTMLParser):
@@ -65,7 +74,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, float, int]] = []  # element, what it and those around it say, number
+        self.open: list[Element] = []
+        self.burdens: dict[str, list[float]] = {"article": [], "main": []}
         self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -75,10 +85,10 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, gain, _ = self.open[-1] if self.open else ("", 0.0, 0)
+            gain, burden = (self.open[-1].gain, self.open[-1].burden) if self.open else (0.0, None)
             gain += DOUBT + LENGTH_GAIN * min(1, len(text) / FULL_LENGTH) - LINK_COST * min(1, self.linked / len(text))
-            around = self.open[-2][2] if len(self.open) > 1 else 0
-            self.blocks.append(Block(text, gain, around))
+            around = self.open[-2].number if len(self.open) > 1 else 0
+            self.blocks.append(Block(text, gain, around, burden))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,10 +107,17 @@ class _Blocks(HTMLParser):
             if self.open and self.open[-1][0] in ("p", tag if tag in UNNESTED else "p"):
                 self.open.pop()
             if tag not in EMPTY:
-                named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-                gain = ELEMENTS.get(tag, 0.0) + (sum(NAMES.get(x, 0.0) for x in set(re.split(r"[^a-z]+", named))) if named else 0.0)
+                # Names on the whole page tell how it is laid out, not what a block is.
+                named = "" if tag in ("html", "body") else " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+                says = [NAMES.get(x, 0.0) for x in set(re.split(r"[^a-z]+", named))] if named else []
+                around = self.open[-1] if self.open else Element("", 0.0, 0, 0.0, None)
+                burden = around.burden
+                if tag in self.burdens:
+                    burden = around.against
+                    self.burdens[tag].append(burden)
                 self.elements += 1
-                self.open.append((tag, gain + (self.open[-1][1] if self.open else 0.0), self.elements))
+                self.open.append(Element(tag, around.gain + ELEMENTS.get(tag, 0.0) + sum(says), self.elements,
+                                         around.against + sum(x for x in says if x < 0), burden))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -130,7 +147,22 @@ def blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return relieved(parser.blocks, max(parser.burdens["article"] or parser.burdens["main"] or [0.0]))
+
+
+def relieved(found: list[Block], burden: float) -> list[Block]:
+    """Blocks in articles without the ``burden`` of names on what holds the page's main article.
+
+    It stays if the page has more content elsewhere: then the articles are
+    teasers in a sidebar or the like.
+    """
+    if not burden:
+        return found
+    burdened = [b.burden is not None and b.burden <= burden for b in found]
+    inside = sum(len(b.text) for b, own in zip(found, burdened) if own and b.gain - burden > 0)
+    if inside <= sum(len(b.text) for b, own in zip(found, burdened) if not own and b.gain > 0):
+        return found
+    return [b if b.burden is None else b._replace(gain=b.gain - max(burden, b.burden)) for b in found]
 
 
 def least_cut(gains: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:

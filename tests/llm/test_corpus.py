@@ -243,6 +243,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [main_text.main_text(x) for x in ("", "<", "<![x[", "<!--", "</p></div>")] == ["", "", "", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar comments-open'>{}</body>", "<div class=has-sidebar>{}</div>", "<main><div id=no-sidebar>{}</div></main>"])
+def test_names_on_what_holds_the_article_do_not_count_against_it(page):
+    text = "Some words here. " * 20
+    teaser = f"<aside class=related><article><p>{'Read this too. ' * 20}</p></article></aside>"
+    assert main_text.main_text(page.format(f"<nav>Menu</nav><article><p>{text}</p></article>{teaser}")) == text.strip()
+    assert main_text.main_text(f"<main><p>{text * 2}</p></main><div class=sidebar><article><p>{text}</p></article></div>") == (text * 2).strip()
+
+
 def test_the_cut_is_the_cheapest():
     rng = random.Random(3)
     for _ in range(40):
