@@ -35,17 +35,21 @@ BLOCK = 64
 WORDS_SEEN = 200_000
 TOXIC_SCORE = 0.3
 
-_WORD = re.compile(r"[^\W\d_]{4,}")
+#: Chinese characters and kana, which are written without spaces between words.
+_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+|[{_UNSPACED}]+")
 
 
 def words(text: str) -> Counter[str]:
-    """The words of four letters or more, in lower case, with their counts."""
+    """The words in lower case, with their counts; Chinese and Japanese ones as they run on."""
     return Counter(_WORD.findall(text.lower()))
 
 
-def terms(word: str) -> tuple[str, str, str]:
-    """A word, its first four and its first five letters."""
-    return word, f"{word[:4]}-", f"{word[:5]}-"
+def terms(word: str) -> tuple[str, ...]:
+    """A word and, if it is long enough, its first four and five letters; of Chinese, each two neighbouring characters."""
+    if word[0] >= "\u3040" and re.match(f"[{_UNSPACED}]", word):
+        return tuple({word, *(word[i:i + 2] for i in range(len(word) - 1))})
+    return (word, f"{word[:4]}-", f"{word[:5]}-") if len(word) > 3 else (word,)
 
 
 class Index(NamedTuple):
@@ -141,19 +145,25 @@ def _vectors(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = places.value
-        seen: dict[str, tuple[int, ...]] = {}
+        seen: set[str] = set()
+        telling: dict[str, list[int]] = {}
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 found = Counter()
-                for word, n in words(text.as_py() or "").items():
-                    if word not in seen:
-                        seen[word] = tuple(known[term] for term in terms(word) if term in known)
-                    for place in seen[word]:
-                        found[place] += n
+                counts = words(text.as_py() or "")
+                new = set(counts) - seen
+                for word in new:
+                    if own := [known[term] for term in terms(word) if term in known]:
+                        telling[word] = own
+                seen |= new
+                for word in counts.keys() & telling.keys():
+                    for place in telling[word]:
+                        found[place] += counts[word]
                 rows.append(sorted(found.items()))
                 if len(seen) > WORDS_SEEN:
                     seen.clear()
+                    telling.clear()
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([[t for t, _ in x] for x in rows], kind), pa.array([[n for _, n in x] for x in rows], kind)],

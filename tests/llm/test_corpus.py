@@ -299,6 +299,16 @@ def test_toxicity_is_learned(spark):
     assert scores[1000] == scores[1001] < 0.1
 
 
+@pytest.mark.parametrize("insult, plain", [("zug", "{} {}"), ("坏蛋", "今天{}天气很好{}我们去公园")])
+def test_short_toxic_words_count(spark, insult, plain):
+    """The texts are made up; one short word tells toxic ones."""
+    rng = random.Random(7)
+    rows = [(i, f"{sentence(rng, 20)} {plain.format(insult if i % 5 == 0 else '', '')}") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int")
+    found = toxicity.scored(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in found)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
