@@ -38,15 +38,15 @@ def byte_encoder(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE ``tokenizer.json``, given as text.
 
     It returns the ids that the ``tokenizers`` library returns for the file,
-    several times faster. Strings of special tokens are ordinary text.
+    several times faster. Strings of added tokens get the ids of these.
     """
     model = json.loads(vocabulary)["model"]["vocab"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model.items() if all(c in byte_of for c in token)}
-    special = {token["content"] for token in json.loads(vocabulary)["added_tokens"]}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens={},
+    special = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens=special,
                              mergeable_ranks={t: i for t, i in ranks.items() if t.decode("utf-8", "replace") not in special})
 
 
@@ -109,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: s
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("id"), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_TOKEN)
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN)
                 rows += [(key.as_py(), *piece, len(ids)) for piece in cut(ids, size)]
             if rows:
                 yield pa.RecordBatch.from_arrays(

@@ -153,10 +153,9 @@ def test_ids_are_those_of_the_tokenizers_library(corpus):
     with open(TOKENIZER, encoding="utf-8") as file:
         encoder = packing.byte_encoder(file.read())
     reference = Tokenizer.from_file(TOKENIZER)
-    reference.encode_special_tokens = True
     texts = [text or "" for _, text, *_ in corpus] + ["  two  spaces\n\n\ttab ", "it's 12,5 €", "日本語 🙂‍ x", "<|endoftext|>", "\r\n \x85"]
     for text in texts:
-        assert encoder.encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_is_packed_once(docs, corpus):
