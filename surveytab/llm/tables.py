@@ -52,3 +52,20 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out:
     for g in groups:
         same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     return sliced.join(starts, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(out))
+
+
+#: A key with more than one in this many rows is frequent.
+FREQUENT = 1000
+
+
+def joined(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their ``groups`` (one row per ``key``, its number of rows in ``size``).
+
+    Both tables should be stored ones. A frequent key would put its rows into
+    one task, so the groups of these, of which there are ``FREQUENT`` at most,
+    are broadcast, and only the other rows are shuffled.
+    """
+    least = (groups.agg(F.sum(size)).first()[0] or 0) / FREQUENT
+    frequent = F.broadcast(groups.where(F.col(size) > least))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(groups.where(F.col(size) <= least), key)
+    return rows.join(frequent, key).unionByName(rest)
