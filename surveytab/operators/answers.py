@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from surveytab.functions import (
     stub_text,
 )
 from surveytab.operators.labels import label_hit, labelled_text
+from surveytab.sources.sinks import write_and_read
 from surveytab.sources.tables import data_columns, position_key
 
 
@@ -55,8 +55,11 @@ def long_answers(df: DataFrame, questions: Sequence[str], keep: Sequence[str] =
     NULL answers are kept. ``extra`` columns are evaluated once per input row
     and carried along (for example banner membership).
     """
-    structs = F.array(*[answer_struct(df, q, maps) for q in questions])
-    return df.select(*[col_of(k) for k in keep], *extra, F.inline(structs))
+    kept = [*[col_of(k) for k in keep], *extra]
+    if not questions:
+        none = F.struct(F.lit("").alias("question"), F.lit("").alias("stub"), F.lit(0.0).alias("num"))
+        return df.limit(0).select(*kept, F.inline(F.array(none)))
+    return df.select(*kept, F.inline(F.array(*[answer_struct(df, q, maps) for q in questions])))
 
 
 def answer_histogram(df: DataFrame, questions: Sequence[str], with_first_seen: bool = False,
@@ -81,13 +84,10 @@ def shared(df: DataFrame) -> DataFrame:
     differently, so Spark cannot reuse the exchange between them, and
     adaptive execution starts independent stages at the same time; either way
     the input would be scanned and aggregated once per branch. Aggregates are
-    small next to the input, so the result is persisted (memory, spilling to
-    disk) and filled by one counting pass before any branch reads it. A lost
-    block is recomputed from its lineage.
+    small next to the input, so the result is written to the session's shared
+    folder: it takes no executor storage and outlives lost executors.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    return write_and_read(df, "shared", partition_by=None)
 
 
 def numeric_questions(df: DataFrame, questions: Sequence[str]) -> list[str]:

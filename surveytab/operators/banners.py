@@ -1,8 +1,10 @@
 """Banner cuts: which subgroups a crosstab shows, and who belongs to each.
 
-A cut is one equality on a labelled answer. The banner sheet is small (one row
-per crosstab column), so it is collected to build one boolean expression per
-cut; membership is then evaluated per respondent inside the scan stage.
+A cut is one equality on a labelled answer. A banner sheet usually describes the
+columns of a printed table, so it is collected to build one boolean expression
+per cut; membership is then evaluated per respondent inside the scan stage. A
+longer list of cuts, such as one per outlet, is joined with the respondents'
+answers on variable and value instead.
 """
 
 from __future__ import annotations
@@ -10,14 +12,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveytab.operators.labels import equals_labelled
+from surveytab.functions import col_of
+from surveytab.operators.labels import LabelSource, equals_labelled, labelled_text
 from surveytab.session import small_frame
 
-# Most cuts one banner may hold; a banner sheet describes columns of a printed table.
-MAX_CUTS = 10_000
+# Most cuts that are evaluated side by side: Spark generates code for up to 100 columns.
+MAX_CUTS_AS_COLUMNS = 90
+
+# Most cuts one banner may hold; their list is kept on the driver and broadcast.
+MAX_CUTS = 1_000_000
 
 TOTAL_ID = 0
 TOTAL_NAME = "Total"
@@ -65,6 +71,24 @@ def cut_conditions(df: DataFrame, cuts: Sequence[Cut],
     return [equals_labelled(df, c.variable, c.value, maps) for c in cuts]
 
 
+def cut_table(spark: SparkSession, cuts: Sequence[Cut]) -> DataFrame:
+    """(banner_id, variable, value) of the cuts, at most ``MAX_CUTS`` rows, for a broadcast."""
+    return F.broadcast(small_frame(spark, [(c.banner_id, c.variable, c.value) for c in cuts],
+                                   "banner_id int, variable string, value string"))
+
+
+def joined_members(df: DataFrame, cuts: Sequence[Cut], maps: LabelSource, keep: Sequence[Column]) -> DataFrame:
+    """``keep`` and ``banner_id`` for every cut that a row belongs to, Total left out.
+
+    Each row is unpivoted into its labelled answers to the variables that cuts
+    test, and these are looked up in the list of cuts.
+    """
+    variables = sorted({c.variable for c in cuts})
+    held = F.array(*[F.struct(F.lit(v).alias("variable"), labelled_text(df, v, maps).alias("value")) for v in variables])
+    rows = df.select(*keep, F.inline(held))
+    return rows.join(cut_table(df.sparkSession, cuts), ["variable", "value"]).drop("variable", "value")
+
+
 def membership_ids(df: DataFrame, cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> Column:
     """Array of banner ids a row belongs to: Total (0) first, then every matching cut."""
     ids = [F.lit(TOTAL_ID)]
@@ -75,10 +99,12 @@ def membership_ids(df: DataFrame, cuts: Sequence[Cut], maps: Mapping[str, Mappin
 def banner_membership(df: DataFrame, cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
                       keep: Sequence[str] = ("record",)) -> DataFrame:
     """One row per (respondent row, cut it belongs to), Total included."""
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        kept = [col_of(k) for k in keep]
+        return df.select(*kept, F.lit(TOTAL_ID).alias("banner_id")).unionByName(joined_members(df, cuts, maps, kept))
     return df.select(*keep, F.explode(membership_ids(df, cuts, maps)).alias("banner_id"))
 
 
-
 def invalid_banners(banner_rows: DataFrame, columns: Sequence[str], member_counts: DataFrame) -> DataFrame:
     """Cuts that are skipped or select nobody, with the first reason that applies.
 

@@ -22,15 +22,34 @@ from surveytab.session import small_frame
 MAX_INLINE_LABELS = 100_000
 
 
+# Rows of a sheet that are filled down together.
+SLICE_ROWS = 1 << 20
+
+
+def filled_down(codebook: DataFrame, by: Sequence[str] = (), slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """``codebook`` with the last named variable carried down; NULL before the first name.
+
+    Each slice of the sheet is filled by itself. What it has before its own
+    first name comes from the last slice that names a variable, which takes a
+    window over one row per slice.
+    """
+    keys = [*by, "_slice"]
+    sliced = codebook.withColumn("_slice", F.floor(F.col("row_no") / slice_rows))
+    ends = sliced.groupBy(*keys).agg(F.max_by("variable", F.when(F.col("variable").isNotNull(), F.col("row_no"))).alias("_last"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    inside = Window.partitionBy(*keys).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    filled = sliced.withColumn("_own", F.last("variable", ignorenulls=True).over(inside)).join(carried, keys)
+    return filled.withColumn("variable", F.coalesce("_own", "_carried")).select(*codebook.columns)
+
+
 def codebook_ffill(codebook: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Carry the last named variable down each block; rows before the first name are dropped.
 
     ``by`` names columns that separate sheets (for example the source file), so
     one sheet never fills into another.
     """
-    w = Window.partitionBy(*by).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = codebook.withColumn("variable", F.last("variable", ignorenulls=True).over(w))
-    return filled.where(F.col("variable").isNotNull()).select(*by, "row_no", "variable", "code", "label")
+    return filled_down(codebook, by).where(F.col("variable").isNotNull()).select(*by, "row_no", "variable", "code", "label")
 
 
 def codebook_last_wins(filled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,8 +139,7 @@ def codebook_issues(codebook_rows: DataFrame, columns: Sequence[str]) -> DataFra
     not_a_column (the filled variable is not a data column).
     """
     spark = codebook_rows.sparkSession
-    w = Window.orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = codebook_rows.withColumn("fvar", F.last("variable", ignorenulls=True).over(w))
+    filled = filled_down(codebook_rows).withColumnRenamed("variable", "fvar")
     code_text = normalize_code(F.col("code"))
     later = Window.partitionBy("fvar", "_code").orderBy(F.col("row_no").desc())
     cols = small_frame(spark, [(c,) for c in columns], "fvar string").withColumn("_is_col", F.lit(True))

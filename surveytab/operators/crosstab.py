@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.functions import (
+    col_of,
     format_cell,
     is_numeric_type,
     parse_number,
@@ -25,7 +26,8 @@ from surveytab.functions import (
     unique_sheet_name,
 )
 from surveytab.operators.answers import labelled_long, shared
-from surveytab.operators.banners import TOTAL_ID, TOTAL_NAME, Cut, cut_conditions
+from surveytab.operators.banners import MAX_CUTS_AS_COLUMNS, TOTAL_ID, TOTAL_NAME, Cut, cut_conditions, cut_table, joined_members
+from surveytab.operators.labels import labelled_text
 from surveytab.operators.ordering import rank_in_groups, stub_sort_keys
 from surveytab.session import small_frame
 
@@ -63,9 +65,31 @@ def grid_from_wide(wide: DataFrame, cuts: Sequence[Cut], keep: Sequence[str] = (
     return wide.select(*keep, "question", "stub", F.inline(F.array(*cells)))
 
 
+def grid_by_join(df: DataFrame, stubs: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
+                 maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = ()) -> DataFrame:
+    """The dense grid for more cuts than fit side by side: ``stubs`` with banner_id and n for Total and every cut.
+
+    ``stubs`` are wide counts without cuts. Rows are joined with the cuts they
+    belong to and counted, which gives the cells that somebody is in; the others
+    are filled up with 0.
+    """
+    answers = F.array(*[F.struct(F.lit(q).alias("question"), labelled_text(df, q, maps).alias("stub")) for q in questions])
+    members = joined_members(df, cuts, maps, [*map(col_of, group), answers.alias("_answers")])
+    keys = [*group, "question", "stub", "banner_id"]
+    counts = (members.select(*group, "banner_id", F.inline("_answers")).where(F.col("stub").isNotNull())
+              .groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_n")))
+    every = stubs.join(cut_table(df.sparkSession, cuts).select("banner_id"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    cells = every.join(counts, same, "left").select(*stubs.columns, "banner_id", F.coalesce("_n", F.lit(0)).cast("long").alias("n"))
+    total = stubs.select("*", F.lit(TOTAL_ID).alias("banner_id"), F.col("_n0").cast("long").alias("n"))
+    return total.unionByName(cells).drop("_n0")
+
+
 def banner_grid(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
                 maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Dense grid (question, stub, banner_id, n): every Total stub against Total and every cut."""
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        return grid_by_join(df, wide_counts(df, questions, [], maps), questions, cuts, maps).drop("labelled")
     return grid_from_wide(wide_counts(df, questions, cuts, maps), cuts)
 
 
@@ -184,10 +208,10 @@ def cut_differences(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut]
         pairs = [F.struct(F.col("cuts")[0].alias("a"), F.col("cuts")[0].alias("b"))]
         wide = wide.where(F.lit(False))
     rows = wide.select("question", "stub", F.inline(F.array(*pairs)))
-    share = (F.col("a.n") + F.col("b.n")) / (F.col("a.base") + F.col("b.base"))
-    error = F.sqrt(share * (1 - share) * (1 / F.col("a.base") + 1 / F.col("b.base")))
-    tested = (F.col("a.base") > 0) & (F.col("b.base") > 0) & (share > 0) & (share < 1)
-    z = F.when(tested, (F.col("a.n") / F.col("a.base") - F.col("b.n") / F.col("b.base")) / error)
+    share = F.try_divide(F.col("a.n") + F.col("b.n"), F.col("a.base") + F.col("b.base"))
+    error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), F.col("a.base")) + F.try_divide(F.lit(1), F.col("b.base"))))
+    # NULL where a base is 0, or where all or none of both cuts gave the answer.
+    z = F.try_divide(F.try_divide(F.col("a.n"), F.col("a.base")) - F.try_divide(F.col("b.n"), F.col("b.base")), error)
     return rows.select(
         "question", "stub", F.col("a.banner_id").cast("int").alias("banner_id"), F.col("b.banner_id").cast("int").alias("other_id"),
         percent(F.col("a.n"), F.col("a.base")).alias("pct"), percent(F.col("b.n"), F.col("b.base")).alias("other_pct"), z.alias("z"),
@@ -201,14 +225,24 @@ def banner_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence[C
     ``group`` columns split the report: each of their values has its own stubs and bases.
     """
     spark = df.sparkSession
-    wide = with_stub_order(wide_counts(df, questions, cuts, maps, group), df, questions, group)
-    grid = with_wide_bases(wide, cuts, group).select(*group, "question", "stub", "stub_no", F.inline("cuts"))
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        stubs = shared(with_stub_order(wide_counts(df, questions, [], maps, group), df, questions, group))
+        grid = shared(grid_by_join(df, stubs, questions, cuts, maps, group))
+        keys = [*group, "question", "banner_id"]
+        bases = grid.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("n").alias("base"))
+        grid = grid.join(bases, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]))
+        named = cut_table(spark, cuts).select("banner_id", F.col("value").alias("_banner"))
+        grid, banner = grid.join(F.broadcast(named), "banner_id", "left"), F.coalesce("_banner", F.lit(TOTAL_NAME))
+    else:
+        wide = with_stub_order(wide_counts(df, questions, cuts, maps, group), df, questions, group)
+        grid = with_wide_bases(wide, cuts, group).select(*group, "question", "stub", "stub_no", F.inline("cuts"))
+        banner = banner_names(cuts)
     rows = banner_cells(percent_of_base(grid))
     names = table_names(spark, questions).select("question", "table_name")
     return (rows.join(F.broadcast(names), "question")
             .select(*group, "question", "stub", F.col("stub_no").cast("int").alias("stub_no"),
                     F.col("banner_id").cast("int").alias("banner_id"),
-                    banner_names(cuts).alias("banner"), "n", "base", "pct", "cell", "table_name"))
+                    banner.alias("banner"), "n", "base", "pct", "cell", "table_name"))
 
 
 def select_questions(df: DataFrame, questions: Sequence[str]) -> list[str]:

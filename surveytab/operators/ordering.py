@@ -9,9 +9,10 @@ inside each bucket, and add the counts of the earlier buckets:
 * :func:`rank_by_position` orders by a packed stored position; its buckets are
   fixed ranges of positions, so no sampling is needed;
 * :func:`rank_in_groups` orders by any key; its buckets are the slices of a
-  range partitioning, sampled from an input that is computed once and
-  persisted first; the numbered slices are checkpointed so the counts and
+  range partitioning; the numbered slices are checkpointed so the counts and
   the rows always come from one partitioning.
+
+Both read their input more than once, so it should be a table that is stored.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from surveytab.operators.answers import shared
 from surveytab.session import work_root
 
 
@@ -45,7 +45,6 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = shared(df)
     keys = [*(F.col(g).asc_nulls_first() for g in group), *(_as_col(o) for o in order)]
     # The slice bounds are sampled when the range exchange runs, so the numbered
     # rows are computed once and checkpointed to the shared checkpoint folder:
@@ -71,18 +70,14 @@ def rank_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
 
 
 def rank_by_position(df: DataFrame, group: Sequence[str], pos_col: str, out_col: str,
-                     bucket_bits: int = BUCKET_BITS, materialize: bool = True) -> DataFrame:
+                     bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``out_col``: the 1-based rank of each row within its group by a unique position.
 
     Buckets are fixed ranges of 2**bucket_bits positions, so each window
     partition holds at most that many rows and each group at most
-    rows / 2**bucket_bits buckets. Group keys may be NULL. ``materialize``
-    computes the input once before its two readers; leave it off when the
-    input is a cheap projection of data that is already kept.
+    rows / 2**bucket_bits buckets. Group keys may be NULL.
     """
     keyed = df.withColumn("_bucket", F.shiftright(F.col(pos_col), bucket_bits))
-    if materialize:
-        keyed = shared(keyed)
     local = keyed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group, "_bucket").orderBy(pos_col)))
     sizes = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))

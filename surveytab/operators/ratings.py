@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
+from surveytab.functions import DEFAULT_DK_CODES, col_of, number_value, percent, round_half_even
 from surveytab.operators.answers import DkCodes, dk_flag, long_answers, numeric_questions
 from surveytab.session import small_frame
 
@@ -47,6 +47,25 @@ def detect_ratings(hist: DataFrame, df: DataFrame, questions: Sequence[str],
                     (F.col("numeric") & n.between(lo, hi)).alias("is_rating")))
 
 
+def possible_ratings(df: DataFrame, questions: Sequence[str], hi: int = RATING_MAX_POINTS) -> list[str]:
+    """The numeric ``questions`` that may have no more than ``hi`` distinct values.
+
+    One sketch per question and task crosses the shuffle, so an id column is
+    ruled out without dealing out its values. The estimate for few values is their
+    number plus hardly anything: the sketch counts hit registers, and ``hi``
+    values hit no more than ``hi`` of them. So no rating is lost, and the exact
+    histogram decides about what is left.
+    """
+    if not questions:
+        return []
+    values = F.array(*[F.struct(F.lit(q).alias("question"), number_value(col_of(q), df.schema[q].dataType).alias("num"))
+                       for q in questions])
+    few = (df.select(F.inline(values)).groupBy("question").agg(F.approx_count_distinct("num").alias("n"))
+           .where(F.col("n") <= 2 * hi).select("question").collect())
+    found = {r.question for r in few}
+    return [q for q in questions if q in found]
+
+
 def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str] = (),
                     extra=()) -> DataFrame:
     """(group..., question, num, n) over every row, missing and DK answers included."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveytab.functions import parse_number
+from surveytab.functions import col_of
 from surveytab.operators import crosstab as X
 from surveytab.operators.answers import answer_histogram
 from surveytab.operators.banners import Cut, collect_cuts
@@ -91,7 +91,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _positioned(rows: DataFrame, file_col: str, row_col: str) -> DataFrame:
     """Rows with their delivery order as the stored position (file, then line or row)."""
     data = [c for c in rows.columns if c not in (file_col, row_col)]
-    renamed = rows.select(F.col(file_col).alias(FILE_COL), F.col(row_col).alias(ROW_COL), *data)
+    renamed = rows.select(F.col(file_col).alias(FILE_COL), F.col(row_col).alias(ROW_COL), *map(col_of, data))
     return with_position_key(renamed)
 
 
@@ -142,51 +142,33 @@ def sheet_rows(cells: DataFrame, sheet: str, header_row: int = 1) -> tuple[DataF
     return headers, values
 
 
-def wave_rows(cells: DataFrame, schema: T.StructType = WAVE_SCHEMA) -> DataFrame:
-    """Pivot 'Raw Data' cells into one typed row per non-empty data row, with file_name and row_no.
+def wave_rows(files: DataFrame, purpose: str = "workbook") -> tuple[DataFrame, DataFrame]:
+    """(rows, unreadable files) of the 'Raw Data' sheets, decoded once and kept as a written table."""
+    read = write_and_read(W.workbook_rows(files, RAW_SHEET, WAVE_SCHEMA), f"{purpose}-rows", partition_by=None)
+    return read.where("error is null").drop("error"), W.quarantine(read)
 
-    Columns are found by header name; numbers stored as text count as numbers,
-    and a number in a text column becomes its stub text. An absent cell is
-    NULL; a cell holding empty text keeps it.
-    """
-    headers, values = sheet_rows(cells, RAW_SHEET)
-    data = values.where(F.col("col") > 0).join(headers, ["file_name", "col"])
-    aggs = []
-    for f in schema.fields:
-        mine = F.col("header") == f.name
-        if isinstance(f.dataType, T.StringType):
-            value = F.max(F.when(mine, F.col("text")))
-        else:
-            number = F.coalesce(F.col("num"), parse_number(F.col("text")))
-            value = F.max(F.when(mine, number)).cast(f.dataType)
-        aggs.append(value.alias(f.name))
-    aggs.append(F.count(F.col("text")).alias("_filled"))
-    rows = data.groupBy("file_name", "row").agg(*aggs)
-    return rows.where(F.col("_filled") > 0).select(
-        "file_name", F.col("row").alias("row_no"), *[f.name for f in schema.fields])
+
+def _wave_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files").where(F.col("file_name").startswith(WAVE_PREFIX))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All wave workbooks in one response table with file_name and row_no; unreadable files quarantined."""
-    cells = _cells(spark, data_dir, WAVE_PREFIX, [RAW_SHEET])
-    write_and_read(W.quarantine(cells), "workbook-quarantine", partition_by=None)
-    return write_and_read(wave_rows(cells), "workbook-responses", partition_by=None)
-
-
-def _waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wave_rows(_cells(spark, data_dir, WAVE_PREFIX, [RAW_SHEET]))
+    rows, unread = wave_rows(_wave_files(spark, data_dir))
+    write_and_read(unread, "workbook-quarantine", partition_by=None)
+    return write_and_read(rows, "workbook-responses", partition_by=None)
 
 
 def workbook_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total report over the wave workbooks, rows ordered by file, then sheet row."""
-    rows = _positioned(_waves(spark, data_dir), "file_name", "row_no")
+    rows = _positioned(wave_rows(_wave_files(spark, data_dir))[0], "file_name", "row_no")
     out = _total_report(rows, "workbook-total-report")
     return out.drop("table_name")
 
 
 def workbook_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating summary of the wave data delivered as workbooks."""
-    rows = _waves(spark, data_dir).drop("file_name", "row_no")
+    rows = wave_rows(_wave_files(spark, data_dir))[0].drop("file_name", "row_no")
     return summary_rows(Study.of(rows))
 
 
@@ -194,14 +176,15 @@ def codebook_sheets(cells: DataFrame) -> DataFrame:
     """Raw codebook rows of every 'Val labels' sheet: (file_name, row_no, variable, code, label).
 
     Row 1 is skipped and row 2 is the header; the first three columns are
-    variable, code and label whatever their headers. A sheet with fewer than
-    three columns is an error for its file and contributes nothing.
+    variable, code and label whatever their headers, and empty text is NULL. A
+    sheet with fewer than three columns is an error for its file and contributes
+    nothing.
     """
     sheet = cells.where((F.col("sheet") == LABEL_SHEET) & F.col("error").isNull())
     widths = (sheet.where(F.col("row") >= 2).groupBy("file_name").agg(F.max("col").alias("_width"))
               .where(F.col("_width") >= 3).select("file_name"))
     body = sheet.where(F.col("row") >= 3).join(widths, "file_name", "left_semi")
-    text = F.col("text")
+    text = F.nullif(F.col("text"), F.lit(""))
     rows = body.groupBy("file_name", "row").agg(
         F.max(F.when(F.col("col") == 1, text)).alias("variable"),
         F.max(F.when(F.col("col") == 2, text)).alias("code"),
@@ -214,8 +197,8 @@ def load_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return codebook_sheets(_cells(spark, data_dir, WAVE_PREFIX, [LABEL_SHEET]))
 
 
-def _all_deliveries(spark: SparkSession, data_dir: str, sheet: str, purpose: str) -> DataFrame:
-    """One sheet's cells of all wave workbooks, first deliveries and corrections; unreadable files are quarantined.
+def _all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(file_name, content) of all wave workbooks, first deliveries and corrections.
 
     A corrected workbook may bear the name of the first one, so names have a
     digit in front: 0 for first deliveries, 1 for corrections.
@@ -223,10 +206,12 @@ def _all_deliveries(spark: SparkSession, data_dir: str, sheet: str, purpose: str
     files = [read_table(spark, data_dir, name).where(F.col("file_name").startswith(WAVE_PREFIX))
              .select(F.concat(F.lit(str(i)), "file_name").alias("file_name"), "content")
              for i, name in enumerate(("workbook_files", "revised_workbooks"))]
-    cells = write_and_read(W.workbook_cells(files[0].unionByName(files[1]), [sheet]), f"{purpose}-cells", partition_by=None)
-    unread = W.quarantine(cells)
+    return files[0].unionByName(files[1])
+
+
+def _set_aside(unread: DataFrame, purpose: str) -> None:
+    """Quarantine the unreadable files among :func:`_all_deliveries` under their own names."""
     write_and_read(unread.withColumn("file_name", F.substring("file_name", 2, 1 << 30)), f"{purpose}-quarantine", partition_by=None)
-    return cells
 
 
 def workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +219,8 @@ def workbook_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a record number are quarantined.
     """
-    rows = wave_rows(_all_deliveries(spark, data_dir, RAW_SHEET, "corrections"))
+    rows, unread = wave_rows(_all_deliveries(spark, data_dir), "corrections")
+    _set_aside(unread, "corrections")
     delivered = read_table(spark, data_dir, "revised_workbooks").select(F.concat(F.lit("1"), "file_name").alias("_file"), "delivered")
     # One row per corrected file; first deliveries have no time and come before all of them.
     rows = write_and_read(rows.join(F.broadcast(delivered), F.col("file_name") == F.col("_file"), "left").drop("_file"),
@@ -255,8 +241,9 @@ def codebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A blank label counts as a label of its own.
     """
-    sheets = codebook_sheets(_all_deliveries(spark, data_dir, LABEL_SHEET, "codebook"))
-    sheets = sheets.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("variable", "code", "label")})
+    cells = write_and_read(W.workbook_cells(_all_deliveries(spark, data_dir), [LABEL_SHEET]), "codebook-cells", partition_by=None)
+    _set_aside(W.quarantine(cells), "codebook")
+    sheets = codebook_sheets(cells)
     labels = (prepare_codebook(sheets, by=["file_name"]).groupBy("variable", "code", "label")
               .agg(F.count("*").alias("n_files"), F.min(F.substring("file_name", 2, 1 << 30)).alias("first_file")))
     differing = labels.groupBy("variable", "code").count().where("count > 1").select("variable", "code")
@@ -296,12 +283,10 @@ def file_label_maps(codebook: DataFrame) -> DataFrame:
 def workbook_banner_report(spark: SparkSession, data_dir: str,
                            questions: Sequence[str] = BANNER_QUESTIONS) -> DataFrame:
     """The banner report over delivered workbooks, each wave file labelled by its own codebook."""
-    # Every delivered workbook is decoded once: wave sheets and the banner sheet together.
-    cells = _cells(spark, data_dir, "", [RAW_SHEET, LABEL_SHEET, BANNER_SHEET])
-    write_and_read(W.quarantine(cells), "workbook-banner-quarantine", partition_by=None)
-    wave_cells = cells.where(F.col("file_name").startswith(WAVE_PREFIX))
-    rows = wave_rows(wave_cells)
-    codebook = prepare_codebook(codebook_sheets(wave_cells), by=["file_name"])
+    rows, unread = wave_rows(_wave_files(spark, data_dir), "workbook-banner")
+    cells = _cells(spark, data_dir, "", [LABEL_SHEET, BANNER_SHEET])
+    write_and_read(unread.union(W.quarantine(cells)).distinct(), "workbook-banner-quarantine", partition_by=None)
+    codebook = prepare_codebook(codebook_sheets(cells.where(F.col("file_name").startswith(WAVE_PREFIX))), by=["file_name"])
     maps = file_label_maps(codebook)
     # One map row per file; broadcast only when the whole codebook volume is known to be small.
     n_labels = codebook.count()

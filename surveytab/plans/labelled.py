@@ -65,56 +65,35 @@ def _question_text_map(s: Study) -> dict[str, str | None]:
     return {r["variable"]: r["text"] for r in s.question_texts.collect() if r["variable"] in cols}
 
 
-def labelled_responses(s: Study, case_insensitive_sets: bool) -> DataFrame:
-    """The response table carrying question texts and value labels in its field metadata.
-
-    With ``case_insensitive_sets`` a column takes the label block matched on its
-    trimmed, lower-cased name; otherwise only a block of its exact name.
-    """
-    if case_insensitive_sets:
-        rows = _set_labels(s).collect()
-        key = "question"
-    else:
-        rows = s.codebook.where(F.col("variable").isin(*s.columns)).collect()
-        key = "variable"
-    value_labels: dict[str, dict[str, str | None]] = {}
-    for r in rows:
-        value_labels.setdefault(r[key], {})[r["code"]] = r["label"]
-    return L.attach_labels(s.responses, _question_text_map(s), value_labels)
-
-
 def scan_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the responses with their labels as a labelled dataset and list the labels read back."""
     # Rows are written in their stored order, whatever the size of the table.
     s = Study(spark, data_dir, responses=read_table(spark, data_dir, "responses"))
-    labelled = labelled_responses(s, case_insensitive_sets=False)
-    path = L.write_labelled(labelled, new_work_dir(spark, "labelled-dataset"))
-    back, _, _ = L.scan_labelled(spark, path)
-    return L.label_rows(spark, back)
+    path = L.write_labelled(s.responses, new_work_dir(spark, "labelled-dataset"), _question_text_map(s), s.codebook)
+    back, _, codebook = L.scan_labelled(spark, path)
+    return L.label_rows(spark, back, codebook)
 
 
 def labelled_total_report(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Total report on a labelled dataset: counted on codes, shown with labels and question texts.
+    """Total report with codebook labels and question texts: counted on codes, labelled afterwards.
 
-    Labels are read from the dataset's field metadata; a code's non-empty label
-    replaces its stub text after counting, and NULL stays NULL.
+    A column takes the label block matched on its trimmed, lower-cased name. A
+    code's non-empty label replaces its stub text after counting, and NULL stays
+    NULL.
     """
     s = positioned(spark, data_dir)
-    df = labelled_responses(s, case_insensitive_sets=True)
     questions = s.questions
-    hist = shared(answer_histogram(df, questions, with_first_seen=True))
+    hist = shared(answer_histogram(s.responses, questions, with_first_seen=True))
     freq = frequency_rows(hist, DEFAULT_DK_CODES, 1)
 
-    value_labels = L.value_labels_of(df)
-    label_rows = [(q, code, label) for q, m in value_labels.items() for code, label in m.items()
-                  if label is not None and label != ""]
-    labels = small_frame(spark, label_rows, "question string, stub string, label string")
-    texts = L.variable_labels_of(df)
+    labels = _set_labels(s).where(F.col("label") != "").select("question", F.col("code").alias("stub"), "label")
+    texts = _question_text_map(s)
     title_rows = [(i + 1, q, texts.get(q) if q in texts else q) for i, q in enumerate(questions)]
     meta = (small_frame(spark, title_rows, "table_no int, question string, raw_title string")
             .join(table_names(spark, questions), ["table_no", "question"])
             .select("table_no", "question", "table_name", clean_title(F.col("raw_title")).alias("title")))
-    rows = (freq.join(F.broadcast(labels), ["question", "stub"], "left")
+    # Spark broadcasts the labels if they are few.
+    rows = (freq.join(labels, ["question", "stub"], "left")
             .join(F.broadcast(meta), "question")
             .select(F.col("table_no").cast("int").alias("table_no"), "table_name", "question", "title",
                     F.col("stub_no").cast("int").alias("stub_no"),
@@ -138,7 +117,7 @@ def lenient_stub_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     answers show as '<No Answer>'; no hit keeps the stub.
     """
     s = positioned(spark, data_dir)
-    hist = answer_histogram(s.responses, s.questions, with_first_seen=True)
+    hist = shared(answer_histogram(s.responses, s.questions, with_first_seen=True))
     freq = frequency_rows(hist, DEFAULT_DK_CODES, 1)
     trimmed = (_set_labels(s)
                .select("question", F.regexp_replace("code", r"^\s+|\s+$", "").alias("code"),
@@ -164,7 +143,7 @@ def lenient_stub_labels(spark: SparkSession, data_dir: str) -> DataFrame:
               "_l3": lookup(F.lower(F.col("code")), "_l3", F.min_by)}
     rows = freq.join(F.broadcast(has_set), "question", "left")
     for name, table in tables.items():
-        rows = rows.join(F.broadcast(table), (F.col("question") == F.col(name + "_q"))
+        rows = rows.join(table, (F.col("question") == F.col(name + "_q"))
                          & (keys[name] == F.col(name + "_key")), "left")
     shown = (F.when(stub.isNull(), F.lit("<No Answer>"))
              .when(F.col("_has_set").isNull(), stub)

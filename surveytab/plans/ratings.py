@@ -37,33 +37,18 @@ def of_ratings(hist: DataFrame, ratings: DataFrame) -> DataFrame:
     return hist.join(F.broadcast(ratings), "question", "left_semi")
 
 
-def grouped_metrics(df: DataFrame, candidates: Sequence[str], group: Sequence[str] = (),
-                    extra: Sequence[Column] = (), explode_group: Column | None = None,
+def grouped_metrics(df: DataFrame, questions: Sequence[str], group: Sequence[str] = (),
                     dk_codes: DkCodes = DEFAULT_DK_CODES) -> DataFrame:
-    """Rating metrics per (group..., question) for the candidates that prove to be ratings.
-
-    ``explode_group`` turns one row into several groups (banner membership);
-    its values land in a column named ``group[0]``.
-    """
-    if explode_group is not None:
-        base = df.select(*[F.col(c) for c in candidates], F.explode(explode_group).alias(group[0]))
-        hist = R.value_histogram(base, candidates, group=group)
-    else:
-        hist = R.value_histogram(df, candidates, group=group, extra=extra)
-    hist = shared(hist)
-    if explode_group is not None:
-        whole = hist.where(F.col(group[0]) == TOTAL_ID)
-        ratings = detected(whole.drop(group[0]))
-    else:
-        ratings = detected(hist, group)
-    return R.rating_metrics(of_ratings(hist, ratings), [*group, "question"], dk_codes)
+    """Rating metrics per (group..., question) for the numeric questions that prove to be ratings."""
+    hist = shared(R.value_histogram(df, R.possible_ratings(df, questions), group=group))
+    return R.rating_metrics(of_ratings(hist, detected(hist, group)), [*group, "question"], dk_codes)
 
 
 def summary_rows(s: Study, dk_codes: DkCodes = DEFAULT_DK_CODES,
                  answer_hist: DataFrame | None = None, titles: DataFrame | None = None) -> DataFrame:
     """The rating summary: (col_no, question, title, base, mean, sd, top2_pct, bottom2_pct, nps).
 
-    ``answer_hist`` is an answer histogram (question, stub, num, n) already
+    ``answer_hist`` is a stored answer histogram (question, stub, num, n) already
     computed for the same table, such as the one behind its frequency tables;
     given one, the summary needs no further pass over the data.
     """
@@ -73,8 +58,6 @@ def summary_rows(s: Study, dk_codes: DkCodes = DEFAULT_DK_CODES,
     if answer_hist is not None:
         hist = (answer_hist.where(F.col("question").isin(*candidates))
                 .groupBy("question", "num").agg(F.sum("n").alias("n")))
-        if not answer_hist.is_cached:
-            hist = shared(hist)
         metrics = R.rating_metrics(of_ratings(hist, detected(hist)), ["question"], dk_codes)
     else:
         metrics = grouped_metrics(df, candidates, dk_codes=dk_codes)
@@ -160,6 +143,7 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     df = s.responses
     candidates = numeric_questions(df, s.questions)
+    candidates = R.possible_ratings(df, candidates)
     ratings = detected(R.value_histogram(df, candidates))
     long = long_answers(df, candidates, keep=["record"])
     valid = F.col("num").isNotNull() & ~F.col("num").isin(*[float(x) for x in DEFAULT_DK_CODES])
@@ -176,7 +160,7 @@ def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = Study(spark, data_dir)
     df = s.labelled_responses
-    candidates = numeric_questions(df, s.questions)
+    candidates = R.possible_ratings(df, numeric_questions(df, s.questions))
     conds = cut_conditions(df, s.cuts, s.maps)
     flags = [cond.alias(f"_cut{c.banner_id}") for c, cond in zip(s.cuts, conds)]
     long = long_answers(df, candidates, extra=flags)
@@ -214,7 +198,7 @@ def by_outlet(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("s
     # One histogram keyed by outlet, rows without an outlet included: summed over
     # outlets it detects the ratings over the whole table; without the NULL
     # outlet it gives the per-outlet metrics.
-    hist = shared(R.value_histogram(s.responses, list(questions), group=["outlet_id"]))
+    hist = shared(R.value_histogram(s.responses, R.possible_ratings(s.responses, questions), group=["outlet_id"]))
     ratings = detected(hist, ["outlet_id"])
     known = of_ratings(hist.where(F.col("outlet_id").isNotNull()), ratings)
     return (R.rating_metrics(known, ["outlet_id", "question"])

@@ -117,6 +117,6 @@ def with_question_texts(study: Study, questions) -> DataFrame:
     qs = small_frame(spark, [(i + 1, q) for i, q in enumerate(questions)], "col_no int, question string")
     texts = study.question_texts.select(F.col("variable").alias("question"), "text",
                                         F.lit(True).alias("_has"))
-    return (qs.join(F.broadcast(texts), "question", "left")
+    return (qs.join(texts, "question", "left")
             .select("col_no", "question",
                     F.when(F.col("_has"), F.col("text")).otherwise(F.col("question")).alias("raw_title")))

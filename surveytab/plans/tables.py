@@ -17,15 +17,16 @@ from pyspark.sql.window import Window
 from surveytab.functions import (
     DEFAULT_DK_CODES,
     clean_title,
+    col_of,
     percent,
     round_half_even,
 )
 from surveytab.operators.answers import DkCodes, answer_histogram, dk_flag, long_answers, shared
 from surveytab.operators.crosstab import table_names
-from surveytab.operators.frequency import frequency_rows, frequency_text
+from surveytab.operators.frequency import first_frequencies, frequency_rows, frequency_text
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
-from surveytab.sources.tables import POS_COL, data_columns, file_offsets, read_table, with_stored_position, with_global_position
+from surveytab.sources.tables import POS_COL, data_columns, file_offsets, read_table, stored_files, with_global_position, with_stored_position
 from surveytab.session import small_frame
 
 SUMMARY_TABLE = "Mean_Top2_Bottom2_Summary"
@@ -84,7 +85,7 @@ def total_report(spark: SparkSession, data_dir: str, write: bool = True,
     questions = s.questions
     hist = answer_histogram(s.responses, questions, with_first_seen=True)
     if not write:
-        return frequency_report(s, questions, hist, dk_codes, decimals)
+        return frequency_report(s, questions, shared(hist), dk_codes, decimals)
     return write_total_report(s, questions, hist, "total-report", dk_codes, decimals)
 
 
@@ -99,18 +100,12 @@ def write_total_report(s: Study, questions: Sequence[str], hist: DataFrame, purp
 
     hist = shared(hist)
     meta = shared(report_meta(s, questions))
-    try:
-        freq = frequency_report(s, questions, hist, dk_codes, decimals, meta=meta)
-        out = write_and_read(freq, f"{purpose}-frequencies")
-        summary = summary_rows(s, dk_codes, answer_hist=hist, titles=meta)
-        summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)),
-                                 f"{purpose}-summary").drop("table_name")
-        has_summary = len(summary.take(1)) > 0
-        write_and_read(contents(s, questions, has_summary, meta=meta), f"{purpose}-contents",
-                       partition_by=None)
-    finally:
-        hist.unpersist()
-        meta.unpersist()
+    freq = frequency_report(s, questions, hist, dk_codes, decimals, meta=meta)
+    out = write_and_read(freq, f"{purpose}-frequencies")
+    summary = summary_rows(s, dk_codes, answer_hist=hist, titles=meta)
+    summary = write_and_read(summary.withColumn("table_name", F.lit(SUMMARY_TABLE)), f"{purpose}-summary").drop("table_name")
+    has_summary = len(summary.take(1)) > 0
+    write_and_read(contents(s, questions, has_summary, meta=meta), f"{purpose}-contents", partition_by=None)
     return out
 
 
@@ -129,7 +124,7 @@ def latest_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "responses", with_position=True)
     columns = data_columns(df)
     latest = df.groupBy("record").agg(
-        F.max_by(F.struct(*columns), F.struct("date", POS_COL)).alias("_latest"), F.count("*").alias("n_received"))
+        F.max_by(F.struct(*map(col_of, columns)), F.struct("date", POS_COL)).alias("_latest"), F.count("*").alias("n_received"))
     return latest.select("record", "n_received", *[F.col("_latest")[c].alias(c) for c in columns if c != "record"])
 
 
@@ -199,7 +194,7 @@ def frequency_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of every non-system column within each wave (NULL wave is a group)."""
     s = Study(spark, data_dir)
     questions = [q for q in s.questions if q != "wave"]
-    hist = answer_histogram(s.responses, questions, group=["wave"])
+    hist = shared(answer_histogram(s.responses, questions, group=["wave"]))
     return frequency_rows(hist, group=["wave"], ordered=False).select(
         F.col("wave").cast("int").alias("wave"), "question", "stub", "n", "base", "pct")
 
@@ -207,7 +202,7 @@ def frequency_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 def stub_order_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """(question, stub, first_row, stub_no): frequency stubs in order of first appearance."""
     s = positioned(spark, data_dir)
-    hist = answer_histogram(s.responses, s.questions, with_first_seen=True)
+    hist = shared(answer_histogram(s.responses, s.questions, with_first_seen=True))
     freq = frequency_rows(hist, keep_first_key=True)
     pos = with_global_position(freq, file_offsets(s.responses))
     return pos.select("question", "stub", F.col("first_row").cast("long").alias("first_row"),
@@ -262,7 +257,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
 
     Shows the listed columns the table has, in the listed order.
     """
-    files = sorted(read_table(spark, data_dir, "responses").inputFiles())
+    files = stored_files(read_table(spark, data_dir, "responses"))
     used = 1
     # Only as many of the first files as it takes; Parquet keeps their row counts.
     while used < len(files) and spark.read.parquet(*files[:used]).count() < n:
@@ -271,14 +266,13 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 8,
     shown = [c for c in columns if c in df.columns]
     top = df.orderBy(POS_COL).limit(n)
     numbered = top.withColumn("row_pos", F.row_number().over(Window.orderBy(POS_COL)))
-    return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *shown)
+    return numbered.select(F.col("row_pos").cast("int").alias("row_pos"), *map(col_of, shown))
 
 
 def preview_tables(spark: SparkSession, data_dir: str, tables: int = 5, rows: int = 20) -> DataFrame:
     """The first ``rows`` rows of each of the first ``tables`` tables of the total report."""
     s = positioned(spark, data_dir)
-    questions = s.questions
-    hist = answer_histogram(s.responses, questions[:tables], with_first_seen=True)
-    freq = frequency_report(s, questions, hist)
-    return (freq.where(F.col("stub_no") <= rows)
-            .select("table_no", "question", "title", "stub_no", "stub", "n", "pct"))
+    meta = report_meta(s, s.questions).where(F.col("table_no") <= tables)
+    return (first_frequencies(s.responses, s.questions[:tables], rows).join(F.broadcast(meta), "question")
+            .select(F.col("table_no").cast("int").alias("table_no"), "question", "title", F.col("stub_no").cast("int").alias("stub_no"),
+                    "stub", "n", "pct"))

@@ -4,9 +4,9 @@ These readers take paths (a file, a folder or a glob) and return the same
 tables the line- and content-based parsers produce, so every report runs on
 files as delivered:
 
-* CSV: Spark's CSV reader splits quoted fields (doubled quotes inside), then
-  the common missing-value tokens become NULL and column types are inferred
-  in one aggregate pass (long, else double, else text);
+* CSV: columns are matched by name through each file's own header, the common
+  missing-value tokens become NULL and column types are inferred in one
+  aggregate pass (long, else double, else text);
 * workbooks: ``binaryFile`` lists and loads the files, which are decoded on
   the executors one file per task;
 * labelled datasets: Parquet whose field metadata carries question texts and
@@ -17,8 +17,6 @@ The reader is chosen by the lower-cased extension; anything else is refused.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,40 +25,38 @@ from surveytab.sources import csv_lines as C
 from surveytab.sources import labelled as L
 from surveytab.sources import workbook as W
 
-CORRUPT = "_corrupt_record"
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, names) of CSV files: the first line of each.
+
+    A file's first block is read by one task in order, so the line with the
+    smallest row number of that task is the file's first.
+    """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value"), F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file_name").agg(F.min_by("value", "at").alias("line"))
+    return C.headers(first.withColumn("line_no", F.lit(1)))
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files with a header row into (rows, malformed).
+    """Read CSV files with a header row each into (rows, malformed).
 
-    rows carries ``file_name`` and one column per header field, typed as
-    declared by ``schema`` or inferred in one pass; malformed lines (a wrong
-    field count) are returned separately with their file name.
+    rows carries ``file_name`` and one column for each column that any header
+    names, typed as declared by ``schema`` or inferred in one pass; malformed
+    lines are returned separately with their file name and the reason.
     """
-    header = spark.read.option("header", "true").csv(path).columns
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in header]
-                               + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("nullValue", "\u0000")
-           .option("emptyValue", "").schema(text_schema).csv(path)
-           .withColumn("file_name", F.col("_metadata.file_path")))
-    # Materialise the parsed text once: the corrupt-record column may only be
-    # filtered on after the parse has been kept.
-    raw = raw.persist()
-    malformed = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("line"))
-    good = raw.where(F.col(CORRUPT).isNull()).select(
-        "file_name", *[C.missing_to_null(F.col(f"`{n}`")).alias(n) for n in header])
-    types = ({f.name: f.dataType for f in schema.fields} if schema is not None
-             else C.infer_types(good, header))
-    rows = good.select("file_name", *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in types.items()])
-    return rows, malformed
-
-
-def read_workbook_files(spark: SparkSession, path: str, sheets: Sequence[str] | None = None) -> DataFrame:
-    """Decode workbook files into the cell table (file_name, sheet, sheet_no, row, col, text, num, is_bool, error)."""
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.col("path").alias("file_name"), "content"))
-    return W.workbook_cells(files, sheets)
+    heads = csv_headers(spark, path)
+    names = [f.name for f in schema.fields] if schema is not None else C.column_names(heads)
+    # Without separator and quotes, the reader gives whole lines and leaves out each file's first one.
+    lines = (spark.read.schema("line string").option("header", "true").option("sep", "\u0001").option("quote", "").csv(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), "line").where("line is not null"))
+    parsed = C.parse_lines(lines, heads, names)
+    malformed = parsed.where("reason is not null").select("file_name", "reason", "line")
+    return C.typed(C.text_columns(parsed, names, ["file_name"]), names, schema, ["file_name"]), malformed
+
+
+def workbook_contents(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, content) of the workbooks under a path."""
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
 
 
 def reader_name(path: str) -> str:
@@ -90,22 +86,13 @@ def scan_path(spark: SparkSession, path: str) -> DataFrame:
     if kind == "workbook":
         if path.lower().endswith(".xls"):
             raise ValueError(f"legacy .xls workbooks are not decoded: {path!r}")
-        cells = read_workbook_files(spark, path)
-        return first_sheet_rows(cells)
+        return first_sheet_rows(workbook_contents(spark, path))
     return L.scan_labelled(spark, path)[0]
 
 
-def first_sheet_rows(cells: DataFrame) -> DataFrame:
-    """Rows of each workbook's first decoded sheet, header on row 1, values as text."""
-    sheet = cells.where(F.col("error").isNull() & (F.col("col") > 0) & (F.col("sheet_no") == 1))
-    headers = (sheet.where(F.col("row") == 1).select("file_name", "col", F.col("text").alias("header")))
-    firsts = (headers.where(F.col("header").isNotNull() & (F.col("header") != ""))
-              .groupBy("header").agg(F.min("col").alias("_col")).orderBy("_col", "header")
-              .limit(10_001).collect())
-    if len(firsts) > 10_000:
-        raise ValueError("more than 10,000 distinct column headers")
-    names = [r["header"] for r in firsts]
-    data = sheet.where(F.col("row") > 1).join(headers, ["file_name", "col"])
-    rows = data.groupBy("file_name", "row").agg(
-        *[F.max(F.when(F.col("header") == n, F.col("text"))).alias(n) for n in names])
-    return rows.withColumnRenamed("row", "row_no")
+def first_sheet_rows(files: DataFrame) -> DataFrame:
+    """Rows of each workbook's first sheet, header on row 1, values as text."""
+    names = (W.workbook_headers(files, 1).where("error is null").groupBy("header").agg(F.min("col").alias("col"))
+             .orderBy("col", "header").collect())
+    schema = T.StructType([T.StructField(r.header, T.StringType()) for r in names])
+    return W.workbook_rows(files, 1, schema).where("error is null").drop("error")

@@ -5,9 +5,12 @@ labels of its codes. Here the same information rides in Parquet field
 metadata, so it travels with the data through any Spark job and file copy:
 
 * ``label``: the question text (JSON null when the study gave an empty text);
-* ``value_labels``: a list of {"code", "label"} objects, codes as stub text.
+* ``value_labels``: a list of {"code", "label"} objects, codes as stub text;
+* ``labels_beside``: value labels are too many for a schema, which every file
+  repeats, and lie in a dataset of their own, named after the data with
+  ``.labels`` behind.
 
-Only the schema carries labels, so reading them back touches no data rows.
+Labels in the schema are read back without touching a data row.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from surveytab.session import small_frame
 
 LABEL_KEY = "label"
 VALUE_LABELS_KEY = "value_labels"
+BESIDE_KEY = "labels_beside"
+
+# Most value labels that are kept in the schema.
+MAX_SCHEMA_LABELS = 10_000
 _MISSING = object()
 
 
@@ -64,17 +71,27 @@ def value_labels_of(df: DataFrame) -> dict[str, dict[str, str | None]]:
     return out
 
 
-def label_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
+def label_rows(spark: SparkSession, df: DataFrame, codebook: DataFrame) -> DataFrame:
     """The labels a dataset carries as rows (kind, variable, code, label)."""
-    rows = []
-    for name, mapping in value_labels_of(df).items():
-        rows += [("value", name, code, label) for code, label in mapping.items()]
-    rows += [("variable", name, None, text) for name, text in variable_labels_of(df).items() if text is not None]
-    return small_frame(spark, rows, "kind string, variable string, code string, label string")
-
-
-def write_labelled(df: DataFrame, path: str) -> str:
-    """Write a labelled dataset as Parquet; field metadata is kept in the file schema."""
+    texts = [("variable", name, None, text) for name, text in variable_labels_of(df).items() if text is not None]
+    return codebook.select(F.lit("value").alias("kind"), "variable", "code", "label").unionByName(
+        small_frame(spark, texts, "kind string, variable string, code string, label string"))
+
+
+def write_labelled(df: DataFrame, path: str, variable_labels: Mapping[str, str | None], codebook: DataFrame,
+                   most: int = MAX_SCHEMA_LABELS) -> str:
+    """Write ``df`` as a labelled dataset with its question texts and the (variable, code, label) rows of its columns."""
+    codebook = codebook.where(F.col("variable").isin(*df.columns)).select("variable", "code", "label")
+    few = codebook.limit(most + 1).collect()
+    value_labels: dict[str, dict[str, str | None]] = {}
+    if len(few) <= most:
+        for r in few:
+            value_labels.setdefault(r.variable, {})[r.code] = r.label
+    df = attach_labels(df, variable_labels, value_labels)
+    if len(few) > most:
+        first = df.columns[0]
+        df = df.withMetadata(first, {**df.schema[first].metadata, BESIDE_KEY: True})
+        codebook.write.mode("overwrite").parquet(f"{path.rstrip('/')}.labels")
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -82,9 +99,11 @@ def write_labelled(df: DataFrame, path: str) -> str:
 def scan_labelled(spark: SparkSession, path: str) -> tuple[DataFrame, dict, DataFrame]:
     """Read a labelled dataset: (responses, variable labels, codebook rows).
 
-    The codebook comes back as (variable, code, label) rows built from the
-    schema, ready for the labelling operators.
+    The codebook comes back as (variable, code, label) rows, ready for the
+    labelling operators.
     """
     df = spark.read.parquet(path)
-    codebook = label_rows(spark, df).where(F.col("kind") == "value").select("variable", "code", "label")
-    return df, variable_labels_of(df), codebook
+    if any(BESIDE_KEY in f.metadata for f in df.schema.fields):
+        return df, variable_labels_of(df), spark.read.parquet(f"{path.rstrip('/')}.labels")
+    rows = [(name, code, label) for name, labels in value_labels_of(df).items() for code, label in labels.items()]
+    return df, variable_labels_of(df), small_frame(spark, rows, "variable string, code string, label string")

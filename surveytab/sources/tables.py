@@ -8,6 +8,9 @@ hidden ``_metadata`` columns, so no pass over the data is needed.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -84,6 +87,16 @@ def _path_key(path: Column) -> Column:
     return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
+def stored_files(df: DataFrame) -> list[str]:
+    """The files of a freshly read table in name order, as paths that a reader takes.
+
+    Spark lists them as encoded addresses, in which a space is ``%20``; a reader
+    would look for that name, and take other special characters for a pattern.
+    """
+    paths = (unquote(file) for file in df.inputFiles())
+    return sorted(re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths)
+
+
 def with_stored_position(df: DataFrame) -> DataFrame:
     """Add the stored position to a freshly read Parquet table.
 

@@ -191,11 +191,14 @@ def streaming_rating_summary(spark: SparkSession, data_dir: str, root: str | Non
     return rating_metrics(of_ratings(hist, detected(hist)), ["question"]).select("question", *METRICS)
 
 
-def _ingest_writer(out: str, quarantine: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
+def _ingest_writer(out: str, quarantine: str, headers: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
     names = [f.name for f in schema.fields]
 
     def write(batch: DataFrame, epoch: int) -> None:
-        parsed = C.parse_lines(C.data_lines(batch), len(names))
+        # A file's lines may come in several batches, its header in the first of them.
+        C.headers(batch).write.mode("overwrite").parquet(f"{headers}/epoch={epoch:012d}")
+        heads = batch.sparkSession.read.schema("file_name string, names array<string>").parquet(headers).select("file_name", "names")
+        parsed = C.parse_lines(C.data_lines(batch), heads, names, default=True)
         values = {f.name: C.missing_to_null(F.col("fields")[i]) for i, f in enumerate(schema.fields)}
         typed = {f.name: values[f.name].try_cast(f.dataType) for f in schema.fields}
         misfit = F.exists(F.array(*[values[n].isNotNull() & typed[n].isNull() for n in names]), lambda x: x)
@@ -216,7 +219,8 @@ def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                     source: str | None = None, schema: T.StructType = TRACKER_SCHEMA) -> DataFrame:
     """Stream tracker CSV lines into a responses table; malformed lines go to a quarantine.
 
-    Lines of files that are not CSV are skipped. Each (file_name, line_no) is
+    Lines of files that are not CSV are skipped. A file's columns are found by its
+    header; lines that come before it are taken to be in the declared order. Each (file_name, line_no) is
     appended at most once: duplicates are dropped with checkpointed state, and
     a replayed batch overwrites its own output folder.
     """
@@ -227,7 +231,7 @@ def csv_wave_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
               .dropDuplicates(["file_name", "line_no"]))
     base = root or new_work_dir(spark, "csv-wave-ingest")
     out, quarantine, checkpoint = f"{base}/responses", f"{base}/quarantine", f"{base}/checkpoint"
-    query = (unique.writeStream.foreachBatch(_ingest_writer(out, quarantine, schema))
+    query = (unique.writeStream.foreachBatch(_ingest_writer(out, quarantine, f"{base}/headers", schema))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

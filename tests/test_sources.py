@@ -6,6 +6,8 @@ import io
 import os
 import zipfile
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveytab.plans import delivery, labelled
@@ -117,10 +119,13 @@ def test_workbook_decoding_and_quarantine(spark, tmp_path):
                    ("Good", "Man", 1), ("Good", "Total", 1), ("Good", "Woman", 0)]
 
 
-def test_labelled_dataset_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("most", [2, 1])
+def test_labelled_dataset_round_trip(spark, tmp_path, most):
+    """Two labels, which fit the schema or, with a limit of one, lie beside the data."""
     df = spark.createDataFrame([(1, 2), (2, None)], "record long, q int")
-    out = L.attach_labels(df, {"q": "Question text", "record": None}, {"q": {"1": "Yes", "2": ""}})
-    path = L.write_labelled(out, str(tmp_path / "labelled"))
+    labels = spark.createDataFrame([("q", "1", "Yes"), ("q", "2", ""), ("gone", "1", "x")], "variable string, code string, label string")
+    path = L.write_labelled(df, str(tmp_path / "labelled"), {"q": "Question text", "record": None}, labels, most)
+    assert (tmp_path / "labelled.labels").exists() == (most == 1)
     back, texts, codebook = L.scan_labelled(spark, path)
     assert texts == {"q": "Question text", "record": None}
     assert sorted(tuple(r) for r in codebook.collect()) == [("q", "1", "Yes"), ("q", "2", "")]
@@ -173,3 +178,79 @@ def test_scan_path_dispatches_by_extension(spark, tmp_path):
         files.scan_path(spark, str(tmp_path / "notes.txt"))
     with pytest.raises(ValueError):
         files.scan_path(spark, str(tmp_path / "old.xls"))
+
+
+def test_columns_are_found_by_each_files_header(spark, tmp_path):
+    """Made-up deliveries with other column orders, an added column, a dotted and a repeated name."""
+    first, second = ["record,q.1,age", "1,5,30"], ["﻿Age,record,new,new,", '31,2,"x, ""y""",z,w', "32,3,x,z"]
+    rows, bad = C.scan_csv_lines(lines_frame(spark, {"a.csv": first, "b.csv": second, "c.csv": []}))
+    assert rows.columns == ["file_name", "line_no", "record", "q.1", "age", "new", "new.1", "Unnamed: 4"]
+    assert [tuple(r)[2:] for r in rows.orderBy("record").collect()] == [
+        (1, 5, 30, None, None, None), (2, None, 31, 'x, "y"', "z", "w")]
+    assert [tuple(r)[:3] for r in bad.collect()] == [("b.csv", 3, "field_count")]
+
+    folder = tmp_path / "csv files"
+    folder.mkdir()
+    for name, lines in (("a.csv", first), ("b.csv", second)):
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from surveytab.sources import files
+    rows, bad = files.read_csv_files(spark, str(folder))
+    assert [tuple(r)[1:] for r in rows.orderBy("record").collect()] == [
+        (1, 5, 30, None, None, None), (2, None, 31, 'x, "y"', "z", "w")]
+    assert [r.reason for r in bad.collect()] == ["field_count"]
+
+
+def test_commas_between_quotes_within_a_field_do_not_split_it(spark):
+    lines = {"a.csv": ["a,b", '5" x, 7" y,1', ",", '"",""', '"' + "a,b" * 50_000 + '",2', '""' * 20_000 + ",3"]}
+    rows, bad = C.scan_csv_lines(lines_frame(spark, lines))
+    got = {r.line_no: (r.a, r.b) for r in rows.collect()}
+    assert got[2] == ('5" x, 7" y', 1) and got[3] == got[4] == (None, None) and bad.isEmpty()
+    assert got[5] == ("a,b" * 50_000, 2) and got[6] == ('"' * 19_999, 3)
+
+
+def test_a_million_labels_survive_the_round_trip(spark, tmp_path):
+    n = 1_000_000
+    labels = spark.range(n).select(F.lit("q").alias("variable"), F.col("id").cast("string").alias("code"), F.concat(F.lit("label "), "id").alias("label"))
+    path = L.write_labelled(spark.range(3).select(F.col("id").alias("q")), str(tmp_path / "big"), {"q": "Which one?"}, labels)
+    back, texts, codebook = L.scan_labelled(spark, path)
+    assert texts == {"q": "Which one?"} and back.count() == 3
+    assert codebook.distinct().count() == n and codebook.exceptAll(labels).isEmpty()
+
+
+def test_batches_of_a_sheet_wait_until_the_workbook_is_read(monkeypatch):
+    monkeypatch.setattr(W, "_BATCH_ROWS", 2)
+    book = _xlsx({"Data": [["a", "b", "a"], [1, "x", 9], [None, None, None], ["2", True, None], [3.5, 7, None]]})
+    read = [row for batch in W._spooled(W._rows(book, "Data", [("a", False), ("b", True), ("c", True)], 1)) for row in batch]
+    assert read == [(2, 1.0, "x", None), (4, 2.0, "true", None), (5, 3.5, "7", None)]
+
+    def broken():
+        yield from [(1,), (2,), (3,)]
+        raise ValueError("made up for the test")
+
+    seen = []
+    with pytest.raises(ValueError):
+        seen.extend(W._spooled(broken()))
+    assert seen == []
+
+
+def test_workbooks_with_different_headers(spark):
+    books = [("a.xlsx", _xlsx({"One": [["x", "y"], [1, "p"]], "Two": [["z"], [5]]})), ("b.xlsx", _xlsx({"One": [["y", "w"], ["q", 2]]})), ("c.xlsx", b"PK")]
+    from surveytab.sources.files import first_sheet_rows
+    rows = first_sheet_rows(spark.createDataFrame(books, "file_name string, content binary"))
+    assert rows.columns == ["file_name", "row_no", "x", "y", "w"]
+    assert sorted(map(tuple, rows.collect())) == [("a.xlsx", 2, "1", "p", None), ("b.xlsx", 2, None, "q", "2")]
+
+
+def test_files_of_a_report_follow_the_size_of_its_tables(spark, tmp_path):
+    from surveytab.sources.sinks import write_report
+    rows = spark.range(0, 200_000, numPartitions=16).select(
+        F.when(F.col("id") % 1000 > 0, F.lit("large")).otherwise(F.concat(F.lit("t"), (F.col("id") / 1000 % 20).cast("int"))).alias("table_name"),
+        F.sha2(F.col("id").cast("string"), 256).alias("cell"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_report(rows, str(tmp_path / "report"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {p.name: len([*p.glob("*.parquet")]) for p in (tmp_path / "report").iterdir() if p.is_dir()}
+    # Only small tables that share a shuffle partition with the large one are split with it.
+    assert files.pop("table_name=large") > 4 and len(files) == 20 and sum(n > 1 for n in files.values()) < 10

@@ -7,9 +7,10 @@ import os
 
 import pytest
 
-from conftest import write_study
+from conftest import TINY_CODEBOOK, TINY_ROWS, TINY_SCHEMA, write_study
 from test_sources import _xlsx
 from surveytab.operators import codebook
+from surveytab.operators.ratings import possible_ratings
 from surveytab.operators.weights import fitted_factors
 from surveytab.plans import crosstabs, delivery, labelled, ratings, tables
 from surveytab.sources import csv_lines as C
@@ -209,3 +210,52 @@ def test_the_last_delivery_of_an_interview_wins(spark, tmp_path):
     spark.createDataFrame(again, "file_name string, delivered timestamp, content binary").write.parquet(str(tmp_path / "revised_workbooks.parquet"))
     assert rows_of(delivery.workbook_corrections(spark, str(tmp_path)), "record", "n_versions", "file_name", "date", "gender", "sat") == [
         (1, 4, "waves/0.xlsx", "g", 4.0, None), (2, 1, "waves/a.xlsx", "d", 1.0, None)]
+
+
+def test_significance_where_two_cuts_are_empty(spark, tmp_path):
+    folder = write_study(spark, str(tmp_path / "a study"), TINY_ROWS, TINY_SCHEMA, TINY_CODEBOOK,
+                         [(1, "gender", "Male"), (2, "gender", "Nobody"), (3, "gender", "No one"), (4, "gender", "Female")])
+    found = crosstabs.significance(spark, folder, ["sat"]).collect()
+    tested = {(r.banner_id, r.other_id) for r in found if r.z is not None}
+    assert tested == {(1, 4)} and {(r.pct, r.other_pct) for r in found if (r.banner_id, r.other_id) == (2, 3)} == {(None, None)}
+    # The folder's name has a space.
+    assert [r.record for r in tables.preview_rows(spark, folder, 3).orderBy("row_pos").collect()] == [1, 2, 3]
+
+
+def test_slices_of_a_sheet_fill_down_like_the_whole(spark):
+    rows = [(f, i, "v%d" % i if i % 7 == 3 else None, str(i), "x") for f in ("a", "b", None) for i in range(1, 60) if f != "b" or i > 30]
+    sheet = spark.createDataFrame(rows, "file string, row_no long, variable string, code string, label string").where("file is not null")
+    for size in (1, 4, 1000):
+        found = {(r.file, r.row_no): r.variable for r in codebook.filled_down(sheet, ["file"], size).collect()}
+        last = {}
+        for file, i, variable, *_ in rows:
+            if file:
+                last[file] = variable or last.get(file)
+                assert found[file, i] == last[file]
+
+
+def test_many_cuts_give_the_same_cells_as_few(spark, tmp_path):
+    rows = [(i, i % 3 + 1, i % 5 + 1, i % 400, None if i % 11 == 0 else "B") for i in range(2000)]
+    wanted = [(1, "gender", "Male"), (2, "outlet", "7"), (3, "brand", "B"), (4, "outlet", "nobody"), (5, "outlet", "399"), (6, "gender", "Total")]
+    few, many = (write_study(spark, str(tmp_path / name), rows, "record long, gender int, sat int, outlet int, brand string", TINY_CODEBOOK, cuts)
+                 for name, cuts in (("few", wanted), ("many", wanted + [(i, "outlet", str(i)) for i in range(10, 20_010)])))
+    cells = ("question", "stub", "stub_no", "banner_id", "banner", "n", "base", "pct", "cell")
+    report = crosstabs.report(spark, many, ["sat", "brand"])
+    assert report.count() == 6 * 20_007
+    assert rows_of(report.where("banner_id < 10"), *cells) == rows_of(crosstabs.report(spark, few, ["sat", "brand"]), *cells)
+    members = crosstabs.membership(spark, many)
+    assert rows_of(members.where("banner_id < 10"), "record", "banner_id") == rows_of(crosstabs.membership(spark, few), "record", "banner_id")
+    grid = crosstabs.grid(spark, many, ["sat"])
+    assert rows_of(grid.where("banner_id < 10"), *grid.columns) == rows_of(crosstabs.grid(spark, few, ["sat"]), *grid.columns)
+
+
+def test_only_columns_with_few_values_may_be_ratings(spark):
+    df = spark.range(5000).selectExpr("id", "cast(id % 11 as int) eleven", "id % 12 twelve", "id % 2 two", "double('NaN') none", "cast(id as string) text", "id % 40 + 0.5 forty")
+    possible = possible_ratings(df, ["id", "eleven", "twelve", "two", "none", "forty"])
+    assert {"eleven", "two"} <= set(possible) and not {"id", "forty"} & set(possible)
+
+
+def test_preview_shows_the_first_rows_of_each_table(spark, tiny, tmp_path):
+    whole = tables.total_report(spark, tiny).where("table_no <= 3 and stub_no <= 2")
+    columns = ("table_no", "question", "title", "stub_no", "stub", "n", "pct")
+    assert rows_of(tables.preview_tables(spark, tiny, 3, 2), *columns) == rows_of(whole, *columns)
