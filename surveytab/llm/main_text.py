@@ -36,8 +36,14 @@ NAMES = {
         "comment", "comments", "respond", "reply", "replies", "share", "social", "related", "recommended", "newsletter",
         "subscribe", "signup", "login", "search", "popup", "modal", "complementary", "contentinfo"), -8.0),
 }
+#: Of these names, those that inside an article only tell how it is built: a page builder calls each paragraph a widget.
+BUILDING = {"header", "masthead", "banner", "widget", "notice", "search", "popup", "modal"}
+#: An article's own title belongs to it, whatever header it stands in.
+TITLES = {"h1", "h2", "h3"}
 #: Text in these is never shown as text.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "button", "textarea"}
+#: These can't hold blocks: where one begins, or the element around ends, an end tag is missing.
+INLINE = {"svg", "select", "button"}
 BREAKS = {
     *ELEMENTS, "body", "html", "head", "div", "section", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption",
     "thead", "tbody", "tfoot", "tr", "td", "th", "figure", "figcaption", "address", "details", "summary", "hr", "center",
@@ -66,6 +72,7 @@ class Element(NamedTuple):
     number: int
     against: float  # the part of names that speak against content
     burden: float | None  # that part around the innermost article or main element
+    own_header: float  # what headers inside the article say against it
 
 
 class _Blocks(HTMLParser):
@@ -92,7 +99,7 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":
+        if tag == "body" or self.hidden in INLINE and tag in BREAKS:
             self.hidden = ""
         if self.hidden:
             return
@@ -109,17 +116,24 @@ class _Blocks(HTMLParser):
             if tag not in EMPTY:
                 # Names on the whole page tell how it is laid out, not what a block is.
                 named = "" if tag in ("html", "body") else " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-                says = [NAMES.get(x, 0.0) for x in set(re.split(r"[^a-z]+", named))] if named else []
-                around = self.open[-1] if self.open else Element("", 0.0, 0, 0.0, None)
-                burden = around.burden
+                around = self.open[-1] if self.open else Element("", 0.0, 0, 0.0, None, 0.0)
+                burden, own_header = around.burden, around.own_header
+                inside = burden is not None
+                says = [NAMES.get(x, 0.0) for x in set(re.split(r"[^a-z]+", named)) if not (inside and x in BUILDING)] if named else []
+                gain = around.gain + ELEMENTS.get(tag, 0.0) + sum(says)
+                if inside and tag == "header":
+                    own_header += ELEMENTS[tag]
+                elif inside and tag in TITLES:
+                    gain -= own_header
                 if tag in self.burdens:
                     burden = around.against
                     self.burdens[tag].append(burden)
                 self.elements += 1
-                self.open.append(Element(tag, around.gain + ELEMENTS.get(tag, 0.0) + sum(says), self.elements,
-                                         around.against + sum(x for x in says if x < 0), burden))
+                self.open.append(Element(tag, gain, self.elements, around.against + sum(x for x in says if x < 0), burden, own_header))
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden in INLINE and tag in BREAKS and any(tag == x.tag for x in self.open):
+            self.hidden = ""
         if self.hidden:
             if tag == self.hidden:
                 self.hidden = ""
@@ -165,40 +179,77 @@ def relieved(found: list[Block], burden: float) -> list[Block]:
     return [b if b.burden is None else b._replace(gain=b.gain - max(burden, b.burden)) for b in found]
 
 
+def settled(left: list[float], room: list[dict[int, float]]) -> dict[int, bool]:
+    """The nodes whose terminal outweighs all their ties: no cut of least cost parts them from it.
+
+    Their ties are then ties to that terminal for the neighbours, which may
+    settle these too. ``left`` and ``room`` keep what the other nodes have.
+    """
+    sides: dict[int, bool] = {}
+    waiting = [*range(len(left))]
+    while waiting:
+        a = waiting.pop()
+        held = sum(room[a].values())
+        if a in sides or -held < left[a] <= held:
+            continue
+        sides[a] = left[a] > 0
+        for b, width in room[a].items():
+            left[b] += width if sides[a] else -width
+            del room[b][a]
+            waiting.append(b)
+        room[a] = {}
+    return sides
+
+
 def least_cut(gains: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes fall to the source when the cheapest edges are cut.
 
     A node is tied to the source by its gain if that is positive, else to the
-    sink; ``ties`` are edges between nodes, as wide in either direction.
+    sink; ``ties`` are edges between nodes, as wide in either direction. Nodes
+    that can't go elsewhere are settled first; the flow through the others rises
+    along shortest ways only, on all of them at a time, until none is left.
     """
     left = [*gains]
     room: list[dict[int, float]] = [{} for _ in gains]
     for a, b, width in ties:
         room[a][b] = room[a].get(b, 0.0) + width
         room[b][a] = room[b].get(a, 0.0) + width
+    sides = settled(left, room)
+    open_nodes = [i for i in range(len(gains)) if i not in sides]
     while True:
-        came = {i: i for i, gain in enumerate(left) if gain > 0}
-        queue, end = deque(came), None
-        while queue and end is None:
+        level = {i: 0 for i in open_nodes if left[i] > 1e-9}
+        queue, depth = deque(level), None
+        while queue:
             a = queue.popleft()
-            for b, width in room[a].items():
-                if width > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < 0:
-                        end = b
-                        break
+            if left[a] < -1e-9 and depth is None:
+                depth = level[a]
+            for b, width in room[a].items() if depth is None else ():
+                if width > 1e-9 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if end is None:
-            return [i in came for i in range(len(gains))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[end], left[path[-1]], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[end] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if depth is None:
+            return [sides.get(i, i in level) for i in range(len(gains))]
+        ways = {a: [b for b in room[a] if level.get(b) == level[a] + 1] for a in level}
+        for start in [i for i in level if level[i] == 0]:
+            path = [start]
+            while path and left[start] > 1e-9:
+                a = path[-1]
+                if left[a] < -1e-9:
+                    flow = min(left[start], -left[a], *(room[x][y] for x, y in zip(path, path[1:])))
+                    left[start] -= flow
+                    left[a] += flow
+                    for x, y in zip(path, path[1:]):
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    path = [start]
+                elif ways[a] and room[a][ways[a][-1]] > 1e-9:
+                    path.append(ways[a][-1])
+                elif ways[a]:
+                    ways[a].pop()
+                else:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
 
 
 def main_text(html: str) -> str:
@@ -216,8 +267,9 @@ def main_text(html: str) -> str:
 def extracted(pages: DataFrame, html_col: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with the main text of each in ``out`` instead of its HTML.
 
-    It is empty where there is none, and for null. A column that is called
-    ``out`` already is replaced.
+    It is empty where there is none, and for null. An article's own title is part
+    of it, also inside a header element. Rows that repeat a page get the same
+    text each. A column that is called ``out`` already is replaced.
     """
     others = [c for c in pages.columns if c not in (html_col, out)]
 
