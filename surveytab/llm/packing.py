@@ -14,13 +14,14 @@ import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from surveytab.llm.tables import numbered, stored, table
 
@@ -50,6 +51,19 @@ def byte_encoder(vocabulary: str) -> tiktoken.Encoding:
                              mergeable_ranks={t: i for t, i in ranks.items() if t.decode("utf-8", "replace") not in special})
 
 
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """The ids of any text. The fast encoder gives up on white space of a million characters; such a text takes the slow one."""
+    fast = byte_encoder(vocabulary)
+
+    def ids_of(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids)
+
+    return ids_of
+
+
 def cut(ids: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
     """Start, length and CRC-32 of consecutive pieces of at most ``size`` ids."""
     for start in range(0, len(ids), size):
@@ -105,11 +119,11 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: s
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(vocabulary.value)
+        ids_of = encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("id"), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN)
+                ids = np.append(ids_of(text.as_py() or ""), END_TOKEN)
                 rows += [(key.as_py(), *piece, len(ids)) for piece in cut(ids, size)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
