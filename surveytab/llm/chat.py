@@ -3,7 +3,9 @@ r"""Chat conversations as training text that can be read back exactly.
 A conversation is a row of turns, ``### role: text</turn>`` and a line feed
 each. ``### `` and ``</turn>`` stand nowhere else: :func:`parsed` reads a text
 back by them, and a turn that doesn't come back as it was is escaped, with a
-backslash inside each control string and a second one before each backslash.
+backslash inside each control string and a second one before each backslash. The
+escaped turn is read back too; should it still differ, the job ends with an error
+rather than write a wrong text.
 """
 
 from __future__ import annotations
@@ -46,6 +48,12 @@ def parsed(conversation: Column) -> Column:
     return F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn)
 
 
+def _comes_back(role: Column, text: Column) -> Column:
+    """Whether a turn that is rendered so reads back as ``role`` and ``text`` of its row."""
+    only = F.struct(F.col("role").alias("role"), F.col("text").alias("text"))
+    return parsed(rendered(role, text)) == F.array(only)
+
+
 def formatted(conversations: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted`` and its ``segments``.
 
@@ -55,12 +63,13 @@ def formatted(conversations: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    back = parsed(rendered(F.col("role"), F.col("text")))
-    same = (F.size("back") == 1) & (F.get("back", F.lit(0)).role == F.col("role")) & (F.get("back", F.lit(0)).text == F.col("text"))
-    safe = turns.withColumn("back", back).select(
-        "conv_id", "turn", "role", "text",
-        F.when(same, F.col("role")).otherwise(escaped(F.col("role"))).alias("safe_role"),
-        F.when(same, F.col("text")).otherwise(escaped(F.col("text"))).alias("safe_text"))
+    safe = turns.withColumn("same", _comes_back(F.col("role"), F.col("text"))).select(
+        "conv_id", "turn", "role", "text", "same",
+        F.when(F.col("same"), F.col("role")).otherwise(escaped(F.col("role"))).alias("safe_role"),
+        F.when(F.col("same"), F.col("text")).otherwise(escaped(F.col("text"))).alias("safe_text"))
+    proven = F.col("same") | _comes_back(F.col("safe_role"), F.col("safe_text"))
+    safe = safe.withColumn("safe_text", F.when(proven, F.col("safe_text")).otherwise(
+        F.raise_error(F.concat(F.lit("a turn doesn't read back as it was, in conversation "), F.col("conv_id").cast("string")))))
     ordered = safe.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "safe_role", "safe_text"))).alias("turns"))
     segments = F.flatten(F.transform("turns", lambda x: F.array(
         F.struct(F.concat(F.lit(BEGIN), x.safe_role, F.lit(NAMED)).alias("text"), F.lit(False).alias("loss")),
