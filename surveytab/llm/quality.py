@@ -92,7 +92,10 @@ def judged(docs: DataFrame, rules: dict[str, str] = RULES, id_col: str = "doc_id
     has no words. Repeated rows are judged each for itself.
     """
     counts = counted(docs.select(F.col(id_col), F.col(text_col).alias("text")))
-    order = by_rejection_per_cost(counted(docs.select(id_col, F.col(text_col).alias("text")).limit(SAMPLE_ROWS)), rules)
+    # Collected, the sample comes from as few partitions as it takes; a limit within a plan would take it from each.
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    sample = docs.sparkSession.createDataFrame(texts.limit(SAMPLE_ROWS).collect(), texts.schema)
+    order = by_rejection_per_cost(counted(sample), rules)
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     verdict = F.when(F.col("base_failed"), F.lit("base"))
     for name in order:
