@@ -99,7 +99,10 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(1, -(-lengths // WINDOW))
     first = np.concatenate([[0], np.cumsum(counts)])
     windows = np.zeros(first[-1] * WINDOW, np.uint8)
-    windows[np.arange(len(data)) + np.repeat(first[:-1] * WINDOW - bounds[:-1], lengths)] = data
+    if len(lengths) == 1:  # a text too long to share its windows with others
+        windows[:len(data)] = data
+    else:
+        windows[np.arange(len(data)) + np.repeat(first[:-1] * WINDOW - bounds[:-1], lengths)] = data
     return windows.reshape(-1, WINDOW), first
 
 
