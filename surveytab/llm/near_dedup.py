@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.llm.components import components
-from surveytab.llm.tables import stored, table
+from surveytab.llm.tables import joined, stored, table
 from surveytab.llm.words import mixed, shingle_sets
 
 #: Two sets with a similarity of 0.8 share no band with probability (1 - 0.8**6)**45, about one in a million.
@@ -36,6 +36,10 @@ SAMPLES = BANDS * ROWS
 #: 64-bit words of an odd sketch.
 SKETCH_WORDS = 8
 FILTER_ROWS = 1 << 20
+#: Documents or pairs whose shingles a task holds at a time.
+SLICE_ROWS = 256
+#: Shingles that draw their samples together.
+SLICE_ITEMS = 1 << 16
 #: Deviations by which a sketch may miss before a candidate is dropped.
 SKETCH_MARGIN = 6
 
@@ -53,9 +57,10 @@ def minhash(items: np.ndarray) -> np.ndarray:
     done = 0
     while (sample == np.iinfo(np.uint64).max).any():
         rounds = np.arange(done, done + max(1, 6 * SAMPLES // len(items)), dtype=np.uint64)
-        drawn = mixed(items + (rounds[:, None] + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
-        value = (rounds[:, None] << np.uint64(40)) | (drawn >> np.uint64(24))
-        np.minimum.at(sample, ((drawn & np.uint64(0xFFFFFF)) % np.uint64(SAMPLES)).astype(np.int64).ravel(), value.ravel())
+        for start in range(0, len(items), SLICE_ITEMS):
+            drawn = mixed(items[start:start + SLICE_ITEMS] + (rounds[:, None] + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
+            value = (rounds[:, None] << np.uint64(40)) | (drawn >> np.uint64(24))
+            np.minimum.at(sample, ((drawn & np.uint64(0xFFFFFF)) % np.uint64(SAMPLES)).astype(np.int64).ravel(), value.ravel())
         done += len(rounds)
     return sample
 
@@ -83,9 +88,15 @@ def _lists(rows: np.ndarray, places: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(rows.ravel().view(np.int64))).take(places)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             counts, same, samples = [], [], []
             for items in shingle_sets(batch.column("text"), size):
                 counts.append(len(items))
@@ -138,7 +149,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     """``x`` and ``y`` of the pairs, whether their full sets are ``linked``, and the shingles that only one has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, last = None, None
-        for batch in batches:
+        for batch in _slices(batches):
             linked, differences = [], []
             for items, other in zip(shingle_sets(batch.column("x_text"), size), batch.column("y_text")):
                 if last_text is None or other != last_text:
@@ -178,9 +189,11 @@ def across(balls: DataFrame, percent: int) -> DataFrame:
         # What is left at least in a set whose partner is far from the centre.
         ((F.size("differences") + s * (F.col("y_n") - F.col("x_n"))) / 2).alias("least"),
         F.explode("differences").alias("shingle")), "differences")
-    common = rows.groupBy("y", "shingle").agg(F.count("*").alias("n"))
+    common = rows.groupBy("y", "shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("joins"))
     rank = F.row_number().over(Window.partitionBy("y", "x").orderBy("n", "shingle"))
-    rows = rows.join(common, ["y", "shingle"]).withColumn("left", F.col("d") - rank + 1).where("n > 1")
+    rows = rows.join(common, ["y", "shingle"]).withColumn("left", F.col("d") - rank + 1)
+    # What only documents of one group have in common finds no new link.
+    rows = rows.where("joins")
     rows = stored(rows.select("y", "shingle", "x", "group", "linked", "x_n", "d", "left", "least"), "rare-differences")
     a, b = (rows.select(*(F.col(c).alias(f"{end}_{c}") for c in rows.columns)) for end in "ab")
     needed = (F.col("a_d") + F.col("b_d") - s * (F.col("a_x_n") + F.col("b_x_n"))) / 2 - 1e-6
@@ -202,7 +215,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(texts.mapInArrow(_sketches(words), _SKETCHES), "sketches")
-    firsts = (sketches.where("n_shingles > 0").groupBy(F.col("same").alias("set")).agg(F.min("id").alias("first")))
+    firsts = stored(sketches.where("n_shingles > 0").groupBy(F.col("same").alias("set")).agg(
+        F.min("id").alias("first"), F.count("*").alias("copies")), "firsts")
     alone = stored(sketches.join(firsts, (F.col("id") == F.col("first")) & (F.col("same") == F.col("set")), "left_semi")
                    .dropDuplicates(["id"]).select("id", "n_shingles", "bands", "odd"), "distinct")
     banded = alone.select("id", F.explode("bands").alias("band"))
@@ -222,11 +236,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     if not found.isEmpty():
         groups = components(groups.union(found))
 
-    named = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "set", F.coalesce("component", "first").alias("component_id"))
-    return sketches.join(named, F.col("same") == F.col("set"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
+    named = stored(firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        F.col("set").alias("same"), "copies", F.coalesce("component", "first").alias("component_id")), "named")
+    found = joined(sketches.select("id", "n_shingles", "same").where("n_shingles > 0"), named, "same", "copies")
+    alone = sketches.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return found.select("id", "n_shingles", "component_id").unionByName(alone).select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text looked at together; a longer text is looked at alone.
-CHUNK_BYTES = 2 << 20
+#: Bytes of text looked at together; a longer text comes alone, and its words are hashed block by block.
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C13
 _SPACE = np.zeros(256, bool)
@@ -58,10 +58,44 @@ def chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         row = stop
 
 
+def _sum(data: np.ndarray) -> int:
+    """The polynomial of the bytes, the first of them with the power 0."""
+    return int((_CODES[data] * _powers_to(len(data))[0]).sum())
+
+
+def _long_text_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of every word of one text, of which a block is looked at at a time.
+
+    A word may go on in the next block, or through several: what is known of it
+    is carried over.
+    """
+    found, carried, length = [], 0, 0
+    for start in range(0, len(data), CHUNK_BYTES):
+        block = data[start:start + CHUNK_BYTES]
+        spaces = np.flatnonzero(_SPACE[block])
+        first = int(spaces[0]) if len(spaces) else len(block)
+        if length:
+            carried = (carried + _sum(block[:first]) * pow(_BASE, length, 2**64)) % 2**64
+            length += first
+            if first == len(block):
+                continue
+            found.append(mixed(np.array([carried], np.uint64)))
+            block, spaces = block[first:], spaces - first
+        last = int(spaces[-1]) + 1 if len(spaces) else 0
+        found.append(word_hashes(block[:last], np.array([0, last]))[0])
+        carried, length = _sum(block[last:]), len(block) - last
+    if length:
+        found.append(mixed(np.array([carried], np.uint64)))
+    return np.concatenate(found)
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and at which word each text begins and ends."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    if len(data) > CHUNK_BYTES and len(bounds) == 2:
+        hashes = _long_text_hashes(data)
+        return hashes, np.array([0, len(hashes)])
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
@@ -83,9 +117,12 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     if not size:
         return hashes
     runs = np.full(len(hashes) - size + 1, size, np.uint64)
-    for i in range(size):
-        runs = mixed(runs + hashes[i:len(hashes) - size + 1 + i])
-    return np.unique(runs)
+    for start in range(0, len(runs), CHUNK_BYTES):
+        part = runs[start:start + CHUNK_BYTES]
+        for i in range(size):
+            part[:] = mixed(part + hashes[start + i:start + i + len(part)])
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
