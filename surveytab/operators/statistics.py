@@ -57,7 +57,7 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((points - c) ** 2).sum(1) for c in centres], 1)
 
 
-def segments(points: np.ndarray, weights: Sequence[int], k: int, starts: int = 40, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def segments(points: np.ndarray, weights: Sequence[int], k: int, starts: int = 10, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The best of several k-means partitions of weighted, distinct points: each point's group, and the centres.
 
     Every group has points, each centre is the mean of its group, and no point is

@@ -62,12 +62,16 @@ def _batches(spark: SparkSession, out: str) -> dict[int, str]:
     return {int(n.partition("=")[2]): f"{out}/{n}" for n in names if n.startswith("epoch=")}
 
 
-def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over a Parquet table, files taken in name order, a few per batch.
+#: Input that a batch takes at most, if its first file isn't larger.
+BATCH_BYTES = 4 << 30
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A file stream over a Parquet table, files taken in name order, as many per batch as fit ``batch_bytes``.
 
     A table stored as a single file is streamed from its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if not _is_directory(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
@@ -105,11 +109,11 @@ def latest(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructT
         return small_frame(spark, [], schema)
     last, done = max(batches), max(tables, default=-1)
     if last > done:
-        parts = [(n, path) for n, path in batches.items() if n > done] + [(n, tables[n]) for n in tables if n == done]
-        updates = None
-        for n, path in parts:
-            part = spark.read.schema(schema).parquet(path).withColumn("_batch", F.lit(n))
-            updates = part if updates is None else updates.unionByName(part)
+        # One read over all batches, of which the folder names leave out the old ones.
+        numbered = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+        updates = spark.read.schema(numbered).parquet(out).where(F.col("epoch") > done).withColumnRenamed("epoch", "_batch")
+        if done in tables:
+            updates = updates.unionByName(spark.read.schema(schema).parquet(tables[done]).withColumn("_batch", F.lit(done).cast("long")))
         newest = F.max_by(F.struct(*[f.name for f in schema.fields]), "_batch").alias("row")
         tables[last] = f"{out}-current/epoch={last:012d}"
         updates.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(newest).select("row.*").write.mode("overwrite").parquet(tables[last])

@@ -65,3 +65,16 @@ def test_csv_ingest_lands_each_line_once(spark, tmp_path):
                                                                 ("t/a.csv", 5, 4)]
     quarantined = spark.read.parquet(os.path.join(root, "quarantine")).collect()
     assert [(r["line_no"], r["reason"]) for r in quarantined] == [(4, "field_count")]
+
+
+def test_many_batches_are_read_at_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+    out = str(tmp_path / "output")
+    # Key k was last updated by the highest batch that it divides.
+    updates = spark.range(1, 1001).select(F.col("id").alias("epoch"), F.explode(F.array(*map(F.lit, range(1, 8)))).alias("k")).where("epoch % k = 0")
+    updates.select("k", (F.col("epoch") * 10).alias("n"), "epoch").repartition(4, "epoch").write.partitionBy("epoch").parquet(out)
+    schema = updates.select("k", F.lit(1).cast("long").alias("n")).schema
+    wanted = {(k, 10 * (1000 - 1000 % k)) for k in range(1, 8)}
+    assert {tuple(r) for r in streams.latest(spark, out, ["k"], schema).collect()} == wanted
+    spark.createDataFrame([(3, 7)], "k int, n long").write.parquet(f"{out}/epoch=000000001001")
+    assert {tuple(r) for r in streams.latest(spark, out, ["k"], schema).collect()} == {(k, n) for k, n in wanted if k != 3} | {(3, 7)}
