@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from surveytab.functions import DEFAULT_DK_CODES, col_of, number_value, percent, round_half_even
 from surveytab.operators.answers import DkCodes, dk_flag, long_answers, numeric_questions
 from surveytab.session import small_frame
+from surveytab.sources.tables import is_small
 
 RATING_MIN_POINTS = 3
 RATING_MAX_POINTS = 11
@@ -66,6 +67,15 @@ def possible_ratings(df: DataFrame, questions: Sequence[str], hi: int = RATING_M
     return [q for q in questions if q in found]
 
 
+def rating_candidates(df: DataFrame, questions: Sequence[str]) -> list[str]:
+    """The numeric ``questions`` whose values are worth counting to find the ratings.
+
+    Of a small table that is all of them: dealing out its values costs less than
+    another pass over it.
+    """
+    return list(questions) if is_small(df) else possible_ratings(df, questions)
+
+
 def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str] = (),
                     extra=()) -> DataFrame:
     """(group..., question, num, n) over every row, missing and DK answers included."""

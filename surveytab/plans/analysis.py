@@ -42,7 +42,7 @@ def weighted_rating_summary(spark: SparkSession, data_dir: str, targets: Targets
     s = Study(spark, data_dir)
     weight = population_weight(s.responses, targets)
     write_and_read(s.responses.select("record", weight.alias("weight")), "response-weights", partition_by=None)
-    candidates = R.possible_ratings(s.responses, numeric_questions(s.responses, s.questions))
+    candidates = R.rating_candidates(s.responses, numeric_questions(s.responses, s.questions))
     long = long_answers(s.responses, candidates, extra=[weight.alias("w")])
     hist = shared(long.groupBy("question", "num").agg(F.count("*").alias("n"), F.sum("w").alias("w")))
     ratings = detected(hist)
@@ -67,7 +67,7 @@ def weighted_rating_summary(spark: SparkSession, data_dir: str, targets: Targets
 def rating_trend(spark: SparkSession, data_dir: str, critical: float = 1.96) -> DataFrame:
     """Change of each rating's mean and NPS from one fieldwork wave to the next, with its confidence interval."""
     s = Study(spark, data_dir)
-    candidates = R.possible_ratings(s.responses, [q for q in numeric_questions(s.responses, s.questions) if q != "wave"])
+    candidates = R.rating_candidates(s.responses, [q for q in numeric_questions(s.responses, s.questions) if q != "wave"])
     hist = shared(R.value_histogram(s.responses, candidates, group=["wave"]))
     ratings = detected(hist, ["wave"])
     valid = _valid(of_ratings(hist, ratings)).withColumn("score", F.expr(_SCORE))

@@ -40,7 +40,7 @@ def of_ratings(hist: DataFrame, ratings: DataFrame) -> DataFrame:
 def grouped_metrics(df: DataFrame, questions: Sequence[str], group: Sequence[str] = (),
                     dk_codes: DkCodes = DEFAULT_DK_CODES) -> DataFrame:
     """Rating metrics per (group..., question) for the numeric questions that prove to be ratings."""
-    hist = shared(R.value_histogram(df, R.possible_ratings(df, questions), group=group))
+    hist = shared(R.value_histogram(df, R.rating_candidates(df, questions), group=group))
     return R.rating_metrics(of_ratings(hist, detected(hist, group)), [*group, "question"], dk_codes)
 
 
@@ -143,7 +143,7 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     df = s.responses
     candidates = numeric_questions(df, s.questions)
-    candidates = R.possible_ratings(df, candidates)
+    candidates = R.rating_candidates(df, candidates)
     ratings = detected(R.value_histogram(df, candidates))
     long = long_answers(df, candidates, keep=["record"])
     valid = F.col("num").isNotNull() & ~F.col("num").isin(*[float(x) for x in DEFAULT_DK_CODES])
@@ -160,7 +160,7 @@ def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = Study(spark, data_dir)
     df = s.labelled_responses
-    candidates = R.possible_ratings(df, numeric_questions(df, s.questions))
+    candidates = R.rating_candidates(df, numeric_questions(df, s.questions))
     conds = cut_conditions(df, s.cuts, s.maps)
     flags = [cond.alias(f"_cut{c.banner_id}") for c, cond in zip(s.cuts, conds)]
     long = long_answers(df, candidates, extra=flags)
@@ -198,7 +198,7 @@ def by_outlet(spark: SparkSession, data_dir: str, questions: Sequence[str] = ("s
     # One histogram keyed by outlet, rows without an outlet included: summed over
     # outlets it detects the ratings over the whole table; without the NULL
     # outlet it gives the per-outlet metrics.
-    hist = shared(R.value_histogram(s.responses, R.possible_ratings(s.responses, questions), group=["outlet_id"]))
+    hist = shared(R.value_histogram(s.responses, R.rating_candidates(s.responses, questions), group=["outlet_id"]))
     ratings = detected(hist, ["outlet_id"])
     known = of_ratings(hist.where(F.col("outlet_id").isNotNull()), ratings)
     return (R.rating_metrics(known, ["outlet_id", "question"])

@@ -50,6 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     return spread_small_input(df) if spread else df
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Catalyst estimates a table below ``SMALL_INPUT_BYTES``."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_INPUT_BYTES
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a small table that arrives in fewer splits than the session has cores.
 
@@ -66,8 +71,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) > SMALL_INPUT_BYTES:
+    if not is_small(df):
         return df
     return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
 
