@@ -212,7 +212,7 @@ def log_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The first word of a text scores its share of the corpus. A text without
     words, or null, has a log-score of 0 and none per word. Rows that repeat an
-    id are added up. ``share`` says which words and pairs are looked up where
+    id are added up, and a null id counts as -1. ``share`` says which words and pairs are looked up where
     they are read; it changes no score.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
