@@ -89,6 +89,17 @@ def joined_members(df: DataFrame, cuts: Sequence[Cut], maps: LabelSource, keep:
     return rows.join(cut_table(df.sparkSession, cuts), ["variable", "value"]).drop("variable", "value")
 
 
+def cut_sizes(df: DataFrame, cuts: Sequence[Cut], maps: LabelSource) -> DataFrame:
+    """(banner_id, members): how many rows belong to each cut; one that is left out has none."""
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        return joined_members(df, cuts, maps, []).groupBy("banner_id").agg(F.count(F.lit(1)).alias("members"))
+    if not cuts:
+        return small_frame(df.sparkSession, [], "banner_id int, members long")
+    wide = df.agg(*[F.count_if(cond).alias(f"_m{c.banner_id}") for c, cond in zip(cuts, cut_conditions(df, cuts, maps))])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c.banner_id).alias("banner_id"), F.col(f"_m{c.banner_id}").alias("members")) for c in cuts])))
+
+
 def membership_ids(df: DataFrame, cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> Column:
     """Array of banner ids a row belongs to: Total (0) first, then every matching cut."""
     ids = [F.lit(TOTAL_ID)]

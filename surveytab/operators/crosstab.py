@@ -31,6 +31,9 @@ from surveytab.operators.labels import labelled_text
 from surveytab.operators.ordering import rank_in_groups, stub_sort_keys
 from surveytab.session import small_frame
 
+# Most column bases that are broadcast.
+SMALL_BASES = 100_000
+
 
 def _cut_col(cut: Cut) -> str:
     return f"_cut{cut.banner_id}"
@@ -65,24 +68,49 @@ def grid_from_wide(wide: DataFrame, cuts: Sequence[Cut], keep: Sequence[str] = (
     return wide.select(*keep, "question", "stub", F.inline(F.array(*cells)))
 
 
+def answers_by_cut(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
+                   group: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """(group..., extra..., banner_id, question, stub): each labelled answer, once for every cut its row belongs to."""
+    answers = F.array(*[F.struct(F.lit(q).alias("question"), labelled_text(df, q, maps).alias("stub")) for q in questions])
+    members = joined_members(df, cuts, maps, [*map(col_of, group), *extra, answers.alias("_answers")])
+    return members.select(*[col_of(c) for c in members.columns if c != "_answers"], F.inline("_answers")).where(F.col("stub").isNotNull())
+
+
 def grid_by_join(df: DataFrame, stubs: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
-                 maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = ()) -> DataFrame:
+                 maps: Mapping[str, Mapping[str, str]], group: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
     """The dense grid for more cuts than fit side by side: ``stubs`` with banner_id and n for Total and every cut.
 
     ``stubs`` are wide counts without cuts. Rows are joined with the cuts they
     belong to and counted, which gives the cells that somebody is in; the others
-    are filled up with 0.
+    are filled up with 0. With a ``weight``, ``stubs`` hold its sum in ``_w0`` and
+    the grid has weighted_n too.
     """
-    answers = F.array(*[F.struct(F.lit(q).alias("question"), labelled_text(df, q, maps).alias("stub")) for q in questions])
-    members = joined_members(df, cuts, maps, [*map(col_of, group), answers.alias("_answers")])
+    measures = {"n": ("_n0", F.count(F.lit(1)), "long")}
+    if weight is not None:
+        measures["weighted_n"] = ("_w0", F.sum("_weight"), "double")
     keys = [*group, "question", "stub", "banner_id"]
-    counts = (members.select(*group, "banner_id", F.inline("_answers")).where(F.col("stub").isNotNull())
-              .groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_n")))
+    counts = (answers_by_cut(df, questions, cuts, maps, group, [] if weight is None else [weight.alias("_weight")])
+              .groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[total.alias(f"_{n}") for n, (_, total, _) in measures.items()]))
     every = stubs.join(cut_table(df.sparkSession, cuts).select("banner_id"))
-    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
-    cells = every.join(counts, same, "left").select(*stubs.columns, "banner_id", F.coalesce("_n", F.lit(0)).cast("long").alias("n"))
-    total = stubs.select("*", F.lit(TOTAL_ID).alias("banner_id"), F.col("_n0").cast("long").alias("n"))
-    return total.unionByName(cells).drop("_n0")
+    cells = every.join(counts, _same(keys), "left").select(
+        *stubs.columns, "banner_id", *[F.coalesce(f"_{n}", F.lit(0)).cast(kind).alias(n) for n, (_, _, kind) in measures.items()])
+    total = stubs.select("*", F.lit(TOTAL_ID).alias("banner_id"), *[F.col(c).cast(kind).alias(n) for n, (c, _, kind) in measures.items()])
+    return total.unionByName(cells).drop(*[c for c, _, _ in measures.values()])
+
+
+def _same(keys: Sequence[str]) -> Column:
+    """Join condition of a table with one whose keys are named ``_of_<key>``; NULL keys are equal."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+
+
+def with_bases_and_names(grid: DataFrame, cuts: Sequence[Cut], group: Sequence[str] = (),
+                         sums: Mapping[str, str] = {"n": "base"}) -> DataFrame:
+    """Add the column bases (``sums`` names the base of each count) and ``banner`` to a joined grid."""
+    keys = [*group, "question", "banner_id"]
+    bases = grid.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(n).alias(base) for n, base in sums.items()])
+    named = cut_table(grid.sparkSession, cuts).select("banner_id", F.col("value").alias("banner"))
+    rows = grid.join(bases, _same(keys)).drop(*[f"_of_{k}" for k in keys]).join(F.broadcast(named), "banner_id", "left")
+    return rows.fillna(TOTAL_NAME, "banner")
 
 
 def banner_grid(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut],
@@ -102,10 +130,12 @@ def with_grid_bases(grid: DataFrame, questions: Sequence[str], cuts: Sequence[Cu
     """Join each grid cell to its column base.
 
     The base table has one row per (question, cut), a size the driver knows
-    before running anything, so it is broadcast.
+    before running anything, so it is broadcast if that is small.
     """
     bases = column_bases(grid)
-    return grid.join(F.broadcast(bases), ["question", "banner_id"], "inner")
+    if len(questions) * (len(cuts) + 1) <= SMALL_BASES:
+        bases = F.broadcast(bases)
+    return grid.join(bases, ["question", "banner_id"], "inner")
 
 
 def percent_of_base(grid_with_bases: DataFrame) -> DataFrame:
@@ -161,15 +191,20 @@ def with_wide_bases(wide: DataFrame, cuts: Sequence[Cut], group: Sequence[str] =
     columns = {TOTAL_ID: "_n0"} | {c.banner_id: _cut_col(c) for c in cuts}
     keys = [*group, "question"]
     bases = wide.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(c).alias(f"_base{c}") for c in columns.values()])
-    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
     cells = F.array(*[F.struct(F.lit(i).alias("banner_id"), F.col(c).cast("long").alias("n"), F.col(f"_base{c}").cast("long").alias("base"))
                       for i, c in columns.items()])
-    return wide.join(bases, same).select(*[c for c in wide.columns if c not in columns.values()], cells.alias("cuts"))
+    return wide.join(bases, _same(keys)).select(*[c for c in wide.columns if c not in columns.values()], cells.alias("cuts"))
 
 
 def weighted_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
                          weight: Column) -> DataFrame:
     """The banner report on weights: unweighted and weighted counts and bases, and weighted percentages."""
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        long = labelled_long(df, questions, maps, extra=[weight.alias("_weight")]).where(F.col("stub").isNotNull())
+        stubs = long.groupBy("question", "stub").agg(
+            F.max("labelled").alias("labelled"), F.count(F.lit(1)).alias("_n0"), F.sum("_weight").alias("_w0"))
+        grid = shared(grid_by_join(df, shared(with_stub_order(stubs, df, questions)), questions, cuts, maps, weight=weight))
+        return _weighted_cells(with_bases_and_names(grid, cuts, sums={"n": "base", "weighted_n": "weighted_base"}), F.col("banner"))
     every = {TOTAL_ID: F.lit(True)} | {c.banner_id: F.col(_cut_col(c)) for c in cuts}
     flags = [cond.alias(_cut_col(c)) for c, cond in zip(cuts, cut_conditions(df, cuts, maps))]
     long = labelled_long(df, questions, maps, extra=[*flags, weight.alias("_weight")]).where(F.col("stub").isNotNull())
@@ -182,23 +217,31 @@ def weighted_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence
         F.col(f"_w{i}").alias("weighted_n"), F.col(f"_base_w{i}").alias("weighted_base")) for i in every])
     # One row of bases per question.
     rows = with_stub_order(counts, df, questions).join(F.broadcast(bases), "question").select("question", "stub", "stub_no", F.inline(cells))
-    return rows.select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"), "banner_id", banner_names(cuts).alias("banner"),
+    return _weighted_cells(rows, banner_names(cuts))
+
+
+def _weighted_cells(rows: DataFrame, banner: Column) -> DataFrame:
+    return rows.select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"), "banner_id", banner.alias("banner"),
                        "n", "base", "weighted_n", "weighted_base",
                        F.when(F.col("base") > 0, F.col("weighted_n") / F.col("weighted_base") * 100).alias("pct"))
 
 
 def banner_table(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per stub: the cells of Total and every cut side by side, told apart by their ids."""
-    wide = with_wide_bases(with_stub_order(wide_counts(df, questions, cuts, maps), df, questions), cuts)
+    if len(cuts) > MAX_CUTS_AS_COLUMNS:
+        cells = F.array_sort(F.collect_list(F.struct("banner_id", "banner", "cell"))).alias("_cells")
+        lines = banner_report_rows(df, questions, cuts, maps).groupBy("question", "stub_no", "stub").agg(cells)
+        return lines.select("question", "stub_no", "stub", F.col("_cells.banner_id").alias("banner_ids"),
+                            F.col("_cells.banner").alias("banners"), F.col("_cells.cell").alias("cells"))
+    wide = with_wide_bases(with_stub_order(count_by_cut(df, questions, cuts, maps), df, questions), cuts)
     names = F.array(F.lit(TOTAL_NAME), *[F.lit(c.banner) for c in cuts])
     return wide.select("question", F.col("stub_no").cast("int").alias("stub_no"), "stub",
                        F.transform("cuts", lambda x: x.banner_id).alias("banner_ids"), names.alias("banners"),
                        F.transform("cuts", lambda x: format_cell(x.n, x.base)).alias("cells"))
 
 
-def cut_differences(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
-                    critical: float = 1.96) -> DataFrame:
-    """Two-sided z-tests between every two cuts that test one variable for different values."""
+def _pairs_side_by_side(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """(question, stub, a, b): the counts and bases of every two cuts to compare."""
     wide = with_wide_bases(wide_counts(df, questions, cuts, maps), cuts)
     at = {c.banner_id: i + 1 for i, c in enumerate(cuts)}
     ordered = sorted(cuts, key=lambda c: c.banner_id)
@@ -207,7 +250,22 @@ def cut_differences(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut]
     if not pairs:
         pairs = [F.struct(F.col("cuts")[0].alias("a"), F.col("cuts")[0].alias("b"))]
         wide = wide.where(F.lit(False))
-    rows = wide.select("question", "stub", F.inline(F.array(*pairs)))
+    return wide.select("question", "stub", F.inline(F.array(*pairs)))
+
+
+def _joined_pairs(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The same for more cuts than fit side by side: the grid joined with itself on question, stub and variable."""
+    cells = shared(banner_report_rows(df, questions, cuts, maps).select("question", "stub", "banner_id", "n", "base"))
+    cells = cells.join(cut_table(df.sparkSession, cuts), "banner_id")
+    one, other = (cells.select("question", "stub", "variable", F.struct("banner_id", "n", "base", "value").alias(x)) for x in "ab")
+    return (one.join(other, ["question", "stub", "variable"])
+            .where((F.col("a.banner_id") < F.col("b.banner_id")) & (F.col("a.value") != F.col("b.value"))))
+
+
+def cut_differences(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: Mapping[str, Mapping[str, str]],
+                    critical: float = 1.96) -> DataFrame:
+    """Two-sided z-tests between every two cuts that test one variable for different values."""
+    rows = (_joined_pairs if len(cuts) > MAX_CUTS_AS_COLUMNS else _pairs_side_by_side)(df, questions, cuts, maps)
     share = F.try_divide(F.col("a.n") + F.col("b.n"), F.col("a.base") + F.col("b.base"))
     error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), F.col("a.base")) + F.try_divide(F.lit(1), F.col("b.base"))))
     # NULL where a base is 0, or where all or none of both cuts gave the answer.
@@ -227,14 +285,10 @@ def banner_report_rows(df: DataFrame, questions: Sequence[str], cuts: Sequence[C
     spark = df.sparkSession
     if len(cuts) > MAX_CUTS_AS_COLUMNS:
         stubs = shared(with_stub_order(wide_counts(df, questions, [], maps, group), df, questions, group))
-        grid = shared(grid_by_join(df, stubs, questions, cuts, maps, group))
-        keys = [*group, "question", "banner_id"]
-        bases = grid.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("n").alias("base"))
-        grid = grid.join(bases, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]))
-        named = cut_table(spark, cuts).select("banner_id", F.col("value").alias("_banner"))
-        grid, banner = grid.join(F.broadcast(named), "banner_id", "left"), F.coalesce("_banner", F.lit(TOTAL_NAME))
+        grid = with_bases_and_names(shared(grid_by_join(df, stubs, questions, cuts, maps, group)), cuts, group)
+        banner = F.col("banner")
     else:
-        wide = with_stub_order(wide_counts(df, questions, cuts, maps, group), df, questions, group)
+        wide = with_stub_order(count_by_cut(df, questions, cuts, maps, group), df, questions, group)
         grid = with_wide_bases(wide, cuts, group).select(*group, "question", "stub", "stub_no", F.inline("cuts"))
         banner = banner_names(cuts)
     rows = banner_cells(percent_of_base(grid))

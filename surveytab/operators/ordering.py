@@ -12,7 +12,8 @@ inside each bucket, and add the counts of the earlier buckets:
   range partitioning; the numbered slices are checkpointed so the counts and
   the rows always come from one partitioning.
 
-Both read their input more than once, so it should be a table that is stored.
+:func:`rank_by_position` reads its input more than once, so that should be a table
+that is stored; :func:`rank_in_groups` stores what it numbers.
 """
 
 from __future__ import annotations

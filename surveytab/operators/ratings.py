@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.functions import DEFAULT_DK_CODES, col_of, number_value, percent, round_half_even
-from surveytab.operators.answers import DkCodes, dk_flag, long_answers, numeric_questions
+from surveytab.operators.answers import DkCodes, answer_struct, dk_flag, long_answers, numeric_questions, shared
+from surveytab.operators.banners import MAX_CUTS_AS_COLUMNS, TOTAL_ID, Cut, cut_conditions, cut_table, joined_members
+from surveytab.operators.labels import LabelSource
 from surveytab.session import small_frame
 from surveytab.sources.tables import is_small
 
@@ -83,6 +85,44 @@ def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str]
     return long.groupBy(*group, "question", "num").agg(F.count(F.lit(1)).alias("n"))
 
 
+def of_few_values(hist: DataFrame, lo: int = RATING_MIN_POINTS, hi: int = RATING_MAX_POINTS) -> DataFrame:
+    """The rows of a (question, num, ...) histogram whose question has ``lo`` to ``hi`` distinct values.
+
+    One value more than a rating may have settles that a question is none, so each
+    task passes on no more rows of a question than that, and one pass is enough.
+    """
+    first = Window.partitionBy("question").orderBy(F.col("num").asc_nulls_last())
+    some = hist.withColumn("_at", F.row_number().over(first)).where(F.col("_at") <= hi + 1)
+    found = some.withColumn("_distinct", F.count("num").over(Window.partitionBy("question")))
+    return found.where(F.col("_distinct").between(lo, hi)).drop("_at", "_distinct")
+
+
+def rating_histogram_by_cut(df: DataFrame, questions: Sequence[str], cuts: Sequence[Cut], maps: LabelSource) -> DataFrame:
+    """(banner_id, question, num, n) of the ratings within Total and every cut; n is 0 where a cut has nobody.
+
+    Few cuts are counted side by side, so no row is repeated for its cuts. A longer
+    list is joined with the rows, of which only the answers to ratings go along.
+    """
+    if len(cuts) <= MAX_CUTS_AS_COLUMNS:
+        members = {c.banner_id: cond.alias(f"_cut{c.banner_id}") for c, cond in zip(cuts, cut_conditions(df, cuts, maps))}
+        counts = {TOTAL_ID: F.count(F.lit(1))} | {i: F.count_if(F.col(f"_cut{i}")) for i in members}
+        wide = long_answers(df, questions, extra=list(members.values())).groupBy("question", "num").agg(
+            *[n.alias(f"_n{i}") for i, n in counts.items()])
+        cells = [F.struct(F.lit(i).alias("banner_id"), F.col(f"_n{i}").alias("n")) for i in counts]
+        return of_few_values(wide).select("question", "num", F.inline(F.array(*cells)))
+    total = shared(of_few_values(value_histogram(df, questions)).withColumn("banner_id", F.lit(TOTAL_ID)))
+    ratings = [r.question for r in total.select("question").distinct().collect()]
+    if not ratings:
+        return total
+    answers = F.array(*[answer_struct(df, q) for q in ratings]).alias("_answers")
+    counted = (joined_members(df, cuts, maps, [answers]).select("banner_id", F.inline("_answers"))
+               .groupBy("banner_id", "question", "num").agg(F.count(F.lit(1)).alias("n")))
+    nobody = cut_table(df.sparkSession, cuts).select(
+        "banner_id", F.explode(F.array(*map(F.lit, ratings))).alias("question"),
+        F.lit(None).cast("double").alias("num"), F.lit(0).cast("long").alias("n"))
+    return total.unionByName(counted).unionByName(nobody)
+
+
 def toward_zero(value: Column) -> Column:
     """A double without its fraction; unlike a cast, it takes values beyond the range of a long."""
     whole = value - value % 1

@@ -20,7 +20,6 @@ from surveytab.operators.labels import apply_value_labels, label_hit
 from surveytab.operators.weights import Targets, population_weight
 from surveytab.plans.study import BANNER_QUESTIONS, LABELLED_EXPORT_ORDER, Study
 from surveytab.sources.sinks import write_and_read
-from surveytab.session import small_frame
 
 
 def labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def stub_order(spark: SparkSession, data_dir: str, questions: Sequence[str] = BA
     """Crosstab stub order: unlabelled numbers first by value, then text by code point."""
     s = Study(spark, data_dir)
     qs = X.select_questions(s.labelled_responses, questions)
-    wide = X.with_stub_order(X.wide_counts(s.labelled_responses, qs, [], s.maps), s.labelled_responses, qs)
+    wide = X.with_stub_order(X.count_by_cut(s.labelled_responses, qs, [], s.maps), s.labelled_responses, qs)
     return wide.select("question", "stub", F.col("stub_no").cast("int").alias("stub_no"))
 
 
@@ -159,15 +158,7 @@ def significance(spark: SparkSession, data_dir: str, questions: Sequence[str] =
 def invalid_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banner rows that are skipped or select nobody, with the first reason that applies."""
     s = Study(spark, data_dir)
-    df = s.labelled_responses
-    conds = B.cut_conditions(df, s.cuts, s.maps)
-    if s.cuts:
-        wide = df.agg(*[F.count_if(c).alias(f"_m{cut.banner_id}") for cut, c in zip(s.cuts, conds)])
-        members = wide.select(F.inline(F.array(*[
-            F.struct(F.lit(cut.banner_id).alias("banner_id"), F.col(f"_m{cut.banner_id}").alias("members"))
-            for cut in s.cuts])))
-    else:
-        members = small_frame(spark, [], "banner_id int, members long")
+    members = B.cut_sizes(s.labelled_responses, s.cuts, s.maps)
     return B.invalid_banners(s.banner_rows, s.columns, members).select(
         F.col("banner_id").cast("int").alias("banner_id"), "reason")
 

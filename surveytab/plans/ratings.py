@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from surveytab.functions import DEFAULT_DK_CODES, clean_title
 from surveytab.operators import ratings as R
 from surveytab.operators.answers import DkCodes, long_answers, numeric_questions, shared
-from surveytab.operators.banners import TOTAL_ID, cut_conditions
 from surveytab.plans.study import Study, with_question_texts
 from surveytab.sources.sinks import write_and_read
 
@@ -40,7 +39,10 @@ def of_ratings(hist: DataFrame, ratings: DataFrame) -> DataFrame:
 def grouped_metrics(df: DataFrame, questions: Sequence[str], group: Sequence[str] = (),
                     dk_codes: DkCodes = DEFAULT_DK_CODES) -> DataFrame:
     """Rating metrics per (group..., question) for the numeric questions that prove to be ratings."""
-    hist = shared(R.value_histogram(df, R.rating_candidates(df, questions), group=group))
+    hist = R.value_histogram(df, R.rating_candidates(df, questions), group=group)
+    if not group:
+        return R.rating_metrics(R.of_few_values(hist), ["question"], dk_codes)
+    hist = shared(hist)
     return R.rating_metrics(of_ratings(hist, detected(hist, group)), [*group, "question"], dk_codes)
 
 
@@ -152,29 +154,14 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def by_banner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating metrics within Total and every valid cut; cuts compare labelled values, metrics use codes.
-
-    One pass: each (question, value) row of the histogram carries the Total
-    count and one ``count_if`` per cut side by side, so no respondent row is
-    duplicated per cut before aggregation.
-    """
+    """Rating metrics within Total and every valid cut; cuts compare labelled values, metrics use codes."""
     s = Study(spark, data_dir)
     df = s.labelled_responses
     candidates = R.rating_candidates(df, numeric_questions(df, s.questions))
-    conds = cut_conditions(df, s.cuts, s.maps)
-    flags = [cond.alias(f"_cut{c.banner_id}") for c, cond in zip(s.cuts, conds)]
-    long = long_answers(df, candidates, extra=flags)
-    aggs = [F.count(F.lit(1)).alias("_n0")]
-    aggs += [F.count_if(F.col(f"_cut{c.banner_id}")).alias(f"_cut{c.banner_id}") for c in s.cuts]
-    wide = long.groupBy("question", "num").agg(*aggs)
-    cells = [F.struct(F.lit(TOTAL_ID).alias("banner_id"), F.col("_n0").alias("n"))]
-    cells += [F.struct(F.lit(c.banner_id).alias("banner_id"), F.col(f"_cut{c.banner_id}").alias("n"))
-              for c in s.cuts]
-    hist = shared(wide.select("question", "num", F.inline(F.array(*cells))))
-    ratings = detected(hist.where(F.col("banner_id") == TOTAL_ID).drop("banner_id"))
+    hist = R.rating_histogram_by_cut(df, candidates, s.cuts, s.maps)
     # Every (cut, rating) pair keeps a row, even for a cut nobody belongs to: a
     # cut with no members has n = 0 everywhere and so a NULL base.
-    metrics = R.rating_metrics(of_ratings(hist, ratings), ["banner_id", "question"])
+    metrics = R.rating_metrics(hist, ["banner_id", "question"])
     return (metrics.select(F.col("banner_id").cast("int").alias("banner_id"), "question", *METRICS))
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from surveytab.functions import DEFAULT_DK_CODES, percent, round_half_even
 from surveytab.operators.answers import dk_flag, labelled_long, long_answers, numeric_questions, question_columns
-from surveytab.operators.banners import membership_ids
+from surveytab.operators.banners import MAX_CUTS_AS_COLUMNS, membership_ids
+from surveytab.operators.crosstab import answers_by_cut
 from surveytab.operators.labels import JoinedLabels, join_labels
 from surveytab.operators.ratings import rating_metrics
 from surveytab.plans.ratings import METRICS, detected, of_ratings
@@ -151,10 +152,13 @@ def streaming_banner_counts(spark: SparkSession, data_dir: str, root: str | None
     def build(stream: DataFrame) -> DataFrame:
         if isinstance(maps, JoinedLabels):
             stream = join_labels(stream, study.codebook, sorted(maps.columns))[0]
-        member = membership_ids(stream, cuts, maps).alias("_member")
+        few = cuts if len(cuts) <= MAX_CUTS_AS_COLUMNS else []
+        member = membership_ids(stream, few, maps).alias("_member")
         long = labelled_long(stream, list(questions), maps, extra=[member]).where(F.col("stub").isNotNull())
-        return (long.select("question", "stub", F.explode("_member").alias("banner_id"))
-                .groupBy("question", "stub", "banner_id").agg(F.count(F.lit(1)).alias("n")))
+        answers = long.select("question", "stub", F.explode("_member").alias("banner_id"))
+        if not few and cuts:
+            answers = answers.unionByName(answers_by_cut(stream, questions, cuts, maps))
+        return (answers.groupBy("question", "stub", "banner_id").agg(F.count(F.lit(1)).alias("n")))
 
     counts = counts_stream(spark, data_dir, build, "streaming-banner-counts",
                            ["question", "stub", "banner_id"], root, source)

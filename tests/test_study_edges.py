@@ -9,7 +9,8 @@ import pytest
 
 from conftest import TINY_CODEBOOK, TINY_ROWS, TINY_SCHEMA, write_study
 from test_sources import _xlsx
-from surveytab.operators import codebook
+from surveytab.operators import banners, codebook, crosstab
+from surveytab.operators import ratings as rating_operators
 from surveytab.operators.ratings import possible_ratings
 from surveytab.operators.weights import fitted_factors
 from surveytab.plans import crosstabs, delivery, labelled, ratings, tables
@@ -46,7 +47,8 @@ def test_a_huge_number_does_not_stop_the_ratings(spark, tmp_path):
     assert rows_of(ratings.bounds(spark, folder), "question", "lo", "hi") == [("odd", 2, None), ("sat", 1, 5)]
     assert tables.total_report(spark, folder).where("question = 'spend'").count() == 20
     plan = ratings.rating_summary(spark, folder, write=False)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.rindex("LeftSemi") > plan.rindex("Window")
+    # The metrics' windows get no more rows of a question than a rating has.
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Window [") > plan.index("Window [")
 
 
 def test_long_numbers_and_many_quotes_survive_csv(spark, tmp_path):
@@ -249,6 +251,26 @@ def test_many_cuts_give_the_same_cells_as_few(spark, tmp_path):
     assert rows_of(grid.where("banner_id < 10"), *grid.columns) == rows_of(crosstabs.grid(spark, few, ["sat"]), *grid.columns)
 
 
+def test_long_cut_lists_give_the_same_further_tables(spark, tmp_path, monkeypatch):
+    rows = [(i, i % 3 + 1 if i % 13 else None, i % 5 + 1 if i % 7 else None, i % 4, i % 50) for i in range(300)]
+    cuts = [(1, "gender", "Male"), (2, "area", "1"), (3, "area", "2"), (4, "gender", "Nobody"), (5, "area", "2"), (6, "gone", "1"), (7, "gender", "Female")]
+    folder = write_study(spark, str(tmp_path), rows, "record long, gender int, sat int, area int, age int", TINY_CODEBOOK, cuts)
+
+    def found():
+        weighted = crosstabs.weighted_report(spark, folder, {"gender": {1: 40.0, 2: 60.0}}, ["sat"])
+        jobs = [weighted, crosstabs.wide_report(spark, folder, ["sat", "area"]), crosstabs.significance(spark, folder, ["sat"]),
+                crosstabs.invalid_cuts(spark, folder), crosstabs.cells(spark, folder, ["sat"]), ratings.by_banner(spark, folder),
+                streams.streaming_banner_counts(spark, folder, questions=["sat"])]
+        return [(df.dtypes, sorted(([round(v, 9) if isinstance(v, float) else v for v in r] for r in df.collect()), key=repr)) for df in jobs]
+
+    side_by_side = found()
+    assert all(rows for _, rows in side_by_side)
+    for module in (banners, crosstab, rating_operators, streams):
+        monkeypatch.setattr(module, "MAX_CUTS_AS_COLUMNS", 2)
+    for joined, few in zip(found(), side_by_side, strict=True):
+        assert joined == few
+
+
 def test_only_columns_with_few_values_may_be_ratings(spark):
     df = spark.range(5000).selectExpr("id", "cast(id % 11 as int) eleven", "id % 12 twelve", "id % 2 two", "double('NaN') none", "cast(id as string) text", "id % 40 + 0.5 forty")
     possible = possible_ratings(df, ["id", "eleven", "twelve", "two", "none", "forty"])
