@@ -47,6 +47,16 @@ def answer_struct(df: DataFrame, question: str, maps: Mapping[str, Mapping[str,
                     number_value(c, dtype).alias("num"))
 
 
+def unpivoted(df: DataFrame, kept: Sequence[Column], answers: Sequence[Column]) -> DataFrame:
+    """``kept`` and the fields of one answer, for each of the ``answers`` (structs) of a row.
+
+    The row's own columns are worked out before it is unpivoted. Beside the
+    generator in one projection, they would be evaluated again for each answer.
+    """
+    rows = df.select(*kept, F.array(*answers).alias("__answers"))
+    return rows.select(*map(col_of, rows.columns[:-1]), F.inline("__answers"))
+
+
 def long_answers(df: DataFrame, questions: Sequence[str], keep: Sequence[str] = (),
                  maps: Mapping[str, Mapping[str, str]] | None = None,
                  extra: Sequence[Column] = ()) -> DataFrame:
@@ -59,7 +69,7 @@ def long_answers(df: DataFrame, questions: Sequence[str], keep: Sequence[str] =
     if not questions:
         none = F.struct(F.lit("").alias("question"), F.lit("").alias("stub"), F.lit(0.0).alias("num"))
         return df.limit(0).select(*kept, F.inline(F.array(none)))
-    return df.select(*kept, F.inline(F.array(*[answer_struct(df, q, maps) for q in questions])))
+    return unpivoted(df, kept, [answer_struct(df, q, maps) for q in questions])
 
 
 def answer_histogram(df: DataFrame, questions: Sequence[str], with_first_seen: bool = False,
@@ -124,8 +134,8 @@ def rating_answers(df: DataFrame, ratings: Sequence[str], dk_codes: Iterable[flo
 def labelled_long(df: DataFrame, questions: Sequence[str], maps: Mapping[str, Mapping[str, str]],
                   keep: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Long answers with labelled stubs and a flag telling whether a label replaced the code."""
-    structs = F.array(*[
+    structs = [
         F.struct(F.lit(q).alias("question"), labelled_text(df, q, maps).alias("stub"),
                  label_hit(df, q, maps).alias("labelled"))
-        for q in questions])
-    return df.select(*[col_of(k) for k in keep], *extra, F.inline(structs))
+        for q in questions]
+    return unpivoted(df, [*map(col_of, keep), *extra], structs)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.functions import DEFAULT_DK_CODES, col_of, number_value, percent, round_half_even
-from surveytab.operators.answers import DkCodes, answer_struct, dk_flag, long_answers, numeric_questions, shared
+from surveytab.operators.answers import DkCodes, answer_struct, dk_flag, numeric_questions, shared, unpivoted
 from surveytab.operators.banners import MAX_CUTS_AS_COLUMNS, TOTAL_ID, Cut, cut_conditions, cut_table, joined_members
 from surveytab.operators.labels import LabelSource
 from surveytab.session import small_frame
@@ -50,6 +50,16 @@ def detect_ratings(hist: DataFrame, df: DataFrame, questions: Sequence[str],
                     (F.col("numeric") & n.between(lo, hi)).alias("is_rating")))
 
 
+def long_numbers(df: DataFrame, questions: Sequence[str], group: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """(group..., extra..., question, num): long answers as numbers only, so no value is turned into text."""
+    kept = [*map(col_of, group), *extra]
+    if not questions:
+        return df.limit(0).select(*kept, F.lit("").alias("question"), F.lit(0.0).alias("num"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return unpivoted(df, kept, [
+        F.struct(F.lit(q).alias("question"), number_value(col_of(q), types[q]).alias("num")) for q in questions])
+
+
 def possible_ratings(df: DataFrame, questions: Sequence[str], hi: int = RATING_MAX_POINTS) -> list[str]:
     """The numeric ``questions`` that may have no more than ``hi`` distinct values.
 
@@ -61,9 +71,7 @@ def possible_ratings(df: DataFrame, questions: Sequence[str], hi: int = RATING_M
     """
     if not questions:
         return []
-    values = F.array(*[F.struct(F.lit(q).alias("question"), number_value(col_of(q), df.schema[q].dataType).alias("num"))
-                       for q in questions])
-    few = (df.select(F.inline(values)).groupBy("question").agg(F.approx_count_distinct("num").alias("n"))
+    few = (long_numbers(df, questions).groupBy("question").agg(F.approx_count_distinct("num").alias("n"))
            .where(F.col("n") <= 2 * hi).select("question").collect())
     found = {r.question for r in few}
     return [q for q in questions if q in found]
@@ -81,7 +89,7 @@ def rating_candidates(df: DataFrame, questions: Sequence[str]) -> list[str]:
 def value_histogram(df: DataFrame, ratings: Sequence[str], group: Sequence[str] = (),
                     extra=()) -> DataFrame:
     """(group..., question, num, n) over every row, missing and DK answers included."""
-    long = long_answers(df, ratings, keep=group, extra=extra)
+    long = long_numbers(df, ratings, group, extra)
     return long.groupBy(*group, "question", "num").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -106,7 +114,7 @@ def rating_histogram_by_cut(df: DataFrame, questions: Sequence[str], cuts: Seque
     if len(cuts) <= MAX_CUTS_AS_COLUMNS:
         members = {c.banner_id: cond.alias(f"_cut{c.banner_id}") for c, cond in zip(cuts, cut_conditions(df, cuts, maps))}
         counts = {TOTAL_ID: F.count(F.lit(1))} | {i: F.count_if(F.col(f"_cut{i}")) for i in members}
-        wide = long_answers(df, questions, extra=list(members.values())).groupBy("question", "num").agg(
+        wide = long_numbers(df, questions, extra=list(members.values())).groupBy("question", "num").agg(
             *[n.alias(f"_n{i}") for i, n in counts.items()])
         cells = [F.struct(F.lit(i).alias("banner_id"), F.col(f"_n{i}").alias("n")) for i in counts]
         return of_few_values(wide).select("question", "num", F.inline(F.array(*cells)))
@@ -149,14 +157,13 @@ def rating_metrics(hist: DataFrame, keys: Sequence[str], dk_codes: DkCodes = DEF
     # and those must not move the observed scale ends.
     valid = num.isNotNull() & ~dk_flag(dk_codes) & (F.col("n") > 0)
     w = Window.partitionBy(*keys)
-    h = (hist.withColumn("_v", F.when(valid, num))
-         .withColumn("_a", F.when(valid, F.col("n")).otherwise(F.lit(0)))
-         .withColumn("_base", F.sum("_a").over(w))
-         .withColumn("_mean", F.when(F.col("_base") > 0,
-                                     F.sum(F.col("_a") * F.coalesce(F.col("_v"), F.lit(0.0))).over(w)
-                                     / F.col("_base")))
-         .withColumn("_lo", scale_end(0, toward_zero(F.min("_v").over(w))))
-         .withColumn("_hi", scale_end(1, toward_zero(F.max("_v").over(w)))))
+    given = hist.select(*keys, F.when(valid, num).alias("_v"), F.when(valid, F.col("n")).otherwise(F.lit(0)).alias("_a"))
+    sums = given.select(
+        "*", F.sum("_a").over(w).alias("_base"), F.sum(F.col("_a") * F.coalesce(F.col("_v"), F.lit(0.0))).over(w).alias("_sum"),
+        F.min("_v").over(w).alias("_min"), F.max("_v").over(w).alias("_max"))
+    h = sums.select(
+        *keys, "_v", "_a", "_base", F.when(F.col("_base") > 0, F.col("_sum") / F.col("_base")).alias("_mean"),
+        scale_end(0, toward_zero(F.col("_min"))).alias("_lo"), scale_end(1, toward_zero(F.col("_max"))).alias("_hi"))
     v = F.col("_v")
     a = F.col("_a")
     agg = h.groupBy(*keys).agg(

@@ -47,7 +47,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     df = spark.read.parquet(table_path(data_dir, name))
     if with_position:
         df = with_stored_position(df)
-    return spread_small_input(df) if spread else df
+    if not spread:
+        return df
+    return spread_small_input(df, F.col(ROW_COL if with_position else "_metadata.row_index"))
 
 
 def is_small(df: DataFrame) -> bool:
@@ -55,17 +57,18 @@ def is_small(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_INPUT_BYTES
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, row: Column) -> DataFrame:
     """Spread a small table that arrives in fewer splits than the session has cores.
 
     A Parquet file is split by row group, so a small table stored as one file
     is read by one task. When Catalyst estimates the input below
     SMALL_INPUT_BYTES and the scan yields fewer partitions than the default
-    parallelism, the rows are spread by a hash of all their columns (stable
-    under task retries, unlike round-robin, and without the sort round-robin
-    needs for that) so the per-row work (unpivot, labelling, partial
-    aggregation) uses every core. Large inputs already have many splits and
-    are returned unchanged, so they never pay this shuffle.
+    parallelism, the rows are spread by a hash of ``row``, their index in the file
+    (stable under task retries, unlike round-robin, and without the sort
+    round-robin needs for that) so the per-row work (unpivot, labelling, partial
+    aggregation) uses every core. The index is no column of the table, so a job
+    still reads and moves only the columns it uses. Large inputs already have many
+    splits and are returned unchanged, so they never pay this shuffle.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -73,7 +76,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         return df
     if not is_small(df):
         return df
-    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(cores, row)
 
 
 # A stored position is one long: the file's ordinal in name order in the high

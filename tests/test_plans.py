@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from surveytab.operators import crosstab as X
-from surveytab.operators.answers import answer_histogram
+from surveytab.operators.answers import answer_histogram, long_answers
+from surveytab.operators.ratings import value_histogram
 from surveytab.plans import crosstabs
 from surveytab.plans.study import Study
 
@@ -48,3 +51,25 @@ def test_columns_are_pruned_at_the_scan(spark, sf001):
 def test_subgroup_filter_is_pushed_to_parquet(spark, sf001):
     plan = _plan(crosstabs.subgroup(spark, sf001))
     assert "PushedFilters" in plan and "EqualTo(segment,Retail)" in plan
+
+
+def test_a_spread_table_is_read_only_where_it_is_used(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.range(50).selectExpr("id AS record", "CAST(id % 5 AS INT) AS sat", "'long text' AS comment").coalesce(1).write.parquet(
+        f"{folder}/responses.parquet")
+    counts = value_histogram(Study(spark, folder).responses, ["sat"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    read = plan.split("ReadSchema")[-1]
+    assert "sat:int" in read and "comment" not in read and "record" not in read
+    assert {(r.num, r.n) for r in counts.collect()} == {(float(i), 10) for i in range(5)}
+
+
+def test_columns_of_a_row_are_worked_out_before_it_is_unpivoted(spark):
+    df = spark.createDataFrame([(1, 2, "x"), (3, None, "y")], "a int, b int, c string")
+    long = long_answers(df, ["a", "b"], extra=[(F.col("c") == "x").alias("member")])
+    plan = long._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate", 1)
+    assert "= x" in below and "= x" not in above
+    assert sorted(map(tuple, long.select("member", "question", "stub").collect()), key=str) == sorted(
+        [(True, "a", "1"), (True, "b", "2"), (False, "a", "3"), (False, "b", None)], key=str)
