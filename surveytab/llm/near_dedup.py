@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from surveytab.llm.components import components
-from surveytab.llm.tables import joined, stored, table
+from surveytab.llm.tables import joined, small_batches, stored, table
 from surveytab.llm.words import mixed, shingle_sets
 
 #: Two sets with a similarity of 0.8 share no band with probability (1 - 0.8**6)**45, about one in a million.
@@ -214,7 +214,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     nothing. Rows that repeat an id are one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches(words), _SKETCHES), "sketches")
+    with small_batches(docs.sparkSession):
+        sketches = stored(texts.mapInArrow(_sketches(words), _SKETCHES), "sketches")
     firsts = stored(sketches.where("n_shingles > 0").groupBy(F.col("same").alias("set")).agg(
         F.min("id").alias("first"), F.count("*").alias("copies")), "firsts")
     alone = stored(sketches.join(firsts, (F.col("id") == F.col("first")) & (F.col("same") == F.col("set")), "left_semi")
@@ -226,13 +227,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # What surely isn't linked with its centre may be linked with others around it.
     crowded = pairs.groupBy("y").count().where("count > 1")
     pairs = pairs.where("possible").unionByName(pairs.where("not possible").join(crowded.select("y"), "y", "left_semi"))
-    compared = stored(_compared(pairs.select("x", "y"), texts, words, percent), "compared")
+    with small_batches(docs.sparkSession):
+        compared = stored(_compared(pairs.select("x", "y"), texts, words, percent), "compared")
     groups = components(compared.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
 
     balls = (compared.join(pairs.select("x", "y", "x_n", "y_n"), ["x", "y"]).join(groups.withColumnRenamed("id", "x"), "x", "left")
              .withColumn("group", F.coalesce("component", "x")))
     rest = _possible(across(balls, percent), alone, percent).where("possible").select("x", "y")
-    found = stored(_compared(rest, texts, words, percent).where("linked").select("x", "y"), "links")
+    with small_batches(docs.sparkSession):
+        found = stored(_compared(rest, texts, words, percent).where("linked").select("x", "y"), "links")
     if not found.isEmpty():
         groups = components(groups.union(found))
 

@@ -120,6 +120,20 @@ def test_a_large_family_of_copies_needs_few_candidates(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
 
 
+def test_long_texts_are_compared_in_small_batches(spark, monkeypatch):
+    def slices(batches, sliced=near_dedup._slices):
+        for batch in batches:
+            assert batch.nbytes < 6 << 20
+            yield from sliced([batch])
+
+    monkeypatch.setattr(near_dedup, "_slices", slices)
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(800)), lambda i: F.concat(F.lit("w"), i)), " ")
+    texts = spark.range(0, 3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words, "id").alias("text"))
+    found = near_dedup.near_duplicates(texts)
+    assert found.where("component_id = 0").count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_positions_in_groups(spark):
     rows = [(i % 3 or None, i * 7 % 100) for i in range(100)]
     found = numbered(spark.createDataFrame(rows, "g long, x long"), ["g"], [F.col("x").asc()], "at").collect()
