@@ -105,9 +105,13 @@ def _same(keys: Sequence[str]) -> Column:
 
 def with_bases_and_names(grid: DataFrame, cuts: Sequence[Cut], group: Sequence[str] = (),
                          sums: Mapping[str, str] = {"n": "base"}) -> DataFrame:
-    """Add the column bases (``sums`` names the base of each count) and ``banner`` to a joined grid."""
+    """Add the column bases (``sums`` names the base of each count) and ``banner`` to a joined grid.
+
+    The bases are stored first: Spark then broadcasts them if they are small, and can
+    else split the cells of a free-text question over several tasks.
+    """
     keys = [*group, "question", "banner_id"]
-    bases = grid.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(n).alias(base) for n, base in sums.items()])
+    bases = shared(grid.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(n).alias(base) for n, base in sums.items()]))
     named = cut_table(grid.sparkSession, cuts).select("banner_id", F.col("value").alias("banner"))
     rows = grid.join(bases, _same(keys)).drop(*[f"_of_{k}" for k in keys]).join(F.broadcast(named), "banner_id", "left")
     return rows.fillna(TOTAL_NAME, "banner")
@@ -187,10 +191,14 @@ def with_wide_bases(wide: DataFrame, cuts: Sequence[Cut], group: Sequence[str] =
     """Add ``cuts`` to wide counts: an array of (banner_id, n, base) for Total and every cut.
 
     Bases are summed over the counts side by side, one row per question and group.
+    They are broadcast: a join on the question would put all answers to a
+    free-text question into one task. With groups, whose number isn't known
+    before, they are stored first, so that Spark sees whether they are small enough.
     """
     columns = {TOTAL_ID: "_n0"} | {c.banner_id: _cut_col(c) for c in cuts}
     keys = [*group, "question"]
     bases = wide.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*[F.sum(c).alias(f"_base{c}") for c in columns.values()])
+    bases = shared(bases) if group else F.broadcast(bases)
     cells = F.array(*[F.struct(F.lit(i).alias("banner_id"), F.col(c).cast("long").alias("n"), F.col(f"_base{c}").cast("long").alias("base"))
                       for i, c in columns.items()])
     return wide.join(bases, _same(keys)).select(*[c for c in wide.columns if c not in columns.values()], cells.alias("cuts"))

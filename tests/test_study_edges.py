@@ -6,6 +6,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import TINY_CODEBOOK, TINY_ROWS, TINY_SCHEMA, write_study
 from test_sources import _xlsx
@@ -130,6 +131,21 @@ def test_full_width_report_crosses_every_question(spark, tiny):
     assert {r.question for r in full.select("question").collect()} == {"gender", "aware", "sat", "nps", "age", "brand"}
 
 
+@pytest.mark.parametrize("group", [[], ["wave"]])
+def test_a_free_text_question_is_spread_over_tasks(spark, group):
+    answers = spark.range(5000).select(F.lit(1).alias("wave"), F.sha1(F.col("id").cast("string")).alias("comment"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        counts = crosstab.with_stub_order(crosstab.count_by_cut(answers, ["comment"], [], {}, group), answers, ["comment"], group)
+        rows = crosstab.with_wide_bases(counts, [], group).select(F.spark_partition_id().alias("task"), F.col("cuts")[0]["base"].alias("base"))
+        tasks = rows.groupBy("task", "base").count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["base"] for r in tasks} == {5000} and sum(r["count"] for r in tasks) == 5000
+    assert max(r["count"] for r in tasks) < 1000
+
+
 def test_waves_have_their_own_stubs_and_bases(spark, tmp_path):
     rows = [(1, 1, 5, 1), (2, 1, 4, 2), (3, 2, 5, 1), (4, None, 3, 1)]
     folder = write_study(spark, str(tmp_path), rows, "record long, wave int, sat int, g int", banners=[(1, "g", "2")])
