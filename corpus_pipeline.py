@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveytab.llm import exact_dedup, language, mixing, near_dedup, packing
-from surveytab.llm.tables import stored, table
+from surveytab.llm.tables import small_batches, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, network)
-    return (found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .select(*docs.columns))
+    with small_batches(spark):
+        return stored(found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+                      .select(*docs.columns), "languages")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveytab.llm.tables import stored, table
+from surveytab.llm.tables import small_batches, stored, table
 
 #: Bytes of distinct text that a task holds at once.
 TABLE_BYTES = 64 << 20
@@ -158,7 +158,8 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A row that repeats both id and text of another is a copy too.
     """
     found = exact_duplicates(docs, id_col, text_col)
-    found = stored(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"), "kept"), "copies")
+    with small_batches(docs.sparkSession):
+        found = stored(found.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"), "kept"), "copies")
     same_id = F.col(id_col).eqNullSafe(F.col("_id"))
     repeated = found.groupBy("_id").count().where("count > 1").select("_id")
     single = docs.join(found.where("not kept").select("_id").union(repeated), same_id, "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from surveytab.llm.tables import numbered, stored, table
+from surveytab.llm.tables import numbered, small_batches, stored, table
 
 SEQUENCE_TOKENS = 1024
 #: Stands after each document.
@@ -130,7 +130,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: s
                     [pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "start", "length", "ids_crc32", "doc_tokens"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = stored(texts.mapInArrow(pieces, _PIECES), "pieces")
+    with small_batches(docs.sparkSession):
+        found = stored(texts.mapInArrow(pieces, _PIECES), "pieces")
     counts = {r.length: r["count"] for r in found.groupBy("length").count().collect()}
     # At most as many rows as ``size`` patterns have places, whatever the number of documents.
     places = F.broadcast(docs.sparkSession.createDataFrame(
