@@ -343,6 +343,25 @@ def test_pipeline(spark, docs, tmp_path):
     assert clashing.count() > 0
 
 
+def test_stages_take_long_texts_in_small_batches(spark, monkeypatch):
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(800)), lambda i: F.concat(F.lit("w"), i)), " ")
+    docs = spark.range(0, 3000, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", words, "id").alias("text"), F.when(F.col("id") < 9, "en").alias("lang"))
+
+    def checked(batches):
+        for batch in batches:
+            assert batch.nbytes < 6 << 20
+            yield batch
+
+    def mapped(df, run, schema, *args, original=type(docs).mapInArrow, **kwargs):
+        return original(df, lambda batches: run(checked(batches)), schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", mapped)
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.distinct_texts, corpus_pipeline.sequences):
+        assert stored(stage(spark, docs, ""), "stage").select("doc_id").distinct().count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "some words", None), (2, "école", None), (3, "12 %", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
