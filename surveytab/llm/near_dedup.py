@@ -5,9 +5,10 @@
    sample flips one bit. The bits in which two bitmaps differ tell how similar
    two similar sets are.
 2. Documents with equal sets are one from here on.
-3. Documents that agree on a band of the MinHash are candidates. The smallest
-   is the centre of the band, and each is compared with its centres only, so the
-   work grows with the documents and not with the square of a group.
+3. Documents that agree on a band of the MinHash are candidates. The one that
+   meets most others is the centre of the band, and each is compared with its
+   centres only, so the work grows with the documents and not with the square of
+   a group.
 4. What is left are links between documents of which at least one is not linked
    with their common centre. Two such documents are similar only if they differ
    from the centre in the same shingles, so a join on the rarest of these
@@ -123,6 +124,19 @@ def most_bits(percent: int) -> int:
     return int(mean + SKETCH_MARGIN * spread)
 
 
+def stars(shared: DataFrame) -> DataFrame:
+    """Each document ``x`` with the centres ``y`` of its bands.
+
+    ``shared`` has a row for each ``id`` in each ``band`` and the number ``n`` of
+    documents there. The centre is the document that meets most others in all its
+    bands: it lies in the middle of its group, so most are linked with it, and the
+    bands of a group have few centres between them.
+    """
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = shared.join(met, "id").groupBy("band").agg(F.max_by("id", F.struct("met", F.bitwise_not("id"))).alias("y"))
+    return shared.join(centres, "band").where("id <> y").select(F.col("id").alias("x"), "y").distinct()
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with ``possible``: whether sizes and odd sketches of ``x`` and ``y`` allow the similarity."""
     for end in "xy":
@@ -221,8 +235,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     alone = stored(sketches.join(firsts, (F.col("id") == F.col("first")) & (F.col("same") == F.col("set")), "left_semi")
                    .dropDuplicates(["id"]).select("id", "n_shingles", "bands", "odd"), "distinct")
     banded = alone.select("id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("id").alias("y"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(centres, "band").where("id <> y").select(F.col("id").alias("x"), "y").distinct()
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    pairs = stars(shared)
     pairs = stored(_possible(pairs, alone, percent), "pairs")
     # What surely isn't linked with its centre may be linked with others around it.
     crowded = pairs.groupBy("y").count().where("count > 1")

@@ -120,6 +120,29 @@ def test_a_large_family_of_copies_needs_few_candidates(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
 
 
+def test_links_beside_the_centres_stay_few_in_a_large_family(spark, monkeypatch):
+    """Nearly all copies of a text are near its middle, whichever of them has the smallest id."""
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(150)]
+    texts = []
+    for i in range(600):
+        copy = [*base]
+        for place in rng.sample(range(150), 3 if i < 20 else rng.randint(1, 3)):
+            copy[place] = f"new{rng.randrange(1000)}"
+        texts.append(" ".join(copy))
+    beside = []
+
+    def across(balls, percent, found=near_dedup.across):
+        pairs = found(balls, percent)
+        beside.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "across", across)
+    found = near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert found.where("component_id = 0").count() == 600
+    assert beside[0] < 600
+
+
 def test_long_texts_are_compared_in_small_batches(spark, monkeypatch):
     def slices(batches, sliced=near_dedup._slices):
         for batch in batches:
